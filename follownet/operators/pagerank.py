@@ -1,0 +1,173 @@
+"""PageRank with a fixed number of synchronous rounds and dangling-mass redistribution.
+
+With ``N`` vertices (every id in either edge column), damping ``d`` and
+``out(u)`` the number of edge rows of ``u`` (repeats count)::
+
+    rank_0(v)   = 1 / N
+    D_t         = sum of rank_t(u) over users with no out-edge (0 if none)
+    rank_t+1(v) = (1 - d) / N + d * (sum over rows u->v of rank_t(u) / out(u) + D_t / N)
+
+Exactly ``rounds`` rounds run; there is no convergence test.
+
+Plan per round (one shuffle of partial sums, no reshuffle of the edges):
+
+* the edge list is folded once into ``(follower, salt, followee, n)`` with
+  ``n`` the row multiplicity, hash-partitioned by ``(follower, salt)`` and
+  persisted; the per-round join with the rank vector reuses that layout;
+* each sender's ``rank / out`` is joined to its edges and summed per
+  followee with map-side partial aggregation, so a hugely followed account
+  costs one partial row per task;
+* the rank vector carries ``out_rows`` and ``buckets`` so no vertex attribute
+  is re-joined, and ``D_t`` and the rank total are collected as observed
+  metrics of the same job that materializes the round.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from follownet.operators import skew
+from follownet.operators.graph import vertex_degrees
+from follownet.operators.rounds import CheckpointRounds, RoundStore
+from follownet.settings import DAMPING, ROUNDS
+
+
+@dataclass
+class RankGraph:
+    """The persisted inputs of the rank iteration."""
+
+    edges: DataFrame  # follower, salt, followee, n; partitioned by (follower, salt)
+    vertices: DataFrame  # user_id, out_rows, buckets
+    num_vertices: int
+    num_dangling: int
+    num_edge_rows: int
+
+
+@dataclass
+class PageRankResult:
+    """Final ranks plus the per-round history kept by the round store."""
+
+    ranks: DataFrame  # user_id, rank
+    num_vertices: int
+    dangling_mass: list[float] = field(default_factory=list)  # D_t for t = 0..rounds
+    rank_sum: list[float] = field(default_factory=list)  # total rank for t = 0..rounds
+    rounds: list[DataFrame] = field(default_factory=list)  # user_id, rank for t = 0..rounds
+
+
+def prepare_rank_graph(
+    edges: DataFrame, partitions: int | None = None, rows_per_bucket: int | None = None
+) -> RankGraph:
+    """Vertex table and weighted, skew-split, partitioned edge table for the iteration."""
+    spark = edges.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    degrees = vertex_degrees(edges).select("user_id", F.col("following").alias("out_rows"))
+    degrees = degrees.persist(StorageLevel.MEMORY_AND_DISK)
+    totals = degrees.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("out_rows") == 0).alias("dangling"),
+        F.coalesce(F.sum("out_rows"), F.lit(0)).alias("rows"),
+    ).first()
+    size = rows_per_bucket or skew.rows_per_bucket(totals["rows"], parts)
+
+    split = skew.split_senders(degrees, "out_rows", size)
+    salted = skew.salt_edges(edges.select("follower", "followee"), split)
+    weighted = (
+        salted.repartition(parts, "follower", "salt")
+        .groupBy("follower", "salt", "followee")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    vertex_table = degrees.select(
+        "user_id", "out_rows", skew.bucket_count(F.col("out_rows"), size).alias("buckets")
+    )
+    return RankGraph(weighted, vertex_table, totals["n"], totals["dangling"], totals["rows"])
+
+
+def _round_metrics() -> list:
+    dangling = F.coalesce(F.sum(F.when(F.col("out_rows") == 0, F.col("rank"))), F.lit(0.0))
+    return [dangling.alias("dangling_mass"), F.coalesce(F.sum("rank"), F.lit(0.0)).alias("rank_sum")]
+
+
+def rank_step(ranks: DataFrame, graph: RankGraph, dangling_mass: float, damping: float = DAMPING) -> DataFrame:
+    """One synchronous round: ``ranks`` (user_id, rank, out_rows, buckets) to the next ranks."""
+    n = graph.num_vertices
+    senders = ranks.where(F.col("out_rows") > 0).select(
+        F.col("user_id").alias("follower"),
+        skew.fan_out(F.col("buckets")).alias("salt"),
+        (F.col("rank") / F.col("out_rows")).alias("share"),
+    )
+    received = (
+        senders.join(graph.edges, ["follower", "salt"])
+        .groupBy(F.col("followee").alias("user_id"))
+        .agg(F.sum(F.col("share") * F.col("n")).alias("received"))
+    )
+    base = (1.0 - damping) / n + damping * dangling_mass / n
+    rank = F.lit(base) + F.lit(damping) * F.coalesce(F.col("received"), F.lit(0.0))
+    return ranks.join(received, "user_id", "left").select(
+        "user_id", rank.alias("rank"), "out_rows", "buckets"
+    )
+
+
+def pagerank_rounds(
+    edges: DataFrame,
+    rounds: int = ROUNDS,
+    damping: float = DAMPING,
+    store: RoundStore | None = None,
+    partitions: int | None = None,
+    rows_per_bucket: int | None = None,
+) -> PageRankResult:
+    """Run the iteration and keep every round's rank vector.
+
+    With a resumable ``store`` (:class:`~follownet.operators.rounds.TableRounds`)
+    rounds already committed by an earlier run are loaded, not recomputed, so
+    no round is applied twice or skipped.
+    """
+    store = store or CheckpointRounds()
+    graph = prepare_rank_graph(edges, partitions, rows_per_bucket)
+    n = graph.num_vertices
+    spark = edges.sparkSession
+    if n == 0:
+        empty = spark.createDataFrame([], "user_id long, rank double")
+        return PageRankResult(empty, 0)
+
+    rank0 = graph.vertices.select("user_id", F.lit(1.0 / n).alias("rank"), "out_rows", "buckets")
+    result = PageRankResult(ranks=rank0, num_vertices=n)
+    result.dangling_mass.append(graph.num_dangling / n)
+    result.rank_sum.append(n * (1.0 / n))
+    result.rounds.append(rank0.select("user_id", "rank"))
+
+    done = store.committed()
+    ranks = rank0
+    for t in range(1, rounds + 1):
+        if t in done:
+            ranks, values = store.load(t), done[t]
+        else:
+            step = rank_step(ranks, graph, result.dangling_mass[-1], damping)
+            ranks, values = store.save(t, step, _round_metrics())
+        result.dangling_mass.append(float(values["dangling_mass"]))
+        result.rank_sum.append(float(values["rank_sum"]))
+        result.rounds.append(ranks.select("user_id", "rank"))
+    result.ranks = ranks.select("user_id", "rank")
+    return result
+
+
+def pagerank(
+    edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING, store: RoundStore | None = None
+) -> DataFrame:
+    """``user_id, rank`` after exactly ``rounds`` rounds; empty for an empty graph."""
+    return pagerank_rounds(edges, rounds, damping, store).ranks
+
+
+def rank_history(result: PageRankResult) -> DataFrame:
+    """``user_id, round, rank`` for every round kept in ``result`` (round 0 included)."""
+    frames = [r.select("user_id", F.lit(t).alias("round"), "rank") for t, r in enumerate(result.rounds)]
+    if not frames:
+        return result.ranks.sparkSession.createDataFrame([], "user_id long, round int, rank double")
+    history = frames[0]
+    for frame in frames[1:]:
+        history = history.unionByName(frame)
+    return history

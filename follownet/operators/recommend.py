@@ -1,0 +1,183 @@
+"""Topic recommendations: the best poster that reaches each user through interested users.
+
+Per topic, every user starts with the pair ``(own value, own id)``; pairs
+compare by value, then by id. In each round, every user interested in the
+topic (value >= threshold) sends its current pair to the users it follows,
+and each user keeps the greatest of its pair and those received. After the
+rounds, an uninterested topic counts as ``(0.0, 0)`` and the pick across
+topics is the highest value, ties going to the earlier topic (games, movies,
+music) or, with ``tie_break="user_id"``, to the greater pair.
+
+Equivalently, for an interested ``(v, topic)`` the result is the greatest
+pair among interested users that reach ``v`` in at most ``rounds`` edges
+along interested users. So the state is kept only for interested
+``(user, topic)`` rows, only edges between two users interested in the same
+topic are used, repeated edges and self-follows are dropped, and only the
+rows that changed in the previous round send messages.
+
+Plan per round: changed senders are joined with the topic edge table, which
+is partitioned once by ``(follower, topic, salt)`` and persisted; messages
+are reduced with ``max(struct(freq, src))`` per receiver and topic, with
+map-side partial aggregation, and merged into the state with a left join.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from follownet.operators import skew
+from follownet.operators.graph import vertex_degrees
+from follownet.operators.profiles import long_form, topic_values
+from follownet.operators.rounds import CheckpointRounds, RoundStore
+from follownet.settings import INTEREST_THRESHOLD, ROUNDS
+
+TOPIC_ORDER = "topic_order"
+USER_ID = "user_id"
+
+
+@dataclass
+class Propagation:
+    """Candidates after the last round, and how many changed in each round."""
+
+    candidates: DataFrame  # user_id, topic, topic_index, freq, src
+    vertices: DataFrame  # user_id
+    interested: DataFrame  # user_id, topic, topic_index, freq
+    changed: list[int] = field(default_factory=list)  # rounds 1..rounds
+
+
+def interested_topics(values: DataFrame, threshold: float = INTEREST_THRESHOLD) -> DataFrame:
+    """``user_id, topic, topic_index, freq`` for each topic a user is interested in."""
+    return long_form(values).where(F.col("freq") >= F.lit(threshold))
+
+
+def propagate(
+    edges: DataFrame,
+    profiles: DataFrame,
+    rounds: int = ROUNDS,
+    threshold: float = INTEREST_THRESHOLD,
+    store: RoundStore | None = None,
+    partitions: int | None = None,
+    rows_per_bucket: int | None = None,
+) -> Propagation:
+    """Run the topic propagation and return the per-topic candidates."""
+    spark = edges.sparkSession
+    store = store or CheckpointRounds()
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    degrees = vertex_degrees(edges).select("user_id", "following").persist(StorageLevel.MEMORY_AND_DISK)
+    users = degrees.select("user_id")
+    interested = interested_topics(topic_values(users, profiles), threshold).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    total_rows = degrees.agg(F.coalesce(F.sum("following"), F.lit(0))).first()[0]
+    size = rows_per_bucket or skew.rows_per_bucket(total_rows, parts)
+    split = skew.split_senders(degrees, "following", size)
+
+    pairs = edges.where(F.col("follower") != F.col("followee")).select("follower", "followee").distinct()
+    senders_topics = interested.select(F.col("user_id").alias("follower"), "topic")
+    receivers_topics = interested.select(F.col("user_id").alias("followee"), "topic")
+    topic_edges = pairs.join(senders_topics, "follower").join(receivers_topics, ["followee", "topic"])
+    topic_edges = (
+        skew.salt_edges(topic_edges, split)
+        .repartition(parts, "follower", "topic", "salt")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+
+    buckets = split.select(F.col("follower").alias("user_id"), "buckets")
+    state = (
+        interested.join(F.broadcast(buckets), "user_id", "left")
+        .select(
+            "user_id",
+            "topic",
+            "topic_index",
+            "freq",
+            F.col("user_id").alias("src"),
+            F.coalesce(F.col("buckets"), F.lit(1)).alias("buckets"),
+            F.lit(True).alias("changed"),
+        )
+    )
+
+    done = store.committed()
+    changed_counts: list[int] = []
+    for t in range(1, rounds + 1):
+        if t in done:
+            state, values = store.load(t), done[t]
+        elif changed_counts and changed_counts[-1] == 0:
+            values = {"changed": 0}
+        else:
+            step = propagation_step(state, topic_edges)
+            state, values = store.save(t, step, [F.count_if("changed").alias("changed")])
+        changed_counts.append(int(values["changed"]))
+    candidates = state.select("user_id", "topic", "topic_index", "freq", "src")
+    return Propagation(candidates, users, interested, changed_counts)
+
+
+def propagation_step(state: DataFrame, topic_edges: DataFrame) -> DataFrame:
+    """One round: changed senders push their pair along topic edges; receivers keep the max."""
+    senders = state.where(F.col("changed")).select(
+        F.col("user_id").alias("follower"),
+        "topic",
+        skew.fan_out(F.col("buckets")).alias("salt"),
+        F.struct("freq", "src").alias("pair"),
+    )
+    best = (
+        senders.join(topic_edges, ["follower", "topic", "salt"])
+        .groupBy(F.col("followee").alias("user_id"), "topic")
+        .agg(F.max("pair").alias("best"))
+    )
+    merged = state.join(best, ["user_id", "topic"], "left")
+    current = F.struct("freq", "src")
+    improved = F.coalesce(F.col("best") > current, F.lit(False))
+    new_pair = F.when(improved, F.col("best")).otherwise(current)
+    return merged.select(
+        "user_id",
+        "topic",
+        "topic_index",
+        new_pair["freq"].alias("freq"),
+        new_pair["src"].alias("src"),
+        "buckets",
+        improved.alias("changed"),
+    )
+
+
+def pick_recommendations(propagation: Propagation, tie_break: str = TOPIC_ORDER) -> DataFrame:
+    """``user_id, recommended_user, post_frequency``: one row per vertex.
+
+    Users interested in no topic get ``(0, 0.0)``.
+    """
+    cands = propagation.candidates
+    if tie_break == TOPIC_ORDER:
+        best = F.max_by(F.struct("src", "freq"), F.struct("freq", -F.col("topic_index")))
+    elif tie_break == USER_ID:
+        best = F.max(F.struct("freq", "src"))
+    else:
+        raise ValueError(f"tie_break must be {TOPIC_ORDER!r} or {USER_ID!r}")
+    picks = cands.groupBy("user_id").agg(best.alias("best"))
+    joined = propagation.vertices.join(picks, "user_id", "left")
+    return joined.select(
+        "user_id",
+        F.coalesce(F.col("best.src"), F.lit(0).cast("long")).alias("recommended_user"),
+        F.coalesce(F.col("best.freq"), F.lit(0.0)).alias("post_frequency"),
+    )
+
+
+def picked_topics(propagation: Propagation) -> DataFrame:
+    """``user_id, topic``: the topic each user's recommendation comes from (interested users only)."""
+    best = F.max_by(F.col("topic"), F.struct("freq", -F.col("topic_index")))
+    return propagation.candidates.groupBy("user_id").agg(best.alias("topic"))
+
+
+def recommend(
+    edges: DataFrame,
+    profiles: DataFrame,
+    rounds: int = ROUNDS,
+    threshold: float = INTEREST_THRESHOLD,
+    tie_break: str = TOPIC_ORDER,
+    store: RoundStore | None = None,
+) -> DataFrame:
+    """``user_id, recommended_user, post_frequency`` for every vertex of ``edges``."""
+    return pick_recommendations(propagate(edges, profiles, rounds, threshold, store), tie_break)

@@ -1,0 +1,59 @@
+"""Splitting users with very many out-edges across several join buckets.
+
+Iterative jobs join the per-user state with the edge list on the sender every
+round. Edges are hash-partitioned by sender once, so a user who follows a
+large share of all users would put all of those edges in one task. Such
+senders get ``buckets > 1``: their edges are spread by a hash of the
+receiver over that many salt values, and their state row is replicated once
+per salt value when it is sent. Everyone else has one bucket and salt 0.
+
+The table of split senders is bounded: a sender is split only when it has
+more than ``rows_per_bucket`` edges, so there are at most
+``edges / rows_per_bucket`` of them; that bound is what makes it safe to
+broadcast.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Smallest bucket size considered: below this, splitting costs more than it saves.
+MIN_ROWS_PER_BUCKET = 50_000
+
+# Target number of buckets per shuffle partition when sizing buckets from the edge count.
+BUCKETS_PER_PARTITION = 2
+
+
+def rows_per_bucket(total_edges: int, partitions: int, minimum: int = MIN_ROWS_PER_BUCKET) -> int:
+    """Bucket size so that no bucket holds much more than a partition's fair share of edges."""
+    fair_share = math.ceil(total_edges / max(1, partitions * BUCKETS_PER_PARTITION))
+    return max(minimum, fair_share)
+
+
+def bucket_count(out_edges: Column, size: int) -> Column:
+    """Number of salt buckets for a sender with ``out_edges`` edges (1 when not split)."""
+    return F.greatest(F.lit(1), F.ceil(out_edges / F.lit(size))).cast("int")
+
+
+def split_senders(degrees: DataFrame, out_col: str, size: int) -> DataFrame:
+    """``follower, buckets`` for senders with more than ``size`` edges (a bounded table)."""
+    return degrees.where(F.col(out_col) > F.lit(size)).select(
+        F.col("user_id").alias("follower"), bucket_count(F.col(out_col), size).alias("buckets")
+    )
+
+
+def salt_edges(edges: DataFrame, split: DataFrame) -> DataFrame:
+    """Adds ``salt``: a hash of the receiver for split senders, 0 for everyone else."""
+    joined = edges.join(F.broadcast(split), "follower", "left")
+    salt = F.when(F.col("buckets").isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64("followee"), F.col("buckets")).cast("int")
+    )
+    return joined.withColumn("salt", salt).drop("buckets")
+
+
+def fan_out(buckets: Column) -> Column:
+    """One ``salt`` value per bucket of a sender: 0 .. buckets-1."""
+    return F.explode(F.sequence(F.lit(0), buckets - F.lit(1)))
