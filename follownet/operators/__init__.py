@@ -24,7 +24,7 @@ from follownet.operators.graph import (
     vertex_degrees,
     vertices,
 )
-from follownet.operators.pagerank import pagerank, pagerank_rounds, rank_history
+from follownet.operators.ranking import pagerank, pagerank_rounds, rank_history
 from follownet.operators.profiles import (
     clean_profiles,
     missing_profiles,
@@ -32,7 +32,7 @@ from follownet.operators.profiles import (
     stray_profiles,
     user_interests,
 )
-from follownet.operators.recommend import pick_recommendations, propagate, recommend
+from follownet.operators.recommendations import pick_recommendations, propagate, recommend
 from follownet.operators.rounds import CheckpointRounds, TableRounds
 
 __all__ = [

@@ -53,6 +53,7 @@ class PageRankResult:
 
     ranks: DataFrame  # user_id, rank
     num_vertices: int
+    num_dangling: int = 0
     dangling_mass: list[float] = field(default_factory=list)  # D_t for t = 0..rounds
     rank_sum: list[float] = field(default_factory=list)  # total rank for t = 0..rounds
     rounds: list[DataFrame] = field(default_factory=list)  # user_id, rank for t = 0..rounds
@@ -132,10 +133,10 @@ def pagerank_rounds(
     spark = edges.sparkSession
     if n == 0:
         empty = spark.createDataFrame([], "user_id long, rank double")
-        return PageRankResult(empty, 0)
+        return PageRankResult(empty, 0, 0)
 
     rank0 = graph.vertices.select("user_id", F.lit(1.0 / n).alias("rank"), "out_rows", "buckets")
-    result = PageRankResult(ranks=rank0, num_vertices=n)
+    result = PageRankResult(ranks=rank0, num_vertices=n, num_dangling=graph.num_dangling)
     result.dangling_mass.append(graph.num_dangling / n)
     result.rank_sum.append(n * (1.0 / n))
     result.rounds.append(rank0.select("user_id", "rank"))
@@ -171,3 +172,30 @@ def rank_history(result: PageRankResult) -> DataFrame:
     for frame in frames[1:]:
         history = history.unionByName(frame)
     return history
+
+
+def pagerank_summary(result: PageRankResult) -> DataFrame:
+    """One row: ``vertices, dangling, rank_sum, min_rank, max_rank`` of the final ranks.
+
+    For an empty graph the counts are 0 and the doubles null.
+    """
+    ranks = result.ranks.agg(
+        F.count(F.lit(1)).alias("vertices"),
+        F.sum("rank").alias("rank_sum"),
+        F.min("rank").alias("min_rank"),
+        F.max("rank").alias("max_rank"),
+    )
+    return ranks.select(
+        "vertices",
+        F.lit(result.num_dangling).cast("long").alias("dangling"),
+        "rank_sum",
+        "min_rank",
+        "max_rank",
+    )
+
+
+def dangling_mass_table(result: PageRankResult) -> DataFrame:
+    """``round, dangling_mass, rank_sum`` for every round kept in ``result``."""
+    spark = result.ranks.sparkSession
+    rows = [(t, float(d), float(s)) for t, (d, s) in enumerate(zip(result.dangling_mass, result.rank_sum))]
+    return spark.createDataFrame(rows, "round int, dangling_mass double, rank_sum double")

@@ -33,7 +33,7 @@ from follownet.operators import skew
 from follownet.operators.graph import vertex_degrees
 from follownet.operators.profiles import long_form, topic_values
 from follownet.operators.rounds import CheckpointRounds, RoundStore
-from follownet.settings import INTEREST_THRESHOLD, ROUNDS
+from follownet.settings import INTEREST_THRESHOLD, ROUNDS, TOPICS
 
 TOPIC_ORDER = "topic_order"
 USER_ID = "user_id"
@@ -181,3 +181,31 @@ def recommend(
 ) -> DataFrame:
     """``user_id, recommended_user, post_frequency`` for every vertex of ``edges``."""
     return pick_recommendations(propagate(edges, profiles, rounds, threshold, store), tie_break)
+
+
+def most_recommended_users(recommendations: DataFrame) -> DataFrame:
+    """``recommended_user, users, max_frequency`` over picks with a positive frequency."""
+    picked = recommendations.where(F.col("post_frequency") > F.lit(0.0))
+    return picked.groupBy("recommended_user").agg(
+        F.count(F.lit(1)).alias("users"), F.max("post_frequency").alias("max_frequency")
+    )
+
+
+def self_recommendations(recommendations: DataFrame) -> DataFrame:
+    """``user_id, post_frequency`` of users recommended to themselves with a positive frequency."""
+    own = (F.col("recommended_user") == F.col("user_id")) & (F.col("post_frequency") > F.lit(0.0))
+    return recommendations.where(own).select("user_id", "post_frequency")
+
+
+def topic_interest_counts(propagation: Propagation) -> DataFrame:
+    """``topic, interested_users, picked``: always one row per topic, in topic order."""
+    spark = propagation.candidates.sparkSession
+    topics = spark.createDataFrame([(i, t) for i, t in enumerate(TOPICS)], "topic_index int, topic string")
+    interested = propagation.interested.groupBy("topic").agg(F.count(F.lit(1)).alias("interested_users"))
+    picked = picked_topics(propagation).groupBy("topic").agg(F.count(F.lit(1)).alias("picked"))
+    joined = F.broadcast(topics).join(interested, "topic", "left").join(picked, "topic", "left")
+    return joined.orderBy("topic_index").select(
+        "topic",
+        F.coalesce(F.col("interested_users"), F.lit(0)).cast("long").alias("interested_users"),
+        F.coalesce(F.col("picked"), F.lit(0)).cast("long").alias("picked"),
+    )

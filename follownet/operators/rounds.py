@@ -20,7 +20,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from follownet.sources import fs
+from follownet.sources.commit_log import CommitLog
 
 
 class RoundStore(Protocol):
@@ -59,47 +59,17 @@ class TableRounds:
     """Rounds written as Parquet tables under ``directory``, resumable across runs."""
 
     def __init__(self, spark: SparkSession, directory: str) -> None:
-        self.spark = spark
-        self.directory = directory.rstrip("/")
-
-    def _marker_root(self) -> str:
-        return f"{self.directory}/_committed"
+        self.log = CommitLog(spark, directory)
 
     def save(self, round_no: int, df: DataFrame, metrics: list[Column]) -> tuple[DataFrame, dict]:
-        attempt = uuid.uuid4().hex
-        path = f"{self.directory}/round={round_no}/attempt={attempt}"
-        observation = Observation(f"round_{round_no}_{attempt[:8]}")
+        observation = Observation(f"round_{round_no}_{uuid.uuid4().hex[:8]}")
         observed = df.observe(observation, *metrics) if metrics else df
-        observed.write.parquet(path)
+        path = self.log.write(f"round={round_no}", observed, lambda: dict(observation.get) if metrics else {})
         values = dict(observation.get) if metrics else {}
-        marker = {"round": round_no, "attempt": attempt, **values}
-        marker_path = f"{self._marker_root()}/round={round_no}-{attempt}"
-        self.spark.createDataFrame([marker]).coalesce(1).write.parquet(marker_path)
-        return self.spark.read.parquet(path), values
-
-    def _markers(self) -> dict[int, str]:
-        found: dict[int, str] = {}
-        root = self._marker_root()
-        for name in fs.list_names(self.spark, root):
-            if not name.startswith("round=") or "-" not in name:
-                continue
-            if not fs.exists(self.spark, f"{root}/{name}/_SUCCESS"):
-                continue
-            round_no = int(name[len("round=") : name.index("-")])
-            found.setdefault(round_no, f"{root}/{name}")
-        return found
+        return self.log.spark.read.parquet(path), values
 
     def committed(self) -> dict[int, dict]:
-        markers = self._markers()
-        if not markers:
-            return {}
-        rows = self.spark.read.parquet(*markers.values()).collect()
-        result: dict[int, dict] = {}
-        for row in rows:
-            values = row.asDict()
-            result.setdefault(int(values.pop("round")), values)
-        return result
+        return {int(k.split("=", 1)[1]): v for k, v in self.log.committed().items() if k.startswith("round=")}
 
     def load(self, round_no: int) -> DataFrame:
-        attempt = self.committed()[round_no]["attempt"]
-        return self.spark.read.parquet(f"{self.directory}/round={round_no}/attempt={attempt}")
+        return self.log.spark.read.parquet(self.committed()[round_no]["path"])
