@@ -9,7 +9,7 @@ With ``N`` vertices (every id in either edge column), damping ``d`` and
 
 Exactly ``rounds`` rounds run; there is no convergence test.
 
-Plan per round (one shuffle of partial sums, no reshuffle of the edges):
+Plan per round (the senders and the partial sums move; the edges never do):
 
 * the edge list is folded once into ``(follower, salt, followee, n)`` with
   ``n`` the row multiplicity, hash-partitioned by ``(follower, salt)`` and
@@ -17,9 +17,11 @@ Plan per round (one shuffle of partial sums, no reshuffle of the edges):
 * each sender's ``rank / out`` is joined to its edges and summed per
   followee with map-side partial aggregation, so a hugely followed account
   costs one partial row per task;
-* the rank vector carries ``out_rows`` and ``buckets`` so no vertex attribute
-  is re-joined, and ``D_t`` and the rank total are collected as observed
-  metrics of the same job that materializes the round.
+* contributions and the vertices' own rows are reduced in one aggregation
+  per user (no join back to the rank vector); the rank vector carries
+  ``out_rows`` and ``buckets`` so no vertex attribute is re-joined, and
+  ``D_t`` and the rank total are collected as observed metrics of the same
+  job that materializes the round.
 """
 
 from __future__ import annotations
@@ -94,22 +96,36 @@ def _round_metrics() -> list:
 
 
 def rank_step(ranks: DataFrame, graph: RankGraph, dangling_mass: float, damping: float = DAMPING) -> DataFrame:
-    """One synchronous round: ``ranks`` (user_id, rank, out_rows, buckets) to the next ranks."""
+    """One synchronous round: ``ranks`` (user_id, rank, out_rows, buckets) to the next ranks.
+
+    Contributions and the vertices' own rows are unioned and reduced in one
+    aggregation per user, so every vertex (followed or not) gets its new rank
+    without a join back to the rank vector. The edge side of the join is
+    hinted as a shuffled hash join so its existing ``(follower, salt)``
+    partitioning is used as is and only the senders move.
+    """
     n = graph.num_vertices
     senders = ranks.where(F.col("out_rows") > 0).select(
         F.col("user_id").alias("follower"),
         skew.fan_out(F.col("buckets")).alias("salt"),
         (F.col("rank") / F.col("out_rows")).alias("share"),
     )
-    received = (
-        senders.join(graph.edges, ["follower", "salt"])
-        .groupBy(F.col("followee").alias("user_id"))
-        .agg(F.sum(F.col("share") * F.col("n")).alias("received"))
+    contributions = senders.join(graph.edges.hint("shuffle_hash"), ["follower", "salt"]).select(
+        F.col("followee").alias("user_id"),
+        (F.col("share") * F.col("n")).alias("received"),
+        F.lit(None).cast("long").alias("out_rows"),
+        F.lit(None).cast("int").alias("buckets"),
     )
+    own = ranks.select("user_id", F.lit(0.0).alias("received"), "out_rows", "buckets")
     base = (1.0 - damping) / n + damping * dangling_mass / n
-    rank = F.lit(base) + F.lit(damping) * F.coalesce(F.col("received"), F.lit(0.0))
-    return ranks.join(received, "user_id", "left").select(
-        "user_id", rank.alias("rank"), "out_rows", "buckets"
+    return (
+        contributions.unionByName(own)
+        .groupBy("user_id")
+        .agg(
+            (F.lit(base) + F.lit(damping) * F.sum("received")).alias("rank"),
+            F.max("out_rows").alias("out_rows"),
+            F.max("buckets").alias("buckets"),
+        )
     )
 
 

@@ -17,8 +17,8 @@ rows that changed in the previous round send messages.
 
 Plan per round: changed senders are joined with the topic edge table, which
 is partitioned once by ``(follower, topic, salt)`` and persisted; messages
-are reduced with ``max(struct(freq, src))`` per receiver and topic, with
-map-side partial aggregation, and merged into the state with a left join.
+and the state rows are reduced together with ``max(struct(freq, src))`` per
+receiver and topic, with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -117,30 +117,53 @@ def propagate(
 
 
 def propagation_step(state: DataFrame, topic_edges: DataFrame) -> DataFrame:
-    """One round: changed senders push their pair along topic edges; receivers keep the max."""
+    """One round: changed senders push their pair along topic edges; receivers keep the max.
+
+    Messages and the current state rows are unioned and reduced in a single
+    aggregation per ``(user, topic)``; every message goes to an interested
+    receiver, which always has a state row. The topic edges keep their
+    ``(follower, topic, salt)`` partitioning; only the senders move.
+    """
     senders = state.where(F.col("changed")).select(
         F.col("user_id").alias("follower"),
         "topic",
         skew.fan_out(F.col("buckets")).alias("salt"),
         F.struct("freq", "src").alias("pair"),
     )
-    best = (
-        senders.join(topic_edges, ["follower", "topic", "salt"])
-        .groupBy(F.col("followee").alias("user_id"), "topic")
-        .agg(F.max("pair").alias("best"))
+    messages = senders.join(topic_edges.hint("shuffle_hash"), ["follower", "topic", "salt"]).select(
+        F.col("followee").alias("user_id"),
+        "topic",
+        "pair",
+        F.lit(None).cast("struct<freq:double,src:bigint>").alias("own"),
+        F.lit(None).cast("int").alias("topic_index"),
+        F.lit(None).cast("int").alias("buckets"),
+    )
+    own = state.select(
+        "user_id",
+        "topic",
+        F.struct("freq", "src").alias("pair"),
+        F.struct("freq", "src").alias("own"),
+        "topic_index",
+        "buckets",
+    )
+    reduced = (
+        messages.unionByName(own)
+        .groupBy("user_id", "topic")
+        .agg(
+            F.max("pair").alias("best"),
+            F.max("own").alias("own"),
+            F.max("topic_index").alias("topic_index"),
+            F.max("buckets").alias("buckets"),
+        )
     )
-    merged = state.join(best, ["user_id", "topic"], "left")
-    current = F.struct("freq", "src")
-    improved = F.coalesce(F.col("best") > current, F.lit(False))
-    new_pair = F.when(improved, F.col("best")).otherwise(current)
-    return merged.select(
+    return reduced.select(
         "user_id",
         "topic",
         "topic_index",
-        new_pair["freq"].alias("freq"),
-        new_pair["src"].alias("src"),
+        F.col("best.freq").alias("freq"),
+        F.col("best.src").alias("src"),
         "buckets",
-        improved.alias("changed"),
+        (F.col("best") > F.col("own")).alias("changed"),
     )
 
 

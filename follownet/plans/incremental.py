@@ -63,9 +63,17 @@ class MergeTable:
                 done.update(b for b in str(meta.get("batches", "")).split(",") if b)
         return done
 
+    def _is_merged(self, batch_id: str) -> bool:
+        keys = self.log.keys()
+        if f"{BATCH_PREFIX}{batch_id}" in keys:
+            return True
+        if any(k.startswith(SNAPSHOT_PREFIX) for k in keys):
+            return batch_id in self.merged_batches()
+        return False
+
     def merge(self, batch_id: str, rows: DataFrame) -> bool:
         """Merge ``rows`` as batch ``batch_id``; returns False if it was already merged."""
-        if batch_id in self.merged_batches():
+        if self._is_merged(batch_id):
             return False
         self.log.write(f"{BATCH_PREFIX}{batch_id}", self._reduce(rows), {"batch": batch_id})
         return True
