@@ -39,3 +39,20 @@ def follow_arrival_lag(follows: DataFrame) -> DataFrame:
         F.max("lag").alias("max_lag_seconds"),
         F.count_if(F.col("lag") > F.lit(SECONDS_PER_DAY)).alias("over_day"),
     )
+
+
+# Reference SQL (DuckDB, over a view named ``follows``).
+
+DAILY_NEW_FOLLOWERS_SQL = """
+SELECT followee, CAST(followed_at AT TIME ZONE 'UTC' AS DATE) AS day,
+       count(DISTINCT follower) AS new_followers, count(*) AS follows
+FROM follows WHERE followed_at IS NOT NULL GROUP BY ALL
+"""
+
+FOLLOW_ARRIVAL_LAG_SQL = """
+SELECT CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS "rows",
+       count(*) FILTER (WHERE followed_at IS NULL) AS untimed,
+       max(CAST(floor((epoch_us(loaded_at) - epoch_us(followed_at)) / 1000000.0) AS BIGINT)) AS max_lag_seconds,
+       count(*) FILTER (WHERE floor((epoch_us(loaded_at) - epoch_us(followed_at)) / 1000000.0) > 86400) AS over_day
+FROM follows GROUP BY ALL
+"""

@@ -176,3 +176,68 @@ def distinct_followers(edges: DataFrame) -> DataFrame:
     """``followee, distinct_followers``: exact number of distinct followers per followee."""
     pairs = edges.select("followee", "follower").distinct()
     return pairs.groupBy("followee").agg(F.count(F.lit(1)).alias("distinct_followers"))
+
+
+# Reference SQL (DuckDB, over a view named ``follows``) for the reports above.
+
+VERTEX_SET_SQL = "SELECT follower AS user_id FROM follows UNION SELECT followee FROM follows"
+
+DISTINCT_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM (SELECT follower AS u FROM follows UNION SELECT followee FROM follows)) AS num_vertices,
+       (SELECT count(*) FROM (SELECT DISTINCT follower, followee FROM follows)) AS num_edges
+"""
+
+FOLLOWER_COUNTS_SQL = "SELECT followee, count(*) AS count FROM follows GROUP BY followee"
+
+FOLLOWING_COUNTS_SQL = "SELECT follower, count(*) AS count FROM follows GROUP BY follower"
+
+TOP_FOLLOWED_SQL = """
+SELECT followee, count(*) AS count FROM follows GROUP BY followee
+ORDER BY count DESC, followee ASC LIMIT 100
+"""
+
+ADJACENCY_LISTS_SQL = """
+SELECT follower AS user_id, list(followee ORDER BY followee) AS followees, count(*) AS out_degree
+FROM follows GROUP BY follower
+"""
+
+DANGLING_VERTICES_SQL = """
+SELECT DISTINCT followee AS user_id FROM follows
+WHERE followee NOT IN (SELECT follower FROM follows)
+"""
+
+UNFOLLOWED_VERTICES_SQL = """
+SELECT DISTINCT follower AS user_id FROM follows
+WHERE follower NOT IN (SELECT followee FROM follows)
+"""
+
+IN_DEGREE_DISTRIBUTION_SQL = """
+WITH v AS (SELECT follower AS user_id FROM follows UNION SELECT followee FROM follows),
+     c AS (SELECT v.user_id, count(f.followee) AS followers
+           FROM v LEFT JOIN follows f ON f.followee = v.user_id GROUP BY v.user_id)
+SELECT followers, count(*) AS users FROM c GROUP BY followers
+"""
+
+OUT_DEGREE_DISTRIBUTION_SQL = """
+WITH v AS (SELECT follower AS user_id FROM follows UNION SELECT followee FROM follows),
+     c AS (SELECT v.user_id, count(f.follower) AS following
+           FROM v LEFT JOIN follows f ON f.follower = v.user_id GROUP BY v.user_id)
+SELECT following, count(*) AS users FROM c GROUP BY following
+"""
+
+SELF_FOLLOWS_SQL = """
+SELECT follower AS user_id, count(*) AS "rows" FROM follows WHERE follower = followee GROUP BY follower
+"""
+
+RECIPROCAL_FOLLOWS_SQL = """
+SELECT DISTINCT a.follower AS user_a, a.followee AS user_b
+FROM follows a JOIN follows b ON a.follower = b.followee AND a.followee = b.follower
+WHERE a.follower < a.followee
+"""
+
+DUPLICATE_EDGES_SQL = """
+WITH g AS (SELECT follower, followee, followed_at, loaded_at, count(*) AS n
+           FROM follows GROUP BY follower, followee, followed_at, loaded_at)
+SELECT follower, followee, sum(n) AS "rows", sum(CASE WHEN n >= 2 THEN n ELSE 0 END) AS exact_rows
+FROM g GROUP BY follower, followee HAVING sum(n) >= 2
+"""

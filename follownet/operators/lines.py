@@ -57,3 +57,45 @@ def text_id_collisions(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("spellings"), F.sum("n").alias("occurrences")
     )
     return per_id.where(F.col("spellings") >= 2)
+
+
+# Reference SQL (DuckDB, over a view ``follow_lines``). Tokens are runs of
+# characters other than ASCII whitespace.
+
+_TOKENS = r"regexp_extract_all(value, '[^ \t\n\v\f\r]+')"
+
+TEXT_EDGES_SQL = f"""
+SELECT t[1] AS follower, t[2] AS followee
+FROM (SELECT {_TOKENS} AS t FROM follow_lines) WHERE len(t) >= 2
+"""
+
+TEXT_FOLLOWER_COUNTS_SQL = f"SELECT followee, count(*) AS count FROM ({TEXT_EDGES_SQL}) GROUP BY followee"
+
+TEXT_VERTEX_SET_SQL = f"""
+SELECT follower AS user_id FROM ({TEXT_EDGES_SQL}) UNION SELECT followee FROM ({TEXT_EDGES_SQL})
+"""
+
+TEXT_DISTINCT_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM ({TEXT_VERTEX_SET_SQL})) AS num_vertices,
+       (SELECT count(*) FROM (SELECT DISTINCT follower, followee FROM ({TEXT_EDGES_SQL}))) AS num_edges
+"""
+
+_INTEGER = "CASE WHEN regexp_full_match({0}, '[+-]?[0-9]+') THEN TRY_CAST({0} AS BIGINT) END"
+
+MALFORMED_EDGE_LINES_SQL = f"""
+SELECT value, CASE WHEN len(t) < 2 THEN 'too_few_tokens' ELSE 'not_an_integer' END AS reason
+FROM (SELECT value, {_TOKENS} AS t FROM follow_lines)
+WHERE len(t) < 2 OR {_INTEGER.format('t[1]')} IS NULL OR {_INTEGER.format('t[2]')} IS NULL
+"""
+
+EDGE_LINE_SUMMARY_SQL = f"""
+WITH x AS (SELECT value, {_TOKENS} AS t FROM follow_lines)
+SELECT count(*) AS lines, count(DISTINCT value) AS distinct_lines,
+       count(*) FILTER (WHERE len(t) = 0) AS blank_lines,
+       count(*) FILTER (WHERE len(t) = 1) AS short_lines,
+       count(*) FILTER (WHERE len(t) >= 2) AS text_edges,
+       count(*) FILTER (WHERE len(t) >= 2 AND {_INTEGER.format('t[1]')} IS NOT NULL
+                          AND {_INTEGER.format('t[2]')} IS NOT NULL) AS integer_edges,
+       count(*) FILTER (WHERE len(t) >= 3) AS extra_token_lines
+FROM x
+"""

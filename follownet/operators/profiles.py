@@ -129,3 +129,61 @@ def profile_quality_report(profiles: DataFrame, edges: DataFrame) -> DataFrame:
         "stray_users",
         "missing_users",
     )
+
+
+# Reference SQL (DuckDB, over views ``follows`` and ``topic_profiles``).
+
+_CLEAN_PROFILES = """
+SELECT user_id,
+       max(CASE WHEN games IS NULL OR isnan(games) THEN 0.0 ELSE games END) AS games,
+       max(CASE WHEN movies IS NULL OR isnan(movies) THEN 0.0 ELSE movies END) AS movies,
+       max(CASE WHEN music IS NULL OR isnan(music) THEN 0.0 ELSE music END) AS music
+FROM topic_profiles WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+CLEAN_PROFILES_SQL = _CLEAN_PROFILES
+
+USER_INTERESTS_SQL = f"""
+WITH v AS (SELECT follower AS user_id FROM follows UNION SELECT followee FROM follows),
+     p AS ({_CLEAN_PROFILES}),
+     x AS (SELECT v.user_id, coalesce(p.games, 0.0) AS games, coalesce(p.movies, 0.0) AS movies,
+                  coalesce(p.music, 0.0) AS music FROM v LEFT JOIN p USING (user_id))
+SELECT user_id, 'games' AS topic, games AS freq, games >= 3.0 AS interested FROM x
+UNION ALL SELECT user_id, 'movies', movies, movies >= 3.0 FROM x
+UNION ALL SELECT user_id, 'music', music, music >= 3.0 FROM x
+"""
+
+MISSING_PROFILES_SQL = """
+SELECT user_id FROM (SELECT follower AS user_id FROM follows UNION SELECT followee FROM follows)
+WHERE user_id NOT IN (SELECT user_id FROM topic_profiles WHERE user_id IS NOT NULL)
+"""
+
+STRAY_PROFILES_SQL = """
+SELECT user_id, count(*) AS "rows" FROM topic_profiles
+WHERE user_id IS NOT NULL
+  AND user_id NOT IN (SELECT follower FROM follows UNION SELECT followee FROM follows)
+GROUP BY user_id
+"""
+
+PROFILE_QUALITY_REPORT_SQL = """
+WITH v AS (SELECT follower AS user_id FROM follows UNION SELECT followee FROM follows),
+     per_user AS (SELECT user_id, count(*) AS n FROM topic_profiles WHERE user_id IS NOT NULL GROUP BY user_id),
+     same AS (SELECT count(*) AS n FROM topic_profiles GROUP BY user_id, games, movies, music)
+SELECT
+  (SELECT count(*) FROM topic_profiles) AS "rows",
+  (SELECT count(*) FROM topic_profiles WHERE user_id IS NULL) AS null_user_rows,
+  (SELECT count(*) FROM per_user WHERE n >= 2) AS repeated_users,
+  (SELECT coalesce(sum(n - 1), 0) FROM same) AS exact_repeats,
+  (SELECT count(*) FILTER (WHERE games IS NULL) + count(*) FILTER (WHERE movies IS NULL)
+        + count(*) FILTER (WHERE music IS NULL) FROM topic_profiles) AS null_values,
+  (SELECT count(*) FILTER (WHERE isnan(games)) + count(*) FILTER (WHERE isnan(movies))
+        + count(*) FILTER (WHERE isnan(music)) FROM topic_profiles) AS nan_values,
+  (SELECT count(*) FILTER (WHERE games < 0) + count(*) FILTER (WHERE movies < 0)
+        + count(*) FILTER (WHERE music < 0) FROM topic_profiles) AS negative_values,
+  (SELECT count(*) FROM topic_profiles
+    WHERE games IS NOT NULL AND movies IS NOT NULL AND music IS NOT NULL
+      AND NOT isnan(games) AND NOT isnan(movies) AND NOT isnan(music)
+      AND abs(games + movies + music - 10) > 0.01) AS off_sum_rows,
+  (SELECT count(*) FROM per_user WHERE user_id NOT IN (SELECT user_id FROM v)) AS stray_users,
+  (SELECT count(*) FROM v WHERE user_id NOT IN (SELECT user_id FROM per_user)) AS missing_users
+"""

@@ -215,3 +215,32 @@ def dangling_mass_table(result: PageRankResult) -> DataFrame:
     spark = result.ranks.sparkSession
     rows = [(t, float(d), float(s)) for t, (d, s) in enumerate(zip(result.dangling_mass, result.rank_sum))]
     return spark.createDataFrame(rows, "round int, dangling_mass double, rank_sum double")
+
+
+def pagerank_sql(rounds: int = ROUNDS, damping: float = DAMPING) -> str:
+    """Reference SQL (DuckDB, over a view ``follows``): one CTE per round."""
+    ctes = [
+        "v AS (SELECT follower AS user_id FROM follows UNION SELECT followee FROM follows)",
+        "n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM v)",
+        "o AS (SELECT follower, CAST(count(*) AS DOUBLE) AS out_rows FROM follows GROUP BY follower)",
+        "r0 AS MATERIALIZED (SELECT user_id, 1.0 / (SELECT n FROM n) AS rank FROM v)",
+    ]
+    for t in range(1, rounds + 1):
+        p = f"r{t - 1}"
+        ctes.append(
+            f"""r{t} AS MATERIALIZED (
+  SELECT v.user_id,
+         (1 - {damping}) / (SELECT n FROM n)
+         + {damping} * (coalesce(s.received, 0.0)
+           + (SELECT coalesce(sum(rank), 0.0) FROM {p} WHERE user_id NOT IN (SELECT follower FROM o))
+             / (SELECT n FROM n)) AS rank
+  FROM v LEFT JOIN (
+    SELECT f.followee AS user_id, sum(r.rank / o.out_rows) AS received
+    FROM follows f JOIN {p} r ON r.user_id = f.follower JOIN o ON o.follower = f.follower
+    GROUP BY f.followee) s ON s.user_id = v.user_id)"""
+        )
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT user_id, rank FROM r{rounds}"
+
+
+PAGERANK_SQL = pagerank_sql(ROUNDS)
+PAGERANK_ONE_ROUND_SQL = pagerank_sql(1)
