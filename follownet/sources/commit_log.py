@@ -69,7 +69,7 @@ class CommitLog:
         if not markers:
             return {}
         result: dict[str, dict] = {}
-        for row in self.spark.read.parquet(*markers.values()).collect():
+        for row in self.spark.read.option("mergeSchema", "true").parquet(*markers.values()).collect():
             values = row.asDict()
             key = values.pop("key")
             if key in result:
