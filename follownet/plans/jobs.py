@@ -2,7 +2,7 @@
 
 Each job reads its inputs, runs the operators and writes its outputs, then
 returns its result read back from what it wrote. They can be run with
-``spark-submit -m follownet.plans.cli``.
+``spark-submit follownet/plans/cli.py`` (see :mod:`follownet.plans.cli`).
 """
 
 from __future__ import annotations
