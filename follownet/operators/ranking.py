@@ -217,8 +217,7 @@ def dangling_mass_table(result: PageRankResult) -> DataFrame:
     return spark.createDataFrame(rows, "round int, dangling_mass double, rank_sum double")
 
 
-def pagerank_sql(rounds: int = ROUNDS, damping: float = DAMPING) -> str:
-    """Reference SQL (DuckDB, over a view ``follows``): one CTE per round."""
+def _pagerank_ctes(rounds: int, damping: float) -> list[str]:
     ctes = [
         "v AS (SELECT follower AS user_id FROM follows UNION SELECT followee FROM follows)",
         "n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM v)",
@@ -239,8 +238,39 @@ def pagerank_sql(rounds: int = ROUNDS, damping: float = DAMPING) -> str:
     FROM follows f JOIN {p} r ON r.user_id = f.follower JOIN o ON o.follower = f.follower
     GROUP BY f.followee) s ON s.user_id = v.user_id)"""
         )
-    return "WITH " + ",\n".join(ctes) + f"\nSELECT user_id, rank FROM r{rounds}"
+    return ctes
+
+
+def pagerank_sql(rounds: int = ROUNDS, damping: float = DAMPING) -> str:
+    """Reference SQL (DuckDB, over a view ``follows``): one CTE per round."""
+    return "WITH " + ",\n".join(_pagerank_ctes(rounds, damping)) + f"\nSELECT user_id, rank FROM r{rounds}"
+
+
+def pagerank_by_round_sql(rounds: int = ROUNDS, damping: float = DAMPING) -> str:
+    """Reference SQL for ``user_id, round, rank`` over rounds 0..``rounds``."""
+    union = "\nUNION ALL ".join(f"SELECT user_id, {t} AS round, rank FROM r{t}" for t in range(rounds + 1))
+    return "WITH " + ",\n".join(_pagerank_ctes(rounds, damping)) + "\n" + union
+
+
+def dangling_mass_by_round_sql(rounds: int = ROUNDS, damping: float = DAMPING) -> str:
+    """Reference SQL for ``round, dangling_mass, rank_sum`` over rounds 0..``rounds``."""
+    union = "\nUNION ALL ".join(
+        f"""SELECT {t} AS round,
+       coalesce(sum(rank) FILTER (WHERE user_id NOT IN (SELECT follower FROM o)), 0.0) AS dangling_mass,
+       sum(rank) AS rank_sum FROM r{t}"""
+        for t in range(rounds + 1)
+    )
+    return "WITH " + ",\n".join(_pagerank_ctes(rounds, damping)) + "\n" + union
 
 
 PAGERANK_SQL = pagerank_sql(ROUNDS)
 PAGERANK_ONE_ROUND_SQL = pagerank_sql(1)
+PAGERANK_BY_ROUND_SQL = pagerank_by_round_sql(ROUNDS)
+DANGLING_MASS_BY_ROUND_SQL = dangling_mass_by_round_sql(ROUNDS)
+TOP_RANKED_USERS_SQL = f"SELECT * FROM ({PAGERANK_SQL}) ORDER BY rank DESC, user_id LIMIT 100"
+PAGERANK_SUMMARY_SQL = f"""
+SELECT count(*) AS vertices,
+       (SELECT count(*) FROM (SELECT followee AS u FROM follows EXCEPT SELECT follower FROM follows)) AS dangling,
+       sum(rank) AS rank_sum, min(rank) AS min_rank, max(rank) AS max_rank
+FROM ({PAGERANK_SQL})
+"""

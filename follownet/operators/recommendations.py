@@ -232,3 +232,84 @@ def topic_interest_counts(propagation: Propagation) -> DataFrame:
         F.coalesce(F.col("interested_users"), F.lit(0)).cast("long").alias("interested_users"),
         F.coalesce(F.col("picked"), F.lit(0)).cast("long").alias("picked"),
     )
+
+
+def _propagation_ctes(rounds: int, threshold: float) -> list[str]:
+    """DuckDB CTEs ``s0`` .. ``s<rounds>``: every interested user sends every round."""
+    clean = ", ".join(
+        f"max(CASE WHEN {t} IS NULL OR isnan({t}) THEN 0.0 ELSE {t} END) AS {t}" for t in TOPICS
+    )
+    long_form_sql = "\n    UNION ALL ".join(
+        f"SELECT user_id, '{t}' AS topic, {i} AS topic_index, coalesce({t}, 0.0) AS freq FROM x"
+        for i, t in enumerate(TOPICS)
+    )
+    ctes = [
+        "v AS (SELECT follower AS user_id FROM follows UNION SELECT followee FROM follows)",
+        f"p AS (SELECT user_id, {clean} FROM topic_profiles WHERE user_id IS NOT NULL GROUP BY user_id)",
+        "x AS (SELECT v.user_id, p.games, p.movies, p.music FROM v LEFT JOIN p USING (user_id))",
+        f"i AS (SELECT * FROM ({long_form_sql}) WHERE freq >= {threshold})",
+        "e AS (SELECT DISTINCT follower, followee FROM follows)",
+        "s0 AS MATERIALIZED (SELECT user_id, topic, topic_index, freq, user_id AS src FROM i)",
+    ]
+    for t in range(1, rounds + 1):
+        prev = f"s{t - 1}"
+        ctes.append(
+            f"""m{t} AS (
+  SELECT e.followee AS user_id, s.topic, s.freq, s.src
+  FROM {prev} s JOIN e ON e.follower = s.user_id)""")
+        ctes.append(
+            f"""b{t} AS (
+  SELECT m.user_id, m.topic, m.freq, max(m.src) AS src
+  FROM m{t} m JOIN (SELECT user_id, topic, max(freq) AS freq FROM m{t} GROUP BY ALL) top
+    ON m.user_id = top.user_id AND m.topic = top.topic AND m.freq = top.freq
+  GROUP BY ALL)""")
+        better = "(b.freq > s.freq OR (b.freq = s.freq AND b.src > s.src))"
+        ctes.append(
+            f"""s{t} AS MATERIALIZED (
+  SELECT s.user_id, s.topic, s.topic_index,
+         CASE WHEN {better} THEN b.freq ELSE s.freq END AS freq,
+         CASE WHEN {better} THEN b.src ELSE s.src END AS src
+  FROM {prev} s LEFT JOIN b{t} b ON b.user_id = s.user_id AND b.topic = s.topic)""")
+    return ctes
+
+
+def _with(ctes: list[str], select: str) -> str:
+    return "WITH " + ",\n".join(ctes) + "\n" + select
+
+
+def _pick_sql(rounds: int, order: str) -> str:
+    return f"""SELECT v.user_id, coalesce(c.src, 0) AS recommended_user, coalesce(c.freq, 0.0) AS post_frequency
+FROM v LEFT JOIN (
+  SELECT user_id, src, freq, row_number() OVER (PARTITION BY user_id ORDER BY {order}) AS k FROM s{rounds}
+) c ON c.user_id = v.user_id AND c.k = 1"""
+
+
+_CTES = _propagation_ctes(ROUNDS, INTEREST_THRESHOLD)
+
+TOPIC_CANDIDATES_SQL = _with(_CTES, f"SELECT user_id, topic, freq, src FROM s{ROUNDS}")
+TOPIC_RECOMMENDATIONS_SQL = _with(_CTES, _pick_sql(ROUNDS, "freq DESC, topic_index ASC"))
+TOPIC_RECOMMENDATIONS_ID_TIEBREAK_SQL = _with(_CTES, _pick_sql(ROUNDS, "freq DESC, src DESC"))
+RECOMMENDATION_CHANGES_BY_ROUND_SQL = _with(
+    _CTES,
+    "\nUNION ALL ".join(
+        f"""SELECT {t} AS round, count(*) FILTER (WHERE a.freq <> b.freq OR a.src <> b.src) AS changed
+FROM s{t} a JOIN s{t - 1} b ON a.user_id = b.user_id AND a.topic = b.topic"""
+        for t in range(1, ROUNDS + 1)
+    ),
+)
+MOST_RECOMMENDED_USERS_SQL = f"""
+SELECT recommended_user, count(*) AS users, max(post_frequency) AS max_frequency
+FROM ({TOPIC_RECOMMENDATIONS_SQL}) WHERE post_frequency > 0 GROUP BY recommended_user
+"""
+SELF_RECOMMENDATIONS_SQL = f"""
+SELECT user_id, post_frequency FROM ({TOPIC_RECOMMENDATIONS_SQL})
+WHERE recommended_user = user_id AND post_frequency > 0
+"""
+TOPIC_INTEREST_COUNTS_SQL = _with(
+    _CTES,
+    f"""SELECT t.topic, (SELECT count(*) FROM i WHERE i.topic = t.topic) AS interested_users,
+       (SELECT count(*) FROM (
+          SELECT user_id, topic, row_number() OVER (PARTITION BY user_id ORDER BY freq DESC, topic_index) AS k
+          FROM s{ROUNDS}) c WHERE c.k = 1 AND c.topic = t.topic) AS picked
+FROM (VALUES {", ".join(f"('{t}')" for t in TOPICS)}) t(topic)""",
+)

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from follownet.operators import activity, graph, lines, profiles, ranking
+from follownet.operators import activity, graph, lines, profiles, ranking, recommendations
 from follownet.plans import reports
 
 TABLES = ("follows", "topic_profiles", "follow_lines", "profile_lines")
@@ -44,6 +44,18 @@ CASES = [
     (reports.ranks, ranking.PAGERANK_SQL),
     (reports.ranks_after_one_round, ranking.PAGERANK_ONE_ROUND_SQL),
     (reports.resumable_ranks, ranking.PAGERANK_SQL),
+    (reports.rank_text_lines, ranking.PAGERANK_SQL),
+    (reports.ranks_by_round, ranking.PAGERANK_BY_ROUND_SQL),
+    (reports.dangling_mass_per_round, ranking.DANGLING_MASS_BY_ROUND_SQL),
+    (reports.top_ranked, ranking.TOP_RANKED_USERS_SQL),
+    (reports.rank_check, ranking.PAGERANK_SUMMARY_SQL),
+    (reports.candidates_per_topic, recommendations.TOPIC_CANDIDATES_SQL),
+    (reports.topic_picks, recommendations.TOPIC_RECOMMENDATIONS_SQL),
+    (reports.recommendations_by_id, recommendations.TOPIC_RECOMMENDATIONS_ID_TIEBREAK_SQL),
+    (reports.candidate_changes_per_round, recommendations.RECOMMENDATION_CHANGES_BY_ROUND_SQL),
+    (reports.recommendation_reach, recommendations.MOST_RECOMMENDED_USERS_SQL),
+    (reports.self_recommended, recommendations.SELF_RECOMMENDATIONS_SQL),
+    (reports.interests_and_picks_per_topic, recommendations.TOPIC_INTEREST_COUNTS_SQL),
 ]
 
 
