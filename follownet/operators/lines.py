@@ -99,3 +99,34 @@ SELECT count(*) AS lines, count(DISTINCT value) AS distinct_lines,
        count(*) FILTER (WHERE len(t) >= 3) AS extra_token_lines
 FROM x
 """
+
+_INTEGER_EDGES = f"""
+SELECT {_INTEGER.format('t[1]')} AS follower, {_INTEGER.format('t[2]')} AS followee
+FROM (SELECT {_TOKENS} AS t FROM follow_lines) WHERE len(t) >= 2
+"""
+
+INTEGER_EDGES_SQL = f"SELECT * FROM ({_INTEGER_EDGES}) WHERE follower IS NOT NULL AND followee IS NOT NULL"
+
+INTEGER_DISTINCT_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM (SELECT follower AS u FROM ({INTEGER_EDGES_SQL})
+                              UNION SELECT followee FROM ({INTEGER_EDGES_SQL}))) AS num_vertices,
+       (SELECT count(*) FROM (SELECT DISTINCT follower, followee FROM ({INTEGER_EDGES_SQL}))) AS num_edges
+"""
+
+TEXT_ID_COLLISIONS_SQL = f"""
+WITH x AS (SELECT {_TOKENS} AS t FROM follow_lines),
+     ids AS (SELECT t[1] AS text FROM x WHERE len(t) >= 2 UNION ALL SELECT t[2] FROM x WHERE len(t) >= 2),
+     v AS (SELECT text, {_INTEGER.format('text')} AS user_id FROM ids)
+SELECT user_id, count(DISTINCT text) AS spellings, count(*) AS occurrences
+FROM v WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(DISTINCT text) >= 2
+"""
+
+TEXT_TOP_FOLLOWED_SQL = f"""
+SELECT followee, count(*) AS count FROM ({TEXT_EDGES_SQL}) GROUP BY followee
+ORDER BY count DESC, followee ASC LIMIT 100
+"""
+
+COUNTS_REPORT_LINES_SQL = f"""
+SELECT 1 AS line_number, 'num_vertices=' || num_vertices AS line FROM ({TEXT_DISTINCT_COUNTS_SQL})
+UNION ALL SELECT 2, 'num_edges=' || num_edges FROM ({TEXT_DISTINCT_COUNTS_SQL})
+"""

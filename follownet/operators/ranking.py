@@ -217,7 +217,7 @@ def dangling_mass_table(result: PageRankResult) -> DataFrame:
     return spark.createDataFrame(rows, "round int, dangling_mass double, rank_sum double")
 
 
-def _pagerank_ctes(rounds: int, damping: float) -> list[str]:
+def pagerank_ctes(rounds: int, damping: float) -> list[str]:
     ctes = [
         "v AS (SELECT follower AS user_id FROM follows UNION SELECT followee FROM follows)",
         "n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM v)",
@@ -243,13 +243,13 @@ def _pagerank_ctes(rounds: int, damping: float) -> list[str]:
 
 def pagerank_sql(rounds: int = ROUNDS, damping: float = DAMPING) -> str:
     """Reference SQL (DuckDB, over a view ``follows``): one CTE per round."""
-    return "WITH " + ",\n".join(_pagerank_ctes(rounds, damping)) + f"\nSELECT user_id, rank FROM r{rounds}"
+    return "WITH " + ",\n".join(pagerank_ctes(rounds, damping)) + f"\nSELECT user_id, rank FROM r{rounds}"
 
 
 def pagerank_by_round_sql(rounds: int = ROUNDS, damping: float = DAMPING) -> str:
     """Reference SQL for ``user_id, round, rank`` over rounds 0..``rounds``."""
     union = "\nUNION ALL ".join(f"SELECT user_id, {t} AS round, rank FROM r{t}" for t in range(rounds + 1))
-    return "WITH " + ",\n".join(_pagerank_ctes(rounds, damping)) + "\n" + union
+    return "WITH " + ",\n".join(pagerank_ctes(rounds, damping)) + "\n" + union
 
 
 def dangling_mass_by_round_sql(rounds: int = ROUNDS, damping: float = DAMPING) -> str:
@@ -260,7 +260,7 @@ def dangling_mass_by_round_sql(rounds: int = ROUNDS, damping: float = DAMPING) -
        sum(rank) AS rank_sum FROM r{t}"""
         for t in range(rounds + 1)
     )
-    return "WITH " + ",\n".join(_pagerank_ctes(rounds, damping)) + "\n" + union
+    return "WITH " + ",\n".join(pagerank_ctes(rounds, damping)) + "\n" + union
 
 
 PAGERANK_SQL = pagerank_sql(ROUNDS)

@@ -234,7 +234,7 @@ def topic_interest_counts(propagation: Propagation) -> DataFrame:
     )
 
 
-def _propagation_ctes(rounds: int, threshold: float) -> list[str]:
+def propagation_ctes(rounds: int, threshold: float) -> list[str]:
     """DuckDB CTEs ``s0`` .. ``s<rounds>``: every interested user sends every round."""
     clean = ", ".join(
         f"max(CASE WHEN {t} IS NULL OR isnan({t}) THEN 0.0 ELSE {t} END) AS {t}" for t in TOPICS
@@ -277,18 +277,18 @@ def _with(ctes: list[str], select: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + select
 
 
-def _pick_sql(rounds: int, order: str) -> str:
+def pick_sql(rounds: int, order: str) -> str:
     return f"""SELECT v.user_id, coalesce(c.src, 0) AS recommended_user, coalesce(c.freq, 0.0) AS post_frequency
 FROM v LEFT JOIN (
   SELECT user_id, src, freq, row_number() OVER (PARTITION BY user_id ORDER BY {order}) AS k FROM s{rounds}
 ) c ON c.user_id = v.user_id AND c.k = 1"""
 
 
-_CTES = _propagation_ctes(ROUNDS, INTEREST_THRESHOLD)
+_CTES = propagation_ctes(ROUNDS, INTEREST_THRESHOLD)
 
 TOPIC_CANDIDATES_SQL = _with(_CTES, f"SELECT user_id, topic, freq, src FROM s{ROUNDS}")
-TOPIC_RECOMMENDATIONS_SQL = _with(_CTES, _pick_sql(ROUNDS, "freq DESC, topic_index ASC"))
-TOPIC_RECOMMENDATIONS_ID_TIEBREAK_SQL = _with(_CTES, _pick_sql(ROUNDS, "freq DESC, src DESC"))
+TOPIC_RECOMMENDATIONS_SQL = _with(_CTES, pick_sql(ROUNDS, "freq DESC, topic_index ASC"))
+TOPIC_RECOMMENDATIONS_ID_TIEBREAK_SQL = _with(_CTES, pick_sql(ROUNDS, "freq DESC, src DESC"))
 RECOMMENDATION_CHANGES_BY_ROUND_SQL = _with(
     _CTES,
     "\nUNION ALL ".join(

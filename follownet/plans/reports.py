@@ -409,3 +409,26 @@ def streamed_new_followers_per_day(spark: SparkSession, tables_dir: str) -> Data
         streams.start_daily_new_followers,
         streams.read_daily_new_followers,
     )
+
+
+# Reference SQL (DuckDB, over views ``follows`` and ``topic_profiles``) for the per-user summary.
+USER_GRAPH_SUMMARY_SQL = (
+    "WITH "
+    + ",\n".join(
+        ranking.pagerank_ctes(10, 0.85)
+        + [c for c in recommendations.propagation_ctes(10, 3.0) if not c.startswith("v AS")]
+        + [
+            """deg AS (SELECT user_id, sum(fi) AS followers, sum(fo) AS following FROM (
+                 SELECT followee AS user_id, 1 AS fi, 0 AS fo FROM follows
+                 UNION ALL SELECT follower, 0, 1 FROM follows) GROUP BY user_id)""",
+            """dist AS (SELECT followee AS user_id, count(DISTINCT follower) AS distinct_followers
+                 FROM follows GROUP BY followee)""",
+            "rec AS (" + recommendations.pick_sql(10, "freq DESC, topic_index ASC") + ")",
+        ]
+    )
+    + """
+SELECT v.user_id, deg.followers, coalesce(dist.distinct_followers, 0) AS distinct_followers,
+       deg.following, r10.rank, rec.recommended_user, rec.post_frequency
+FROM v JOIN deg USING (user_id) LEFT JOIN dist USING (user_id)
+JOIN r10 USING (user_id) JOIN rec USING (user_id)"""
+)

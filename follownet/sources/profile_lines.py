@@ -76,3 +76,35 @@ def read_topics_tsv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
         .where(F.col("user_id").isNotNull())
     )
+
+
+# Reference SQL (DuckDB, over a view ``profile_lines``).
+
+_DECIMAL = (
+    "CASE WHEN trim({0}, ' ') = 'NaN' THEN CAST('NaN' AS DOUBLE) "
+    "WHEN regexp_full_match(trim({0}, ' '), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "THEN TRY_CAST(trim({0}, ' ') AS DOUBLE) END"
+)
+
+_PARSED = f"""
+SELECT value,
+       regexp_full_match(line, '[ \\t\\n\\v\\f\\r]*') AS blank,
+       len(parts) AS n_fields,
+       CASE WHEN regexp_full_match(parts[1], '[+-]?[0-9]+') THEN TRY_CAST(parts[1] AS BIGINT) END AS user_id,
+       {_DECIMAL.format('parts[2]')} AS games,
+       {_DECIMAL.format('parts[3]')} AS movies,
+       {_DECIMAL.format('parts[4]')} AS music
+FROM (SELECT value, line, string_split(line, chr(9)) AS parts
+      FROM (SELECT value, regexp_replace(value, '\\r$', '') AS line FROM profile_lines))
+"""
+
+PROFILE_LINES_TABLE_SQL = f"""
+SELECT user_id, games, movies, music FROM ({_PARSED}) WHERE NOT blank AND user_id IS NOT NULL
+"""
+
+PROFILE_LINE_REJECTS_SQL = f"""
+SELECT value, CASE WHEN blank THEN 'blank' WHEN user_id IS NULL THEN 'bad_user'
+                   WHEN n_fields < 4 THEN 'missing_field' ELSE 'bad_value' END AS reason
+FROM ({_PARSED})
+WHERE blank OR user_id IS NULL OR n_fields < 4 OR games IS NULL OR movies IS NULL OR music IS NULL
+"""

@@ -10,6 +10,7 @@ import pytest
 
 from follownet.operators import activity, graph, lines, profiles, ranking, recommendations
 from follownet.plans import reports
+from follownet.sources import profile_lines
 
 TABLES = ("follows", "topic_profiles", "follow_lines", "profile_lines")
 
@@ -56,6 +57,15 @@ CASES = [
     (reports.recommendation_reach, recommendations.MOST_RECOMMENDED_USERS_SQL),
     (reports.self_recommended, recommendations.SELF_RECOMMENDATIONS_SQL),
     (reports.interests_and_picks_per_topic, recommendations.TOPIC_INTEREST_COUNTS_SQL),
+    (reports.user_summary, reports.USER_GRAPH_SUMMARY_SQL),
+    (reports.integer_edge_table, lines.INTEGER_EDGES_SQL),
+    (reports.integer_id_counts, lines.INTEGER_DISTINCT_COUNTS_SQL),
+    (reports.ids_with_several_spellings, lines.TEXT_ID_COLLISIONS_SQL),
+    (reports.most_followed_parquet_job, lines.TEXT_TOP_FOLLOWED_SQL),
+    (reports.most_followed_tsv_job, lines.TEXT_TOP_FOLLOWED_SQL),
+    (reports.counts_report_text, lines.COUNTS_REPORT_LINES_SQL),
+    (reports.profile_table_from_lines, profile_lines.PROFILE_LINES_TABLE_SQL),
+    (reports.profile_line_quarantine, profile_lines.PROFILE_LINE_REJECTS_SQL),
 ]
 
 
