@@ -195,3 +195,11 @@ def merge_profiles_in_batches(
     for b in range(batches):
         table.merge(f"part{b}of{batches}", profiles.where(bucket == F.lit(b)))
     return table
+
+
+# Reference SQL (DuckDB, over a view ``follows``): the edge table after every row is merged.
+EDGE_TABLE_SQL = """
+SELECT follower, followee, min(followed_at) AS first_followed_at, min(loaded_at) AS first_loaded_at,
+       max(loaded_at) AS last_loaded_at, count(*) AS deliveries
+FROM follows GROUP BY follower, followee
+"""

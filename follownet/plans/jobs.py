@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from follownet.operators import ranking as ranking_sql
+from follownet.operators import recommendations as recommendation_sql
 from follownet.operators.graph import graph_counts, top_followed
 from follownet.operators.ranking import pagerank, pagerank_rounds
 from follownet.operators.recommendations import TOPIC_ORDER, recommend
@@ -284,3 +286,15 @@ def restartable_pagerank(
     result = pagerank_rounds(edges, rounds, damping, store=TableRounds(spark, f"{state_dir.rstrip('/')}/rounds"))
     final.write("ranks", result.ranks)
     return final.read()
+
+
+# Reference SQL (DuckDB, over views ``follows`` and ``topic_profiles``): both outputs joined.
+RANK_AND_RECOMMEND_SQL = (
+    "WITH "
+    + ",\n".join(
+        ranking_sql.pagerank_ctes(ROUNDS, DAMPING)
+        + [c for c in recommendation_sql.propagation_ctes(ROUNDS, INTEREST_THRESHOLD) if not c.startswith("v AS")]
+        + ["rec AS (" + recommendation_sql.pick_sql(ROUNDS, "freq DESC, topic_index ASC") + ")"]
+    )
+    + f"\nSELECT user_id, rank, recommended_user, post_frequency FROM r{ROUNDS} JOIN rec USING (user_id)"
+)

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from follownet.operators import activity, graph, lines, profiles, ranking, recommendations
-from follownet.plans import reports
+from follownet.plans import incremental, jobs, reports
 from follownet.sources import profile_lines
 
 TABLES = ("follows", "topic_profiles", "follow_lines", "profile_lines")
@@ -66,6 +66,11 @@ CASES = [
     (reports.counts_report_text, lines.COUNTS_REPORT_LINES_SQL),
     (reports.profile_table_from_lines, profile_lines.PROFILE_LINES_TABLE_SQL),
     (reports.profile_line_quarantine, profile_lines.PROFILE_LINE_REJECTS_SQL),
+    (reports.merged_edge_table, incremental.EDGE_TABLE_SQL),
+    (reports.rank_and_recommend_outputs, jobs.RANK_AND_RECOMMEND_SQL),
+    (reports.streamed_in_degrees, graph.FOLLOWER_COUNTS_SQL),
+    (reports.streamed_distinct_counts, graph.DISTINCT_COUNTS_SQL),
+    (reports.streamed_most_followed, graph.TOP_FOLLOWED_SQL),
 ]
 
 
