@@ -7,6 +7,7 @@ returns its result read back from what it wrote. They can be run with
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,13 +140,13 @@ def _publish_pair(
     attempt_dir = None
     for name in fs.list_names(spark, pending):
         candidate = f"{pending}/{name}"
-        if fs.exists(spark, f"{candidate}/_COMPLETE/_SUCCESS"):
+        if fs.exists(spark, f"{candidate}/_COMPLETE.json"):
             attempt_dir = candidate
             break
     if attempt_dir is None:
         attempt_dir = f"{pending}/attempt={uuid.uuid4().hex}"
         compute({key: f"{attempt_dir}/{key}" for key in outputs})
-        spark.createDataFrame([(len(outputs),)], "outputs int").write.parquet(f"{attempt_dir}/_COMPLETE")
+        fs.write_text_atomically(spark, f"{attempt_dir}/_COMPLETE.json", json.dumps(sorted(outputs)))
 
     for key, final in outputs.items():
         staged = f"{attempt_dir}/{key}"

@@ -1,20 +1,22 @@
 """A write-once commit log for tables written piece by piece.
 
 Each piece (a round, a batch) is written under a key to a fresh attempt
-folder, then committed by writing a small marker table that names the
-attempt and carries a few metric values. A piece counts only once its marker
-is complete (``_SUCCESS``), so a write interrupted at any point is invisible,
-and a replay after a commit is detected and skipped. Nothing is ever
-overwritten or deleted.
+folder, then committed by creating a small JSON marker that names the
+attempt and carries a few metric values. The marker is written under a
+temporary name and renamed into place, so a piece counts only once it is
+completely written and committed; a write interrupted at any point is
+invisible, and a replay after a commit is detected and skipped. Nothing is
+ever overwritten or deleted.
 
 Layout under ``directory``::
 
     data/<key>/attempt=<id>/...       the piece itself
-    _commits/<key>@<id>/...          its marker
+    _commits/<key>@<id>.json         its marker
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,18 +46,17 @@ class CommitLog:
         return path
 
     def commit(self, key: str, attempt: str, metrics: dict) -> None:
-        marker = {"key": key, "attempt": attempt, **metrics}
-        marker_path = f"{self._marker_root()}/{key}@{attempt}"
-        self.spark.createDataFrame([marker]).coalesce(1).write.parquet(marker_path)
+        marker = json.dumps({"key": key, "attempt": attempt, **metrics})
+        fs.write_text_atomically(self.spark, f"{self._marker_root()}/{key}@{attempt}.json", marker)
 
     def _markers(self) -> dict[str, str]:
         root = self._marker_root()
         found: dict[str, str] = {}
         for name in fs.list_names(self.spark, root):
-            key, sep, _ = name.rpartition("@")
-            if not sep or key in found:
+            if not name.endswith(".json"):
                 continue
-            if fs.exists(self.spark, f"{root}/{name}/_SUCCESS"):
+            key, sep, _ = name[: -len(".json")].rpartition("@")
+            if sep and key not in found:
                 found[key] = f"{root}/{name}"
         return found
 
@@ -65,15 +66,10 @@ class CommitLog:
 
     def committed(self) -> dict[str, dict]:
         """Marker values (``attempt``, ``path`` and metrics) of every committed piece."""
-        markers = self._markers()
-        if not markers:
-            return {}
         result: dict[str, dict] = {}
-        for row in self.spark.read.option("mergeSchema", "true").parquet(*markers.values()).collect():
-            values = row.asDict()
-            key = values.pop("key")
-            if key in result:
-                continue
+        for key, marker in self._markers().items():
+            values = json.loads(fs.read_text(self.spark, marker))
+            values.pop("key", None)
             values["path"] = f"{self.directory}/data/{key}/attempt={values['attempt']}"
             result[key] = values
         return result

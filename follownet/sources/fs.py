@@ -41,6 +41,34 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(hsrc, hdst))
 
 
+def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
+    """Create the small file ``path`` holding ``text``; it appears complete or not at all.
+
+    The text is written to a temporary name beside it and renamed into place;
+    fails if ``path`` already exists.
+    """
+    fs, hpath = _path(spark, path)
+    _, htmp = _path(spark, f"{path}.tmp-{uuid.uuid4().hex}")
+    stream = fs.create(htmp, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if not fs.rename(htmp, hpath):
+        raise FileExistsError(path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    fs, hpath = _path(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty if it does not exist."""
     fs, hpath = _path(spark, path)
