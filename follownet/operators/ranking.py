@@ -84,6 +84,9 @@ def prepare_rank_graph(
         .agg(F.count(F.lit(1)).alias("n"))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Materialize the cache now: only a computed cached plan reports its
+    # partitioning, which lets every round join against it without an exchange.
+    weighted.count()
     vertex_table = degrees.select(
         "user_id", "out_rows", skew.bucket_count(F.col("out_rows"), size).alias("buckets")
     )

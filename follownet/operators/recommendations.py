@@ -86,6 +86,8 @@ def propagate(
         .repartition(parts, "follower", "topic", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Materialized once so that its partitioning is known to every round's join.
+    topic_edges.count()
 
     buckets = split.select(F.col("follower").alias("user_id"), "buckets")
     state = (

@@ -60,6 +60,32 @@ def test_rank_round_reuses_edge_partitioning_and_stays_small(spark, data_root):
     assert len(set(sizes[1:])) == 1
 
 
+def test_propagation_round_reuses_topic_edge_partitioning(spark, data_root):
+    follows, profiles = _tables(data_root)
+    edges = read_edges(spark, follows)
+    prof = read_topic_profiles(spark, profiles)
+    captured = []
+    original = recommendations.propagation_step
+
+    def spy(state, topic_edges):
+        step = original(state, topic_edges)
+        captured.append(_plan(step))
+        return step
+
+    recommendations.propagation_step = spy
+    try:
+        recommendations.propagate(edges, prof, rounds=2)
+    finally:
+        recommendations.propagation_step = original
+    assert captured
+    for plan in captured:
+        lines = plan.splitlines()
+        scans = [i for i, line in enumerate(lines) if "InMemoryTableScan [followee" in line or "InMemoryTableScan [follower" in line]
+        assert scans
+        for i in scans:
+            assert not any("Exchange" in line for line in lines[max(0, i - 2) : i])
+
+
 def test_propagation_round_plan_does_not_grow(spark, data_root):
     follows, profiles = _tables(data_root)
     edges = read_edges(spark, follows)
