@@ -193,6 +193,32 @@ def rank_history(result: PageRankResult) -> DataFrame:
     return history
 
 
+def round_deltas(result: PageRankResult) -> DataFrame:
+    """``round, l1_change, max_change`` between each round's ranks and the previous round's.
+
+    Shows how far the fixed-round result still is from a fixed point. Each
+    comparison is one join of two rank vectors on ``user_id``.
+    """
+    spark = result.ranks.sparkSession
+    frames = []
+    for t in range(1, len(result.rounds)):
+        before = result.rounds[t - 1].withColumnRenamed("rank", "before")
+        diff = result.rounds[t].join(before, "user_id").select(F.abs(F.col("rank") - F.col("before")).alias("d"))
+        frames.append(
+            diff.agg(
+                F.lit(t).alias("round"),
+                F.coalesce(F.sum("d"), F.lit(0.0)).alias("l1_change"),
+                F.coalesce(F.max("d"), F.lit(0.0)).alias("max_change"),
+            )
+        )
+    if not frames:
+        return spark.createDataFrame([], "round int, l1_change double, max_change double")
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def pagerank_summary(result: PageRankResult) -> DataFrame:
     """One row: ``vertices, dangling, rank_sum, min_rank, max_rank`` of the final ranks.
 
@@ -277,3 +303,10 @@ SELECT count(*) AS vertices,
        sum(rank) AS rank_sum, min(rank) AS min_rank, max(rank) AS max_rank
 FROM ({PAGERANK_SQL})
 """
+
+PAGERANK_ROUND_DELTAS_SQL = "WITH " + ",\n".join(pagerank_ctes(ROUNDS, DAMPING)) + "\n" + "\nUNION ALL ".join(
+    f"""SELECT {t} AS round, coalesce(sum(abs(a.rank - b.rank)), 0.0) AS l1_change,
+       coalesce(max(abs(a.rank - b.rank)), 0.0) AS max_change
+FROM r{t} a JOIN r{t - 1} b USING (user_id)"""
+    for t in range(1, ROUNDS + 1)
+)

@@ -196,6 +196,14 @@ def picked_topics(propagation: Propagation) -> DataFrame:
     return propagation.candidates.groupBy("user_id").agg(best.alias("topic"))
 
 
+def topic_influence(propagation: Propagation) -> DataFrame:
+    """``topic, src, reached_users``: per topic, how many interested users' best pair comes from ``src``.
+
+    A user counts for the originator of their own candidate, themselves included.
+    """
+    return propagation.candidates.groupBy("topic", "src").agg(F.count(F.lit(1)).alias("reached_users"))
+
+
 def recommend(
     edges: DataFrame,
     profiles: DataFrame,
@@ -315,3 +323,7 @@ TOPIC_INTEREST_COUNTS_SQL = _with(
           FROM s{ROUNDS}) c WHERE c.k = 1 AND c.topic = t.topic) AS picked
 FROM (VALUES {", ".join(f"('{t}')" for t in TOPICS)}) t(topic)""",
 )
+
+TOPIC_INFLUENCE_SQL = _with(
+    _CTES, f"SELECT topic, src, count(*) AS reached_users FROM s{ROUNDS} GROUP BY topic, src"
+)

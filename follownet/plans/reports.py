@@ -253,6 +253,10 @@ def top_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks(spark, tables_dir).orderBy(F.desc("rank"), F.asc("user_id")).limit(TOP_K)
 
 
+def rank_movement_per_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.round_deltas(ranking.pagerank_rounds(_edges(spark, tables_dir)))
+
+
 def rank_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.pagerank_summary(ranking.pagerank_rounds(_edges(spark, tables_dir)))
 
@@ -295,6 +299,10 @@ def candidate_changes_per_round(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.createDataFrame(rows, "round int, changed long")
 
 
+def poster_reach_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommendations.topic_influence(_propagation(spark, tables_dir))
+
+
 def recommendation_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommendations.most_recommended_users(topic_picks(spark, tables_dir))
 

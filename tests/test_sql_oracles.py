@@ -71,6 +71,8 @@ CASES = [
     (reports.streamed_in_degrees, graph.FOLLOWER_COUNTS_SQL),
     (reports.streamed_distinct_counts, graph.DISTINCT_COUNTS_SQL),
     (reports.streamed_most_followed, graph.TOP_FOLLOWED_SQL),
+    (reports.rank_movement_per_round, ranking.PAGERANK_ROUND_DELTAS_SQL),
+    (reports.poster_reach_per_topic, recommendations.TOPIC_INFLUENCE_SQL),
 ]
 
 
