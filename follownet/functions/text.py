@@ -39,16 +39,28 @@ def leading_tokens(line: Column) -> Column:
     )
 
 
-def token_count(tokens: Column) -> Column:
-    """Number of tokens, capped at 3, from a :func:`leading_tokens` struct."""
+def token_count(first: Column, second: Column, has_more: Column) -> Column:
+    """Number of tokens, capped at 3, from the fields of :func:`leading_tokens`."""
     return (
-        F.when(tokens["first"].isNull(), F.lit(0))
-        .when(tokens["second"].isNull(), F.lit(1))
-        .when(tokens["has_more"], F.lit(3))
+        F.when(first.isNull(), F.lit(0))
+        .when(second.isNull(), F.lit(1))
+        .when(has_more, F.lit(3))
         .otherwise(F.lit(2))
     )
 
 
+def evaluated_once(row: Column) -> Column:
+    """A generator yielding the fields of ``row`` as columns, computed once per input row.
+
+    Filters on derived columns are normally pushed below the projection that
+    derives them, which repeats expensive expressions (regex splits) once per
+    reference. Filters on a generator's output cannot be pushed below it, so
+    wrapping the derived struct in a one-element ``inline`` keeps it to one
+    evaluation.
+    """
+    return F.inline(F.array(row))
+
+
 def integer_id(token: Column) -> Column:
     """The signed 64-bit value of an integer token, or null.
 

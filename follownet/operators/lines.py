@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from follownet.functions.text import integer_id, leading_tokens, token_count
+from follownet.functions.text import evaluated_once, integer_id, leading_tokens, token_count
 
 
 def edge_line_summary(lines: DataFrame) -> DataFrame:
@@ -16,11 +16,11 @@ def edge_line_summary(lines: DataFrame) -> DataFrame:
     so each distinct text is tokenized once and weighted by its repeats.
     """
     distinct = lines.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
-    tok = distinct.select("n", leading_tokens(F.col("value")).alias("tok"))
+    tok = distinct.select("n", evaluated_once(leading_tokens(F.col("value"))))
     typed = tok.select(
         "n",
-        token_count(F.col("tok")).alias("tokens"),
-        (integer_id(F.col("tok.first")).isNotNull() & integer_id(F.col("tok.second")).isNotNull()).alias(
+        token_count(F.col("first"), F.col("second"), F.col("has_more")).alias("tokens"),
+        (integer_id(F.col("first")).isNotNull() & integer_id(F.col("second")).isNotNull()).alias(
             "integer_pair"
         ),
     )
@@ -45,8 +45,8 @@ def text_id_collisions(lines: DataFrame) -> DataFrame:
     Only the first two tokens of lines with at least two tokens are ids.
     ``occurrences`` counts token positions, repeats included.
     """
-    tok = lines.select(leading_tokens(F.col("value")).alias("tok")).where(F.col("tok.second").isNotNull())
-    ids = tok.select(F.explode(F.array("tok.first", "tok.second")).alias("text"))
+    tok = lines.select(evaluated_once(leading_tokens(F.col("value")))).where(F.col("second").isNotNull())
+    ids = tok.select(F.explode(F.array("first", "second")).alias("text"))
     per_text = (
         ids.select("text", integer_id(F.col("text")).alias("user_id"))
         .where(F.col("user_id").isNotNull())

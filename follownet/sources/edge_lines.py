@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from follownet.functions.text import integer_id, leading_tokens, token_count
+from follownet.functions.text import evaluated_once, integer_id, leading_tokens, token_count
 
 TOO_FEW_TOKENS = "too_few_tokens"
 NOT_AN_INTEGER = "not_an_integer"
@@ -29,8 +29,11 @@ class MalformedEdgeLines(ValueError):
 
 
 def tokenize_lines(lines: DataFrame) -> DataFrame:
-    """``value`` plus a ``tok`` struct with the first two tokens and a third-token flag."""
-    return lines.select("value", leading_tokens(F.col("value")).alias("tok"))
+    """``value, first, second, has_more``: the first two tokens and a third-token flag.
+
+    The line is split once per row, whatever later filters refer to.
+    """
+    return lines.select("value", evaluated_once(leading_tokens(F.col("value"))))
 
 
 def text_edges(lines: DataFrame) -> DataFrame:
@@ -40,19 +43,19 @@ def text_edges(lines: DataFrame) -> DataFrame:
     repeated lines give repeated rows.
     """
     tok = tokenize_lines(lines)
-    return tok.where(F.col("tok.second").isNotNull()).select(
-        F.col("tok.first").alias("follower"), F.col("tok.second").alias("followee")
+    return tok.where(F.col("second").isNotNull()).select(
+        F.col("first").alias("follower"), F.col("second").alias("followee")
     )
 
 
 def _typed(lines: DataFrame) -> DataFrame:
     tok = tokenize_lines(lines)
-    return tok.select(
-        "value",
-        token_count(F.col("tok")).alias("tokens"),
-        integer_id(F.col("tok.first")).alias("follower"),
-        integer_id(F.col("tok.second")).alias("followee"),
+    typed = F.struct(
+        token_count(F.col("first"), F.col("second"), F.col("has_more")).alias("tokens"),
+        integer_id(F.col("first")).alias("follower"),
+        integer_id(F.col("second")).alias("followee"),
     )
+    return tok.select("value", evaluated_once(typed))
 
 
 def integer_edges(lines: DataFrame) -> DataFrame:

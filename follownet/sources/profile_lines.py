@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.functions.text import decimal_value, integer_id, is_blank, strip_trailing_cr
+from follownet.functions.text import decimal_value, evaluated_once, integer_id, is_blank, strip_trailing_cr
 from follownet.settings import TOPICS
 from follownet.sources.tables import TOPIC_PROFILES_SCHEMA
 
@@ -23,14 +23,15 @@ BAD_VALUE = "bad_value"
 
 def _fields(lines: DataFrame) -> DataFrame:
     line = strip_trailing_cr(F.col("value"))
-    fields = F.split(line, "\t", 5)
-    return lines.select(
-        "value",
-        is_blank(line).alias("blank"),
+    split = lines.select("value", evaluated_once(F.struct(line.alias("line"), F.split(line, "\t", 5).alias("fields"))))
+    fields = F.col("fields")
+    parsed = F.struct(
+        is_blank(F.col("line")).alias("blank"),
         F.size(fields).alias("n_fields"),
         integer_id(F.get(fields, 0)).alias("user_id"),
         *[decimal_value(F.get(fields, i + 1)).alias(t) for i, t in enumerate(TOPICS)],
     )
+    return split.select("value", evaluated_once(parsed))
 
 
 def parse_profile_lines(lines: DataFrame) -> DataFrame:
