@@ -2,6 +2,7 @@
 
 from follownet.functions.text import (
     decimal_value,
+    evaluated_once,
     integer_id,
     is_blank,
     leading_tokens,
@@ -19,6 +20,7 @@ from follownet.functions.values import (
 __all__ = [
     "decimal_value",
     "double_text",
+    "evaluated_once",
     "integer_id",
     "is_blank",
     "leading_tokens",
