@@ -44,6 +44,7 @@ class RankGraph:
 
     edges: DataFrame  # follower, salt, followee, n; partitioned by (follower, salt)
     vertices: DataFrame  # user_id, out_rows, buckets
+    degrees: DataFrame  # user_id, out_rows (persisted)
     num_vertices: int
     num_dangling: int
     num_edge_rows: int
@@ -90,7 +91,7 @@ def prepare_rank_graph(
     vertex_table = degrees.select(
         "user_id", "out_rows", skew.bucket_count(F.col("out_rows"), size).alias("buckets")
     )
-    return RankGraph(weighted, vertex_table, totals["n"], totals["dangling"], totals["rows"])
+    return RankGraph(weighted, vertex_table, degrees, totals["n"], totals["dangling"], totals["rows"])
 
 
 def _round_metrics() -> list:
@@ -151,6 +152,8 @@ def pagerank_rounds(
     n = graph.num_vertices
     spark = edges.sparkSession
     if n == 0:
+        graph.edges.unpersist()
+        graph.degrees.unpersist()
         empty = spark.createDataFrame([], "user_id long, rank double")
         return PageRankResult(empty, 0, 0)
 
@@ -172,6 +175,9 @@ def pagerank_rounds(
         result.rank_sum.append(float(values["rank_sum"]))
         result.rounds.append(ranks.select("user_id", "rank"))
     result.ranks = ranks.select("user_id", "rank")
+    # Every round is materialized by the store, so the inputs can be released.
+    graph.edges.unpersist()
+    graph.degrees.unpersist()
     return result
 
 

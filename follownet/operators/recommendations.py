@@ -115,6 +115,11 @@ def propagate(
             state, values = store.save(t, step, [F.count_if("changed").alias("changed")])
         changed_counts.append(int(values["changed"]))
     candidates = state.select("user_id", "topic", "topic_index", "freq", "src")
+    if rounds > 0:
+        # The last state is materialized by the store; release the inputs.
+        topic_edges.unpersist()
+        interested.unpersist()
+        degrees.unpersist()
     return Propagation(candidates, users, interested, changed_counts)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from follownet.operators import activity, approx, graph, lines, profiles, ranking, recommendations
 from follownet.plans import incremental, jobs
-from follownet.settings import TOP_K
+from follownet.settings import DAMPING, INTEREST_THRESHOLD, ROUNDS, TOP_K
 from follownet.sources import fs
 from follownet.sources.edge_lines import integer_edges, malformed_edge_lines, text_edges
 from follownet.sources.profile_lines import parse_profile_lines, profile_line_rejects
@@ -423,20 +423,20 @@ def streamed_new_followers_per_day(spark: SparkSession, tables_dir: str) -> Data
 USER_GRAPH_SUMMARY_SQL = (
     "WITH "
     + ",\n".join(
-        ranking.pagerank_ctes(10, 0.85)
-        + [c for c in recommendations.propagation_ctes(10, 3.0) if not c.startswith("v AS")]
+        ranking.pagerank_ctes(ROUNDS, DAMPING)
+        + [c for c in recommendations.propagation_ctes(ROUNDS, INTEREST_THRESHOLD) if not c.startswith("v AS")]
         + [
             """deg AS (SELECT user_id, sum(fi) AS followers, sum(fo) AS following FROM (
                  SELECT followee AS user_id, 1 AS fi, 0 AS fo FROM follows
                  UNION ALL SELECT follower, 0, 1 FROM follows) GROUP BY user_id)""",
             """dist AS (SELECT followee AS user_id, count(DISTINCT follower) AS distinct_followers
                  FROM follows GROUP BY followee)""",
-            "rec AS (" + recommendations.pick_sql(10, "freq DESC, topic_index ASC") + ")",
+            "rec AS (" + recommendations.pick_sql(ROUNDS, "freq DESC, topic_index ASC") + ")",
         ]
     )
-    + """
+    + f"""
 SELECT v.user_id, deg.followers, coalesce(dist.distinct_followers, 0) AS distinct_followers,
-       deg.following, r10.rank, rec.recommended_user, rec.post_frequency
+       deg.following, rank, rec.recommended_user, rec.post_frequency
 FROM v JOIN deg USING (user_id) LEFT JOIN dist USING (user_id)
-JOIN r10 USING (user_id) JOIN rec USING (user_id)"""
+JOIN r{ROUNDS} USING (user_id) JOIN rec USING (user_id)"""
 )
