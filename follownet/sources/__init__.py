@@ -4,6 +4,7 @@ from follownet.sources.edge_lines import (
     MalformedEdgeLines,
     integer_edges,
     malformed_edge_lines,
+    read_edge_list,
     split_edge_lines,
     strict_integer_edges,
     text_edges,
@@ -32,6 +33,7 @@ __all__ = [
     "malformed_edge_lines",
     "parse_profile_lines",
     "profile_line_rejects",
+    "read_edge_list",
     "read_edges",
     "read_follows",
     "read_lines",

@@ -15,10 +15,11 @@ tabs, runs of both, a leading separator and a trailing CR are all accepted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from follownet.functions.text import evaluated_once, integer_id, leading_tokens, token_count
+from follownet.sources.tables import read_lines
 
 TOO_FEW_TOKENS = "too_few_tokens"
 NOT_AN_INTEGER = "not_an_integer"
@@ -98,3 +99,30 @@ def strict_integer_edges(lines: DataFrame) -> DataFrame:
             f"edge list has malformed lines, e.g. {row['value'][:80]!r} ({row['reason']})"
         )
     return integer_edges(lines)
+
+
+def read_edge_list(
+    spark: SparkSession,
+    path: str,
+    id_type: str = "text",
+    on_malformed: str = "drop",
+    fmt: str = "text",
+) -> DataFrame:
+    """Read an edge-list file as ``follower, followee``.
+
+    ``id_type="text"`` keeps ids as exact text (lines with fewer than two
+    tokens are dropped); ``id_type="long"`` reads 64-bit ids, and
+    ``on_malformed`` decides whether other lines are dropped (``"drop"``) or
+    make the read fail (``"fail"``). ``fmt`` is ``"text"`` for text files or
+    ``"parquet"`` for a table of lines in a ``value`` column.
+    """
+    lines = read_lines(spark, path, fmt)
+    if id_type == "text":
+        if on_malformed == "fail":
+            short = tokenize_lines(lines).where(F.col("second").isNull()).limit(1).collect()
+            if short:
+                raise MalformedEdgeLines(f"edge list has lines with fewer than two tokens, e.g. {short[0]['value'][:80]!r}")
+        return text_edges(lines)
+    if id_type == "long":
+        return strict_integer_edges(lines) if on_malformed == "fail" else integer_edges(lines)
+    raise ValueError("id_type must be 'text' or 'long'")

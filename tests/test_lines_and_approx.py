@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from follownet.operators import approx, graph, lines
 from follownet.sources.edge_lines import integer_edges, malformed_edge_lines, text_edges
 from follownet.sources.profile_lines import parse_profile_lines, profile_line_rejects
@@ -133,14 +131,18 @@ def test_approximate_reports_stay_within_their_bounds(spark, data_root):
     rows = edges.count()
     ordered = sorted(true_counts.values(), reverse=True)
     c100 = ordered[99] if len(ordered) >= 100 else 0
-    top = {r["followee"]: r["count"] for r in approx.approx_top_followed(edges, capacity=64).collect()}
+    top = {r["followee"]: r["count"] for r in approx.approx_top_followed(edges).collect()}
     assert len(top) <= 100
     for user, count in top.items():
-        assert abs(count - true_counts[user]) <= 0.001 * rows or count >= true_counts[user] - rows / 65
+        assert abs(count - true_counts[user]) <= 0.001 * rows
         assert true_counts[user] >= c100 - 0.002 * rows
     for user, count in true_counts.items():
         if count > c100 + 0.002 * rows:
             assert user in top
+    # A small summary prunes counters; estimates stay low by at most rows / (capacity + 1).
+    small = {r["followee"]: r["count"] for r in approx.approx_top_followed(edges, capacity=64).collect()}
+    for user, count in small.items():
+        assert true_counts[user] - rows / 65 <= count <= true_counts[user]
 
     distinct = {r["followee"]: r["distinct_followers"] for r in graph.distinct_followers(edges).collect()}
     for r in approx.approx_distinct_followers(edges).collect():
@@ -152,4 +154,22 @@ def test_approximate_reports_stay_within_their_bounds(spark, data_root):
     for r in approx.in_degree_quantiles(edges).collect():
         positions = [i for i, c in enumerate(counts) if c == r["followers"]]
         assert any(abs(i - r["p"] * n) <= 0.01 * n + 1 for i in positions)
-    assert edges.where(F.lit(False)).count() == 0
+
+
+def test_edge_list_reader_options(spark, workdir):
+    path = os.path.join(workdir, "edges.txt")
+    with open(path, "w") as handle:
+        handle.write("007\t7\n1 2\n\n5\n")
+    from follownet.sources import read_edge_list
+    from follownet.sources.edge_lines import MalformedEdgeLines
+
+    text = sorted(tuple(r) for r in read_edge_list(spark, path).collect())
+    assert text == [("007", "7"), ("1", "2")]
+    typed = sorted(tuple(r) for r in read_edge_list(spark, path, id_type="long").collect())
+    assert typed == [(1, 2), (7, 7)]
+    for id_type in ("text", "long"):
+        try:
+            read_edge_list(spark, path, id_type=id_type, on_malformed="fail").collect()
+        except MalformedEdgeLines:
+            continue
+        raise AssertionError(f"{id_type} read accepted malformed lines")
