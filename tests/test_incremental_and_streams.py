@@ -112,3 +112,41 @@ def test_pagerank_resumes_from_committed_rounds(spark, data_root, workdir):
     assert sorted(TableRounds(spark, f"{state}/rounds").committed()) == list(range(1, 11))
     again = {r["user_id"]: r["rank"] for r in jobs.restartable_pagerank(spark, edges, state).collect()}
     assert again == resumed
+
+
+def _follow_rows(spark, rows):
+    """Made-up follow rows: (follower, followee, followed_at, loaded_at) as ISO strings."""
+    df = spark.createDataFrame(rows, "follower long, followee long, followed_at string, loaded_at string")
+    return df.select(
+        "follower",
+        "followee",
+        F.to_timestamp("followed_at").alias("followed_at"),
+        F.to_timestamp("loaded_at").alias("loaded_at"),
+    )
+
+
+def test_daily_stream_drops_rows_later_than_the_lateness_limit(spark, workdir):
+    source = f"{workdir}/source"
+    early = [(1, 9, "2025-03-01 10:00:00", "2025-03-01 10:00:05"), (2, 9, "2025-03-01 11:00:00", "2025-03-01 11:00:01")]
+    late_ok = [(3, 9, "2025-02-27 09:00:00", "2025-03-02 00:00:00")]  # 2 days behind: kept
+    too_late = [(4, 9, "2025-02-01 09:00:00", "2025-03-02 00:00:00")]  # 28 days behind: dropped
+    paths = streams.StreamPaths.under(f"{workdir}/daily")
+    for i, rows in enumerate((early, late_ok + too_late)):
+        _follow_rows(spark, rows).coalesce(1).write.parquet(f"{source}/part{i}")
+        streams.run_until_done(
+            streams.start_daily_new_followers(spark, f"{source}/part*", paths, lateness="7 days")
+        )
+    got = {(str(r["day"]), r["new_followers"], r["follows"]) for r in streams.read_daily_new_followers(spark, paths).collect()}
+    assert got == {("2025-03-01", 2, 2), ("2025-02-27", 1, 1)}
+
+
+def test_replayed_micro_batch_is_counted_once(spark, workdir):
+    from follownet.sources.commit_log import CommitLog
+
+    log = CommitLog(spark, f"{workdir}/out")
+    writer = streams._committed_writer(log)
+    batch = spark.createDataFrame([(9, 3)], "followee long, count long")
+    writer(batch, 0)
+    writer(batch, 0)  # the same batch id delivered again after a restart
+    assert log.read().count() == 1
+    assert streams.read_follower_counts(spark, streams.StreamPaths("unused", f"{workdir}/out")).collect()[0]["count"] == 3
