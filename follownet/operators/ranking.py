@@ -167,7 +167,10 @@ def pagerank_rounds(
     ranks = rank0
     for t in range(1, rounds + 1):
         if t in done:
-            ranks, values = store.load(t), done[t]
+            # Bucket counts depend on this run's settings; take them from this run's vertices.
+            loaded = store.load(t).select("user_id", "rank", "out_rows")
+            ranks = loaded.join(graph.vertices.select("user_id", "buckets"), "user_id")
+            values = done[t]
         else:
             step = rank_step(ranks, graph, result.dangling_mass[-1], damping)
             ranks, values = store.save(t, step, _round_metrics())

@@ -107,7 +107,12 @@ def propagate(
     changed_counts: list[int] = []
     for t in range(1, rounds + 1):
         if t in done:
-            state, values = store.load(t), done[t]
+            # Bucket counts depend on this run's settings; take them from this run's split.
+            loaded = store.load(t).drop("buckets")
+            state = loaded.join(F.broadcast(buckets), "user_id", "left").withColumn(
+                "buckets", F.coalesce(F.col("buckets"), F.lit(1))
+            )
+            values = done[t]
         elif changed_counts and changed_counts[-1] == 0:
             values = {"changed": 0}
         else:

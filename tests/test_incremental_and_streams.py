@@ -150,3 +150,14 @@ def test_replayed_micro_batch_is_counted_once(spark, workdir):
     writer(batch, 0)  # the same batch id delivered again after a restart
     assert log.read().count() == 1
     assert streams.read_follower_counts(spark, streams.StreamPaths("unused", f"{workdir}/out")).collect()[0]["count"] == 3
+
+
+def test_pagerank_resume_with_other_bucket_sizes_is_exact(spark, workdir):
+    pairs = [(0, j) for j in range(1, 400)] + [(j, (j * 7) % 50) for j in range(1, 200)]
+    edges = spark.createDataFrame(pairs, "follower long, followee long")
+    full = {r["user_id"]: r["rank"] for r in ranking.pagerank(edges).collect()}
+    store = f"{workdir}/rounds"
+    ranking.pagerank_rounds(edges, rounds=3, store=TableRounds(spark, store), rows_per_bucket=50)
+    resumed = ranking.pagerank_rounds(edges, store=TableRounds(spark, store), rows_per_bucket=1_000)
+    got = {r["user_id"]: r["rank"] for r in resumed.ranks.collect()}
+    assert all(abs(got[k] - full[k]) < 1e-15 for k in full)
