@@ -262,8 +262,14 @@ def rank_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resumable_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """PageRank whose rounds are committed as tables, so a rerun resumes."""
-    state = fs.new_scratch_dir(spark, "pagerank_rounds")
+    """PageRank whose rounds are committed as tables, so a rerun resumes.
+
+    The state folder is keyed by a fingerprint of the follow table, so a rerun
+    on the same input picks up the committed rounds and a changed input starts
+    afresh.
+    """
+    follows = table_path(tables_dir, "follows")
+    state = f"{fs.scratch_root(spark)}/follownet/pagerank_rounds/{fs.fingerprint(spark, follows)}"
     return jobs.restartable_pagerank(spark, _edges(spark, tables_dir), state)
 
 

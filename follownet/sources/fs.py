@@ -6,6 +6,7 @@ for commit markers, atomic publishing of job outputs and scratch folders.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -77,6 +78,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A short hash of the files under ``path``: names, sizes and modification times.
+
+    Two readings of unchanged input give the same value; any rewritten file
+    changes it.
+    """
+    fs, hpath = _path(spark, path)
+    digest = hashlib.sha1(path.encode("utf-8"))
+    files = fs.listFiles(hpath, True)
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
+    for entry in sorted(entries):
+        digest.update(entry.encode("utf-8"))
+    return digest.hexdigest()[:16]
+
+
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: directories as they are, a single file as a glob."""
     if is_file(spark, path):
