@@ -39,10 +39,18 @@ class Merge:
 
 
 class MergeTable:
-    def __init__(self, spark: SparkSession, directory: str, keys: list[str], merges: list[Merge]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        directory: str,
+        keys: list[str],
+        merges: list[Merge],
+        input_schema: str | None = None,
+    ):
         self.spark = spark
         self.keys = keys
         self.merges = merges
+        self.input_schema = input_schema
         self.log = CommitLog(spark, directory)
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
@@ -100,6 +108,10 @@ class MergeTable:
             return empty
         return self._combine(pieces)
 
+    def batch_count(self) -> int:
+        """Number of committed batch pieces not yet folded into a snapshot."""
+        return len([k for k in self._live_pieces() if k.startswith(BATCH_PREFIX)])
+
     def compact(self) -> None:
         """Fold every committed piece into one snapshot piece."""
         batches = sorted(self.merged_batches())
@@ -110,7 +122,9 @@ class MergeTable:
         self.log.write(key, self.read(), {"batches": ",".join(batches)})
 
     def _empty_schema(self) -> str:
-        raise NotImplementedError
+        if self.input_schema is None:
+            raise ValueError("an empty merge table needs input_schema to be read")
+        return self.input_schema
 
 
 class EdgeTable(MergeTable):

@@ -6,8 +6,12 @@ micro-batch to ``foreachBatch``. Batches are written through a commit log,
 keyed by batch id, so a batch that is re-run after a restart is recognised
 and the results count every input row exactly once.
 
-Each query has a matching reader that turns the committed batches into the
-current result table.
+Queries whose output is a running aggregate write each batch's changed rows
+into a :class:`~follownet.plans.incremental.MergeTable` keyed by batch id:
+the table keeps the largest value per key (running counts only grow), a
+re-run batch is skipped, and the table is compacted every
+``COMPACT_EVERY`` batches so reads stay bounded. Each query has a matching
+reader for the current result.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from follownet.functions.values import utc_date
+from follownet.plans.incremental import Merge, MergeTable
 from follownet.settings import TOP_K
 from follownet.sources import fs
 from follownet.sources.commit_log import CommitLog
@@ -26,6 +31,9 @@ from follownet.sources.tables import FOLLOWS_SCHEMA
 
 DEFAULT_LATENESS = "7 days"
 
+# Fold a stream's committed batches into one snapshot after this many.
+COMPACT_EVERY = 32
+
 
 @dataclass
 class StreamPaths:
@@ -62,6 +70,33 @@ def _committed_writer(log: CommitLog, prepare=None):
     return write
 
 
+def _merged_writer(table: MergeTable, prepare=None):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = prepare(batch, batch_id) if prepare else batch
+        if table.merge(f"{batch_id:012d}", rows) and table.batch_count() >= COMPACT_EVERY:
+            table.compact()
+
+    return write
+
+
+def _max_table(spark: SparkSession, paths: StreamPaths, keys: list[str], value: str, schema: str) -> MergeTable:
+    return MergeTable(spark, paths.output, keys, [Merge(value, F.col(value), "max")], schema)
+
+
+def _counts_table(spark: SparkSession, paths: StreamPaths) -> MergeTable:
+    return _max_table(spark, paths, ["followee"], "count", "followee long, count long")
+
+
+def _graph_counts_table(spark: SparkSession, paths: StreamPaths) -> MergeTable:
+    return _max_table(spark, paths, ["is_edge"], "n", "is_edge boolean, n long")
+
+
+def _daily_table(spark: SparkSession, paths: StreamPaths) -> MergeTable:
+    return _max_table(
+        spark, paths, ["followee", "day", "follower"], "n", "followee long, day date, follower long, n long"
+    )
+
+
 def _start(result: DataFrame, paths: StreamPaths, writer, available_now: bool, mode: str = "update"):
     writer_stream = (
         result.writeStream.outputMode(mode)
@@ -80,15 +115,12 @@ def start_follower_counts(
     counts = follow_stream(spark, source, max_files_per_trigger).groupBy("followee").agg(
         F.count(F.lit(1)).alias("count")
     )
-    return _start(counts, paths, _committed_writer(CommitLog(spark, paths.output)), available_now)
+    return _start(counts, paths, _merged_writer(_counts_table(spark, paths)), available_now)
 
 
 def read_follower_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """``followee, count`` as of the last committed batch (counts only grow)."""
-    updates = CommitLog(spark, paths.output).read()
-    if updates is None:
-        return spark.createDataFrame([], "followee long, count long")
-    return updates.groupBy("followee").agg(F.max("count").alias("count"))
+    return _counts_table(spark, paths).read()
 
 
 def start_graph_counts(
@@ -112,14 +144,12 @@ def start_graph_counts(
         ).alias("i")
     ).select("i.*")
     counts = items.dropDuplicates(["is_edge", "a", "b"]).groupBy("is_edge").agg(F.count(F.lit(1)).alias("n"))
-    return _start(counts, paths, _committed_writer(CommitLog(spark, paths.output)), available_now)
+    return _start(counts, paths, _merged_writer(_graph_counts_table(spark, paths)), available_now)
 
 
 def read_graph_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """One row ``num_vertices, num_edges`` as of the last committed batch."""
-    updates = CommitLog(spark, paths.output).read()
-    if updates is None:
-        return spark.createDataFrame([(0, 0)], "num_vertices long, num_edges long")
+    """One row ``num_vertices, num_edges`` as of the last committed batch (0, 0 before any)."""
+    updates = _graph_counts_table(spark, paths).read()
     return updates.agg(
         F.coalesce(F.max(F.when(~F.col("is_edge"), F.col("n"))), F.lit(0)).cast("long").alias("num_vertices"),
         F.coalesce(F.max(F.when(F.col("is_edge"), F.col("n"))), F.lit(0)).cast("long").alias("num_edges"),
@@ -194,15 +224,12 @@ def start_daily_new_followers(
     def flatten(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.select("followee", utc_date(F.col("window.start")).alias("day"), "follower", "n")
 
-    return _start(per_follower, paths, _committed_writer(CommitLog(spark, paths.output), flatten), available_now)
+    return _start(per_follower, paths, _merged_writer(_daily_table(spark, paths), flatten), available_now)
 
 
 def read_daily_new_followers(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """``followee, day, new_followers, follows`` over all committed batches."""
-    updates = CommitLog(spark, paths.output).read()
-    if updates is None:
-        return spark.createDataFrame([], "followee long, day date, new_followers long, follows long")
-    latest = updates.groupBy("followee", "day", "follower").agg(F.max("n").alias("n"))
+    latest = _daily_table(spark, paths).read()
     return latest.groupBy("followee", "day").agg(
         F.count(F.lit(1)).alias("new_followers"), F.sum("n").alias("follows")
     )

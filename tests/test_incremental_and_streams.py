@@ -140,16 +140,18 @@ def test_daily_stream_drops_rows_later_than_the_lateness_limit(spark, workdir):
     assert got == {("2025-03-01", 2, 2), ("2025-02-27", 1, 1)}
 
 
-def test_replayed_micro_batch_is_counted_once(spark, workdir):
-    from follownet.sources.commit_log import CommitLog
-
-    log = CommitLog(spark, f"{workdir}/out")
-    writer = streams._committed_writer(log)
-    batch = spark.createDataFrame([(9, 3)], "followee long, count long")
-    writer(batch, 0)
-    writer(batch, 0)  # the same batch id delivered again after a restart
-    assert log.read().count() == 1
-    assert streams.read_follower_counts(spark, streams.StreamPaths("unused", f"{workdir}/out")).collect()[0]["count"] == 3
+def test_replayed_micro_batch_is_counted_once_and_compaction_keeps_counts(spark, workdir):
+    paths = streams.StreamPaths("unused", f"{workdir}/out")
+    table = streams._counts_table(spark, paths)
+    writer = streams._merged_writer(table)
+    writer(spark.createDataFrame([(9, 3)], "followee long, count long"), 0)
+    writer(spark.createDataFrame([(9, 3)], "followee long, count long"), 0)  # replayed after a restart
+    writer(spark.createDataFrame([(9, 5), (4, 1)], "followee long, count long"), 1)
+    assert table.batch_count() == 2
+    table.compact()
+    assert table.batch_count() == 0
+    got = {r["followee"]: r["count"] for r in streams.read_follower_counts(spark, paths).collect()}
+    assert got == {9: 5, 4: 1}
 
 
 def test_pagerank_resume_with_other_bucket_sizes_is_exact(spark, workdir):
