@@ -24,7 +24,7 @@ from follownet.operators.graph import (
     vertex_degrees,
     vertices,
 )
-from follownet.operators.ranking import pagerank, pagerank_rounds, rank_history
+from follownet.operators.ranking import pagerank, pagerank_rounds, pagerank_summary, rank_history, round_deltas
 from follownet.operators.profiles import (
     clean_profiles,
     missing_profiles,
@@ -32,7 +32,15 @@ from follownet.operators.profiles import (
     stray_profiles,
     user_interests,
 )
-from follownet.operators.recommendations import pick_recommendations, propagate, recommend
+from follownet.operators.recommendations import (
+    most_recommended_users,
+    pick_recommendations,
+    propagate,
+    recommend,
+    self_recommendations,
+    topic_influence,
+    topic_interest_counts,
+)
 from follownet.operators.rounds import CheckpointRounds, TableRounds
 
 __all__ = [
@@ -54,18 +62,24 @@ __all__ = [
     "in_degree_distribution",
     "in_degree_quantiles",
     "missing_profiles",
+    "most_recommended_users",
     "out_degree_distribution",
     "pagerank",
     "pagerank_rounds",
+    "pagerank_summary",
     "pick_recommendations",
     "profile_quality_report",
     "propagate",
     "rank_history",
     "reciprocal_follows",
     "recommend",
+    "round_deltas",
+    "self_recommendations",
     "self_follows",
     "stray_profiles",
     "top_followed",
+    "topic_influence",
+    "topic_interest_counts",
     "unfollowed_vertices",
     "user_interests",
     "vertex_degrees",
