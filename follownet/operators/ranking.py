@@ -140,10 +140,12 @@ def pagerank_rounds(
     store: RoundStore | None = None,
     partitions: int | None = None,
     rows_per_bucket: int | None = None,
+    keep_history: bool = True,
 ) -> PageRankResult:
-    """Run the iteration and keep every round's rank vector.
+    """Run the iteration; with ``keep_history`` keep every round's rank vector.
 
-    With a resumable ``store`` (:class:`~follownet.operators.rounds.TableRounds`)
+    Without it only the final vector is referenced, so earlier rounds'
+    checkpoints can be cleaned while the job runs. With a resumable ``store`` (:class:`~follownet.operators.rounds.TableRounds`)
     rounds already committed by an earlier run are loaded, not recomputed, so
     no round is applied twice or skipped.
     """
@@ -176,7 +178,8 @@ def pagerank_rounds(
             ranks, values = store.save(t, step, _round_metrics())
         result.dangling_mass.append(float(values["dangling_mass"]))
         result.rank_sum.append(float(values["rank_sum"]))
-        result.rounds.append(ranks.select("user_id", "rank"))
+        if keep_history:
+            result.rounds.append(ranks.select("user_id", "rank"))
     result.ranks = ranks.select("user_id", "rank")
     # Every round is materialized by the store, so the inputs can be released.
     graph.edges.unpersist()
@@ -188,7 +191,7 @@ def pagerank(
     edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING, store: RoundStore | None = None
 ) -> DataFrame:
     """``user_id, rank`` after exactly ``rounds`` rounds; empty for an empty graph."""
-    return pagerank_rounds(edges, rounds, damping, store).ranks
+    return pagerank_rounds(edges, rounds, damping, store, keep_history=False).ranks
 
 
 def rank_history(result: PageRankResult) -> DataFrame:

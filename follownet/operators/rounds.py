@@ -35,24 +35,25 @@ class RoundStore(Protocol):
 
 
 class CheckpointRounds:
-    """Rounds kept as reliable checkpoints for the life of the session."""
+    """Rounds kept as reliable checkpoints for the life of the session.
 
-    def __init__(self) -> None:
-        self._rounds: dict[int, tuple[DataFrame, dict]] = {}
+    Not resumable, and it holds no reference to earlier rounds, so with
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` enabled Spark removes
+    a round's files once the caller drops it.
+    """
 
     def save(self, round_no: int, df: DataFrame, metrics: list[Column]) -> tuple[DataFrame, dict]:
         observation = Observation(f"round_{round_no}_{uuid.uuid4().hex[:8]}")
         observed = df.observe(observation, *metrics) if metrics else df
         saved = observed.checkpoint(eager=True)
         values = dict(observation.get) if metrics else {}
-        self._rounds[round_no] = (saved, values)
         return saved, values
 
     def committed(self) -> dict[int, dict]:
-        return {k: v[1] for k, v in self._rounds.items()}
+        return {}
 
     def load(self, round_no: int) -> DataFrame:
-        return self._rounds[round_no][0]
+        raise KeyError(round_no)
 
 
 class TableRounds:

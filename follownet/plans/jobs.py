@@ -284,7 +284,8 @@ def restartable_pagerank(
     committed = final.read()
     if committed is not None:
         return committed
-    result = pagerank_rounds(edges, rounds, damping, store=TableRounds(spark, f"{state_dir.rstrip('/')}/rounds"))
+    rounds_store = TableRounds(spark, f"{state_dir.rstrip('/')}/rounds")
+    result = pagerank_rounds(edges, rounds, damping, store=rounds_store, keep_history=False)
     final.write("ranks", result.ranks)
     return final.read()
 

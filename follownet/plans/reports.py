@@ -246,7 +246,7 @@ def ranks_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dangling_mass_per_round(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.dangling_mass_table(ranking.pagerank_rounds(_edges(spark, tables_dir)))
+    return ranking.dangling_mass_table(ranking.pagerank_rounds(_edges(spark, tables_dir), keep_history=False))
 
 
 def top_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,7 +258,7 @@ def rank_movement_per_round(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rank_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.pagerank_summary(ranking.pagerank_rounds(_edges(spark, tables_dir)))
+    return ranking.pagerank_summary(ranking.pagerank_rounds(_edges(spark, tables_dir), keep_history=False))
 
 
 def resumable_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
