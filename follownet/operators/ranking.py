@@ -67,7 +67,6 @@ def prepare_rank_graph(
 ) -> RankGraph:
     """Vertex table and weighted, skew-split, partitioned edge table for the iteration."""
     spark = edges.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     degrees = vertex_degrees(edges).select("user_id", F.col("following").alias("out_rows"))
     degrees = degrees.persist(StorageLevel.MEMORY_AND_DISK)
     totals = degrees.agg(
@@ -75,6 +74,7 @@ def prepare_rank_graph(
         F.count_if(F.col("out_rows") == 0).alias("dangling"),
         F.coalesce(F.sum("out_rows"), F.lit(0)).alias("rows"),
     ).first()
+    parts = partitions or skew.iteration_partitions(spark, totals["rows"])
     size = rows_per_bucket or skew.rows_per_bucket(totals["rows"], parts)
 
     split = skew.split_senders(degrees, "out_rows", size)

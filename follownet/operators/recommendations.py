@@ -66,7 +66,6 @@ def propagate(
     """Run the topic propagation and return the per-topic candidates."""
     spark = edges.sparkSession
     store = store or CheckpointRounds()
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     degrees = vertex_degrees(edges).select("user_id", "following").persist(StorageLevel.MEMORY_AND_DISK)
     users = degrees.select("user_id")
@@ -74,6 +73,7 @@ def propagate(
         StorageLevel.MEMORY_AND_DISK
     )
     total_rows = degrees.agg(F.coalesce(F.sum("following"), F.lit(0))).first()[0]
+    parts = partitions or skew.iteration_partitions(spark, total_rows)
     size = rows_per_bucket or skew.rows_per_bucket(total_rows, parts)
     split = skew.split_senders(degrees, "following", size)
 

@@ -27,6 +27,24 @@ MIN_ROWS_PER_BUCKET = 50_000
 BUCKETS_PER_PARTITION = 2
 
 
+# Edge rows per partition of a persisted edge table, as a lower bound on partition size.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def iteration_partitions(spark, edge_rows: int) -> int:
+    """Partitions for a persisted edge table that every round joins against.
+
+    Never more than ``spark.sql.shuffle.partitions`` and never fewer than the
+    cluster's default parallelism, so every core works each round; between
+    those, about one partition per million edge rows. Small graphs then run
+    without hundreds of near-empty tasks per round.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(cores, math.ceil(edge_rows / ROWS_PER_PARTITION))
+    return max(1, min(configured, wanted))
+
+
 def rows_per_bucket(total_edges: int, partitions: int, minimum: int = MIN_ROWS_PER_BUCKET) -> int:
     """Bucket size so that no bucket holds much more than a partition's fair share of edges."""
     fair_share = math.ceil(total_edges / max(1, partitions * BUCKETS_PER_PARTITION))
