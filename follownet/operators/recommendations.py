@@ -47,6 +47,12 @@ class Propagation:
     vertices: DataFrame  # user_id
     interested: DataFrame  # user_id, topic, topic_index, freq
     changed: list[int] = field(default_factory=list)  # rounds 1..rounds
+    cached: list[DataFrame] = field(default_factory=list)  # per-user tables kept for the pick
+
+    def release(self) -> None:
+        """Drop the cached per-user tables once the results have been used."""
+        for frame in self.cached:
+            frame.unpersist()
 
 
 def interested_topics(values: DataFrame, threshold: float = INTEREST_THRESHOLD) -> DataFrame:
@@ -121,11 +127,9 @@ def propagate(
         changed_counts.append(int(values["changed"]))
     candidates = state.select("user_id", "topic", "topic_index", "freq", "src")
     if rounds > 0:
-        # The last state is materialized by the store; release the inputs.
+        # The last state is materialized by the store; the edge table is no longer needed.
         topic_edges.unpersist()
-        interested.unpersist()
-        degrees.unpersist()
-    return Propagation(candidates, users, interested, changed_counts)
+    return Propagation(candidates, users, interested, changed_counts, [degrees, interested])
 
 
 def propagation_step(state: DataFrame, topic_edges: DataFrame) -> DataFrame:
