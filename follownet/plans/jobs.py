@@ -115,7 +115,7 @@ def top_followed_tsv_job(
     edges = text_edges(read_lines(spark, lines_path, lines_format))
     ranking = top_followed(edges, k)
     order = [F.desc("count"), F.asc("followee")]
-    write_sorted_tsv(ranking, ["followee", "count"], order, output_path, FAIL_IF_EXISTS)
+    write_sorted_tsv(ranking, ["followee", "count"], order, output_path, FAIL_IF_EXISTS, single_file=True)
     return read_tsv(spark, output_path, COUNT_LINE_SCHEMA)
 
 

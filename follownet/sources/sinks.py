@@ -26,14 +26,23 @@ def write_tsv(df: DataFrame, columns: list[str], path: str, mode: str = FAIL_IF_
 
 
 def write_sorted_tsv(
-    df: DataFrame, columns: list[str], order: list[Column], path: str, mode: str = FAIL_IF_EXISTS
+    df: DataFrame,
+    columns: list[str],
+    order: list[Column],
+    path: str,
+    mode: str = FAIL_IF_EXISTS,
+    single_file: bool = False,
 ) -> None:
     """Like :func:`write_tsv` but the lines follow ``order`` across the whole output.
 
     A global sort range-partitions the rows, and part files are numbered in
     range order, so reading the parts in name order gives the sorted lines.
+    ``single_file`` merges the sorted partitions, in order, into one file; use
+    it only for small, bounded outputs such as a top-k list.
     """
     lines = df.orderBy(*order).select(tsv_line(*[F.col(c) for c in columns]).alias("value"))
+    if single_file:
+        lines = lines.coalesce(1)
     lines.write.mode(mode).text(path)
 
 

@@ -86,3 +86,16 @@ def test_malformed_edge_line_fails_before_writing(spark, workdir):
         jobs.rank_and_recommend_text_job(spark, graph, topics, ranks_out, recs_out)
     assert not os.path.exists(ranks_out) and not os.path.exists(recs_out)
     assert not os.path.exists(ranks_out + ".pending")
+
+
+def test_top_followed_tsv_is_one_file_in_count_order(spark, workdir):
+    lines = "\n".join(f"{i}\t{j}" for j in range(30) for i in range(j + 1)) + "\nx\tb\nx\ta"
+    graph = _write(os.path.join(workdir, "graph.txt"), lines)
+    out = os.path.join(workdir, "top")
+    rows = jobs.top_followed_tsv_job(spark, graph, out, k=5)
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(out, parts[0])) as handle:
+        written = handle.read().splitlines()
+    assert written == ["29\t30", "28\t29", "27\t28", "26\t27", "25\t26"]
+    assert rows.count() == 5
