@@ -5,6 +5,7 @@
     spark-submit ... follownet/plans/cli.py top-tsv LINES OUT
     spark-submit ... follownet/plans/cli.py rank FOLLOWS PROFILES RANKS_OUT RECS_OUT [--profiles-format tsv]
     spark-submit ... follownet/plans/cli.py rank-text EDGE_LINES PROFILE_LINES RANKS_OUT RECS_OUT
+    spark-submit ... follownet/plans/cli.py report NAME TABLES_DIR OUT   (NAME from follownet.plans.reports)
 
 Set ``spark.checkpoint.dir`` to a shared folder; iterative jobs checkpoint
 every round there.
@@ -13,10 +14,21 @@ every round there.
 from __future__ import annotations
 
 import argparse
+import inspect
 
 from pyspark.sql import SparkSession
 
-from follownet.plans import jobs
+from follownet.plans import jobs, reports
+
+
+def report_names() -> list[str]:
+    """Public functions of :mod:`follownet.plans.reports` taking ``(spark, tables_dir)``."""
+    names = []
+    for name, fn in inspect.getmembers(reports, inspect.isfunction):
+        params = list(inspect.signature(fn).parameters)
+        if not name.startswith("_") and fn.__module__ == reports.__name__ and params == ["spark", "tables_dir"]:
+            names.append(name)
+    return sorted(names)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -40,6 +52,10 @@ def main(argv: list[str] | None = None) -> None:
     text.add_argument("profile_lines")
     text.add_argument("ranks_out")
     text.add_argument("recommendations_out")
+    report = sub.add_parser("report", help="run one report over a folder of tables and write it as Parquet")
+    report.add_argument("name", choices=report_names())
+    report.add_argument("tables_dir")
+    report.add_argument("output")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"follownet-{args.job}").getOrCreate()
@@ -49,6 +65,9 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.top_followed_parquet_job(spark, args.lines, args.output)
     elif args.job == "top-tsv":
         result = jobs.top_followed_tsv_job(spark, args.lines, args.output)
+    elif args.job == "report":
+        getattr(reports, args.name)(spark, args.tables_dir).write.parquet(args.output)
+        result = spark.read.parquet(args.output)
     elif args.job == "rank":
         result = jobs.rank_and_recommend_tables_job(
             spark, args.follows, args.profiles, args.ranks_out, args.recommendations_out, args.profiles_format
