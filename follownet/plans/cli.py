@@ -58,6 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     report.add_argument("output")
     args = parser.parse_args(argv)
 
+    existing = SparkSession.getActiveSession()
     spark = SparkSession.builder.appName(f"follownet-{args.job}").getOrCreate()
     if args.job == "counts":
         result = jobs.count_graph_job(spark, args.lines, args.report)
@@ -77,7 +78,8 @@ def main(argv: list[str] | None = None) -> None:
             spark, args.edge_lines, args.profile_lines, args.ranks_out, args.recommendations_out
         )
     result.show(5, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":
