@@ -10,6 +10,7 @@ token after another to an incremental UTF-8 decoder.
 from __future__ import annotations
 
 import codecs
+import gc
 import json
 import os
 import re
@@ -17,13 +18,13 @@ import unicodedata
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from follownet.llm.staging import table
 
@@ -31,13 +32,16 @@ from follownet.llm.staging import table
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Pieces whose tokens a worker remembers; beyond that it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 #: Symbols added to the transducer's window at a time.
 _STEP = 128
 
 _NO_RULE = 1 << 60
 
+#: Texts coded at a time, whose ids are in memory together.
+_ROWS = 256
+
 #: A space that begins a piece of text, and one that doesn't.
 _INNER_SPACE, _OTHER_SPACE = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
 
@@ -158,7 +162,7 @@ class Tokenizer:
         return own | {t: t.encode() for t in self.special}
 
     def normalized(self, text: str) -> str:
-        if "NFC" in self.normalizers:
+        if "NFC" in self.normalizers and not text.isascii():
             text = unicodedata.normalize("NFC", text)
         if "Lowercase" in self.normalizers:
             text = text.replace("Σ", "σ").lower()  # each capital sigma by itself, not by its place
@@ -180,13 +184,9 @@ class Tokenizer:
             pre_token = pre_token.encode("utf-8", "surrogatepass").decode("latin-1").translate(self._symbols)
         return self.merges.tokens(pre_token)
 
-    def piece_tokens(self, piece: str) -> Iterable[str]:
-        """The tokens of all pre-tokens of a piece."""
-        return chain.from_iterable(map(self.pre_token_tokens, self.pre_tokens(piece)))
-
-    def piece_ids(self, piece: str) -> bytes:
+    def pre_token_ids(self, pre_token: str) -> bytes:
         """The ids as 32-bit integers, so that those of a text only need joining."""
-        return array("i", map(self.vocabulary.__getitem__, self.piece_tokens(piece))).tobytes()
+        return array("i", map(self.vocabulary.__getitem__, self.pre_token_tokens(pre_token))).tobytes()
 
     def segments(self, text: str) -> Iterator[tuple[list[str], int | None]]:
         """Normalized pieces up to each special token, with that token's id, and those after the last.
@@ -204,7 +204,7 @@ class Tokenizer:
         """Token ids of a text; ``remembered`` has those of pieces that begin with a space."""
         ids = []
         for (first, *others), special in self.segments(text):
-            ids.append(self.piece_ids(first))
+            ids.extend(map(self.pre_token_ids, self.pre_tokens(first)))
             ids.extend(map(remembered.__getitem__, others))
             if special is not None:
                 ids.append(array("i", [special]).tobytes())
@@ -219,11 +219,18 @@ class Tokenizer:
         return "".join(map(utf8.decode, map(self._bytes.__getitem__, tokens))) + utf8.decode(b"", True)
 
 
+def remembered_pieces(tokenizer: Tokenizer) -> Remembered:
+    """Ids of pieces that begin with a space, put together from those of their pre-tokens."""
+    ids = Remembered(tokenizer.pre_token_ids)
+    return Remembered(lambda piece: b"".join(map(ids.__getitem__, tokenizer.pre_tokens(" " + piece))))
+
+
 class Remembered(dict):
     """Results of ``work`` by argument, forgotten all at once when there are too many."""
 
     def __init__(self, work, most: int = REMEMBERED):
         self.work, self.most = work, most
+        gc.freeze()  # spares the vocabulary, which stays, from every later search for garbage
 
     def __missing__(self, key):
         value = self.work(key)
@@ -242,17 +249,22 @@ def encode_texts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     this function is called, and sent to the executors.
     """
     shared = documents.sparkSession.sparkContext.broadcast(Tokenizer(tokenizer_path))
+    kept = documents.drop("ids", "decoded")
 
-    @F.pandas_udf("ids array<int>, decoded string")
-    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared.value
-        remembered = Remembered(lambda piece: tokenizer.piece_ids(" " + piece))
-        for texts in batches:
-            ids = [tokenizer.encode(t or "", remembered) for t in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": [tokenizer.decode(i) for i in ids]})
-
-    kept = [c for c in documents.columns if c not in ("ids", "decoded")]
-    return documents.select(*kept, coded("text").alias("_coded")).select(*kept, "_coded.ids", "_coded.decoded")
+        remembered = remembered_pieces(tokenizer)
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS):
+                rows = batch.slice(start, _ROWS)
+                ids = [tokenizer.encode(t or "", remembered) for t in rows["text"].to_pylist()]
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
+                texts = pa.array(map(tokenizer.decode, ids), pa.string())
+                yield pa.RecordBatch.from_arrays([*rows.columns, lists, texts], [*rows.schema.names, "ids", "decoded"])
+
+    schema = StructType([*kept.schema, *StructType.fromDDL("ids array<int>, decoded string")])
+    return kept.mapInArrow(coded, schema)
 
 
 def tokenizer_file(name: str) -> str:

@@ -36,15 +36,21 @@ class TokenCounter:
                     found.add(spelled)
         return frozenset(found)
 
-    def piece(self, piece: str) -> int:
-        whole, tokens = self.whole, self.tokenizer.pre_token_tokens
-        return sum(1 if p in whole else sum(1 for _ in tokens(p)) for p in self.tokenizer.pre_tokens(piece))
+    def pre_token(self, pre_token: str) -> int:
+        """1 for a whole string; all others go through the merges."""
+        return 1 if pre_token in self.whole else sum(1 for _ in self.tokenizer.pre_token_tokens(pre_token))
+
+    def remembered(self) -> Remembered:
+        """Tokens of pieces that begin with a space."""
+        counts = Remembered(self.pre_token)
+        return Remembered(lambda piece: sum(map(counts.__getitem__, self.tokenizer.pre_tokens(" " + piece))))
 
     def count(self, text: str, remembered: Remembered) -> int:
-        """Tokens of a text; ``remembered`` has those of pieces that begin with a space."""
+        """Tokens of a text, with what ``remembered()`` gave."""
         total = 0
         for (first, *others), special in self.tokenizer.segments(text):
-            total += self.piece(first) + sum(map(remembered.__getitem__, others)) + (special is not None)
+            total += sum(map(self.pre_token, self.tokenizer.pre_tokens(first)))
+            total += sum(map(remembered.__getitem__, others)) + (special is not None)
         return total
 
 
@@ -59,7 +65,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     @F.pandas_udf("long")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = shared.value
-        remembered = Remembered(lambda piece: counter.piece(" " + piece))
+        remembered = counter.remembered()
         for texts in batches:
             yield pd.Series([counter.count(t or "", remembered) for t in texts], dtype="int64")
 
