@@ -166,7 +166,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, size: int = ANCHOR, c
     shared = places.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), F.min("around").alias("low"), F.max("around").alias("high")
     )
-    shared = shared.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
+    # Written first, so that the join can split an anchor that very many places have.
+    shared = staged(shared.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "passages")
     candidates = staged(places.join(shared, "anchor"), "passages")
 
     kinds = candidates.where("mixed").groupBy("anchor", "around").agg(
