@@ -83,6 +83,7 @@ def prepare_rank_graph(
         salted.repartition(parts, "follower", "salt")
         .groupBy("follower", "salt", "followee")
         .agg(F.count(F.lit(1)).alias("n"))
+        .sortWithinPartitions("follower", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     # Materialize the cache now: only a computed cached plan reports its
@@ -105,8 +106,8 @@ def rank_step(ranks: DataFrame, graph: RankGraph, dangling_mass: float, damping:
     Contributions and the vertices' own rows are unioned and reduced in one
     aggregation per user, so every vertex (followed or not) gets its new rank
     without a join back to the rank vector. The edge side of the join is
-    hinted as a shuffled hash join so its existing ``(follower, salt)``
-    partitioning is used as is and only the senders move.
+    sorted once and hinted as a merge join, so its ``(follower, salt)``
+    partitioning and order are used as they are and only the senders move.
     """
     n = graph.num_vertices
     senders = ranks.where(F.col("out_rows") > 0).select(
@@ -114,7 +115,7 @@ def rank_step(ranks: DataFrame, graph: RankGraph, dangling_mass: float, damping:
         skew.fan_out(F.col("buckets")).alias("salt"),
         (F.col("rank") / F.col("out_rows")).alias("share"),
     )
-    contributions = senders.join(graph.edges.hint("shuffle_hash"), ["follower", "salt"]).select(
+    contributions = senders.join(graph.edges.hint("merge"), ["follower", "salt"]).select(
         F.col("followee").alias("user_id"),
         (F.col("share") * F.col("n")).alias("received"),
         F.lit(None).cast("long").alias("out_rows"),

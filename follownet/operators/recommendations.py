@@ -90,6 +90,7 @@ def propagate(
     topic_edges = (
         skew.salt_edges(topic_edges, split)
         .repartition(parts, "follower", "topic", "salt")
+        .sortWithinPartitions("follower", "topic", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     # Materialized once so that its partitioning is known to every round's join.
@@ -146,7 +147,7 @@ def propagation_step(state: DataFrame, topic_edges: DataFrame) -> DataFrame:
         skew.fan_out(F.col("buckets")).alias("salt"),
         F.struct("freq", "src").alias("pair"),
     )
-    messages = senders.join(topic_edges.hint("shuffle_hash"), ["follower", "topic", "salt"]).select(
+    messages = senders.join(topic_edges.hint("merge"), ["follower", "topic", "salt"]).select(
         F.col("followee").alias("user_id"),
         "topic",
         "pair",

@@ -34,15 +34,11 @@ ROWS_PER_PARTITION = 1_000_000
 def iteration_partitions(spark, edge_rows: int) -> int:
     """Partitions for a persisted edge table that every round joins against.
 
-    Never more than ``spark.sql.shuffle.partitions`` and never fewer than the
-    cluster's default parallelism, so every core works each round; between
-    those, about one partition per million edge rows. Small graphs then run
-    without hundreds of near-empty tasks per round.
+    About one for each million edge rows, so they stay the same size however
+    large the graph is, and at least one for each core, so that all of them
+    work in every round.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    wanted = max(cores, math.ceil(edge_rows / ROWS_PER_PARTITION))
-    return max(1, min(configured, wanted))
+    return max(1, spark.sparkContext.defaultParallelism, math.ceil(edge_rows / ROWS_PER_PARTITION))
 
 
 def rows_per_bucket(total_edges: int, partitions: int, minimum: int = MIN_ROWS_PER_BUCKET) -> int:

@@ -14,13 +14,13 @@ table is the same aggregates combined over all committed pieces. So:
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.functions.values import zero_if_missing
+from follownet.functions.values import utc_date, zero_if_missing
 from follownet.settings import TOPICS
 from follownet.sources.commit_log import CommitLog
 
@@ -53,8 +53,9 @@ class MergeTable:
         self.input_schema = input_schema
         self.log = CommitLog(spark, directory)
 
-    def _reduce(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*[_COMBINE[m.how](m.value).alias(m.name) for m in self.merges])
+    def reduced(self, rows: DataFrame, *within: str) -> DataFrame:
+        """One row per key, separately for each value of the columns ``within``."""
+        return rows.groupBy(*within, *self.keys).agg(*[_COMBINE[m.how](m.value).alias(m.name) for m in self.merges])
 
     def _combine(self, pieces: DataFrame) -> DataFrame:
         return pieces.groupBy(*self.keys).agg(
@@ -83,28 +84,33 @@ class MergeTable:
         """Merge ``rows`` as batch ``batch_id``; returns False if it was already merged."""
         if self._is_merged(batch_id):
             return False
-        self.log.write(f"{BATCH_PREFIX}{batch_id}", self._reduce(rows), {"batch": batch_id})
+        self.log.write(f"{BATCH_PREFIX}{batch_id}", self.reduced(rows), {"batch": batch_id})
         return True
 
+    def _live(self, committed: dict[str, dict]) -> tuple[list[str], set[str]]:
+        """Pieces that make up the table, and the ids of the batches in them.
+
+        A batch that a later one replaces is left out, and so is every snapshot
+        that holds it.
+        """
+        replaced = {m["replaces"] for m in committed.values() if m.get("replaces")}
+        live, covered = [], set()
+        for key in sorted((k for k in committed if k.startswith(SNAPSHOT_PREFIX)), reverse=True):
+            batches = set(str(committed[key].get("batches", "")).split(","))
+            if not batches & replaced:
+                live, covered = [key], batches
+                break
+        own = {k[len(BATCH_PREFIX) :] for k in committed if k.startswith(BATCH_PREFIX)} - replaced
+        return live + [f"{BATCH_PREFIX}{b}" for b in sorted(own - covered)], own | covered
+
     def _live_pieces(self) -> list[str]:
-        committed = self.log.committed()
-        snapshots = sorted(k for k in committed if k.startswith(SNAPSHOT_PREFIX))
-        covered: set[str] = set()
-        live = []
-        if snapshots:
-            latest = snapshots[-1]
-            live.append(latest)
-            covered = set(str(committed[latest].get("batches", "")).split(","))
-        for key in committed:
-            if key.startswith(BATCH_PREFIX) and key[len(BATCH_PREFIX) :] not in covered:
-                live.append(key)
-        return live
+        return self._live(self.log.committed())[0]
 
     def read(self) -> DataFrame:
         """The table: one row per key over everything merged so far."""
         pieces = self.log.read(self._live_pieces())
         if pieces is None:
-            empty = self._reduce(self.spark.createDataFrame([], self._empty_schema()))
+            empty = self.reduced(self.spark.createDataFrame([], self._empty_schema()))
             return empty
         return self._combine(pieces)
 
@@ -114,7 +120,7 @@ class MergeTable:
 
     def compact(self) -> None:
         """Fold every committed piece into one snapshot piece."""
-        batches = sorted(self.merged_batches())
+        batches = sorted(self._live(self.log.committed())[1])
         if not batches:
             return
         snapshot_no = len([k for k in self.log.keys() if k.startswith(SNAPSHOT_PREFIX)])
@@ -169,45 +175,56 @@ class ProfileTable(MergeTable):
         return "user_id long, " + ", ".join(f"{t} double" for t in TOPICS)
 
 
-def month_batches(spark: SparkSession, follows: DataFrame) -> list[tuple[str, dt.datetime, dt.datetime]]:
-    """``(batch_id, start, end)`` for each UTC calendar month spanned by ``loaded_at``."""
-    bounds = follows.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
-    if bounds["lo"] is None:
-        return []
-    lo, hi = bounds["lo"].astimezone(dt.timezone.utc), bounds["hi"].astimezone(dt.timezone.utc)
-    batches = []
-    year, month = lo.year, lo.month
-    while (year, month) <= (hi.year, hi.month):
-        start = dt.datetime(year, month, 1, tzinfo=dt.timezone.utc)
-        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
-        end = dt.datetime(year, month, 1, tzinfo=dt.timezone.utc)
-        batches.append((start.strftime("%Y%m"), start, end))
-    return batches
+def utc_month(ts: Column) -> Column:
+    """The UTC calendar month of a timestamp, as ``yyyyMM``."""
+    return F.date_format(utc_date(ts), "yyyyMM")
 
 
 def merge_follows_by_month(spark: SparkSession, follows: DataFrame, table: EdgeTable) -> EdgeTable:
-    """Merge the follow log into ``table`` one ``loaded_at`` month at a time, in order.
+    """Bring ``table`` up to date with the follow log, one piece for each ``loaded_at`` month.
 
-    Months already merged are skipped, so a stopped run resumes at the first
-    unmerged month. Each month is a filtered scan that Parquet row-group
-    statistics on ``loaded_at`` can prune.
+    ``follows`` is the whole log. A month is merged again, in place of its
+    earlier piece, whenever its rows have changed since: their number, the
+    latest ``loaded_at`` or their content. All pending months are reduced in
+    one pass, and each is committed by itself, so a stopped run goes on with
+    the months that are missing.
     """
-    done = table.merged_batches()
-    for batch_id, start, end in month_batches(spark, follows):
-        if batch_id in done:
-            continue
-        rows = follows.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-        table.merge(batch_id, rows)
+    months = follows.withColumn("_month", utc_month(F.col("loaded_at")))
+    content = F.sum(F.xxhash64(*follows.columns).cast("decimal(38,0)")).cast("string")
+    state = F.concat_ws("/", F.count(F.lit(1)), F.max(F.unix_micros("loaded_at")), content)
+    found = {r["_month"]: r["state"] for r in months.groupBy("_month").agg(state.alias("state")).collect()}
+
+    committed = table.log.committed()
+    current = table._live(committed)[1]
+    merged = {
+        m.get("month", k[len(BATCH_PREFIX) :]): (k[len(BATCH_PREFIX) :], m.get("state"))
+        for k, m in committed.items()
+        if k.startswith(BATCH_PREFIX) and k[len(BATCH_PREFIX) :] in current
+    }
+    pieces = {}
+    for month, state in found.items():
+        earlier, known = merged.get(month, (None, None))
+        if known != state:
+            batch = month if earlier is None else f"{month}-{uuid.uuid4().hex}"
+            replaces = {"replaces": earlier} if earlier else {}
+            pieces[month] = (f"{BATCH_PREFIX}{batch}", {"batch": batch, "month": month, "state": state, **replaces})
+    if pieces:
+        pending = months.where(F.col("_month").isin(*pieces))
+        table.log.write_split(table.reduced(pending, "_month"), "_month", pieces)
     return table
 
 
 def merge_profiles_in_batches(
-    profiles: DataFrame, table: ProfileTable, batches: int = 4
+    profiles: DataFrame, table: ProfileTable, delivery: str, batches: int = 4
 ) -> ProfileTable:
-    """Merge profile rows into ``table`` in ``batches`` hash-split batches."""
+    """Merge the profile rows of one delivery into ``table`` in ``batches`` hash-split batches.
+
+    ``delivery`` names the delivery: its batches are merged once, and those of
+    another delivery are merged whatever rows they hold.
+    """
     bucket = F.pmod(F.xxhash64(*profiles.columns), F.lit(batches))
     for b in range(batches):
-        table.merge(f"part{b}of{batches}", profiles.where(bucket == F.lit(b)))
+        table.merge(f"{delivery}-part{b}of{batches}", profiles.where(bucket == F.lit(b)))
     return table
 
 

@@ -7,6 +7,7 @@ returns its result read back from what it wrote. They can be run with
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -65,6 +66,10 @@ def counts_report(counts: DataFrame) -> DataFrame:
     return counts.select(F.explode(lines).alias("x")).select("x.line_number", "x.line")
 
 
+#: Changes whenever stored rounds could no longer be continued.
+RANK_STATE_FORMAT = 1
+
+
 def count_graph_job(
     spark: SparkSession, lines_path: str, report_path: str, lines_format: str = "text"
 ) -> DataFrame:
@@ -119,42 +124,51 @@ def top_followed_tsv_job(
     return read_tsv(spark, output_path, COUNT_LINE_SCHEMA)
 
 
-def _publish_pair(
-    spark: SparkSession,
-    outputs: dict[str, str],
-    compute,
-) -> None:
+def run_identity(settings: list, *inputs: DataFrame) -> str:
+    """A short name for a run's settings and the rows of its inputs, whatever their order."""
+    sums = [
+        df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).cast("string")).first()
+        for df in inputs
+    ]
+    return hashlib.sha256(json.dumps([settings, *map(list, sums)]).encode()).hexdigest()[:16]
+
+
+def _publish_pair(spark: SparkSession, outputs: dict[str, str], identity: str, compute) -> None:
     """Write several outputs so that they appear together and only when complete.
 
     Outputs are first written into one attempt folder next to the first
     output, and a completion marker is written after all of them. Then each
-    output is moved into place. A rerun after a stop finds the completed
-    attempt and finishes moving it, so the published outputs always come from
-    the same run; an attempt without a marker is ignored.
+    output is moved into place; it carries the name of its attempt. A rerun
+    with the same ``identity`` finishes moving a complete attempt, of which
+    nothing may have been removed since. Otherwise the outputs are computed
+    anew, which fails if one of them exists.
     """
     first = next(iter(outputs.values())).rstrip("/")
-    pending = f"{first}.pending"
-    if all(fs.exists(spark, f"{p}/_SUCCESS") for p in outputs.values()):
-        return
-
-    attempt_dir = None
-    for name in fs.list_names(spark, pending):
-        candidate = f"{pending}/{name}"
-        if fs.exists(spark, f"{candidate}/_COMPLETE.json"):
-            attempt_dir = candidate
+    pending = f"{first}.pending/{identity}"
+
+    def is_from(path: str, attempt: str) -> bool:
+        name = f"{path}/_ATTEMPT"
+        return fs.exists(spark, name) and fs.read_text(spark, name) == attempt
+
+    for attempt in fs.list_names(spark, pending):
+        places = [(f"{pending}/{attempt}/{key}", final) for key, final in outputs.items()]
+        complete = fs.exists(spark, f"{pending}/{attempt}/_COMPLETE.json")
+        if complete and all(is_from(staged, attempt) or is_from(final, attempt) for staged, final in places):
             break
-    if attempt_dir is None:
-        attempt_dir = f"{pending}/attempt={uuid.uuid4().hex}"
-        compute({key: f"{attempt_dir}/{key}" for key in outputs})
-        fs.write_text_atomically(spark, f"{attempt_dir}/_COMPLETE.json", json.dumps(sorted(outputs)))
-
-    for key, final in outputs.items():
-        staged = f"{attempt_dir}/{key}"
-        if fs.exists(spark, staged):
+    else:
+        for final in outputs.values():
             if fs.exists(spark, final):
-                raise FileExistsError(f"{final} exists and is not from this job's run")
-            if not fs.rename(spark, staged, final):
-                raise OSError(f"could not move {staged} to {final}")
+                raise FileExistsError(f"{final} exists and is not from a run with this input and these settings")
+        attempt = uuid.uuid4().hex
+        places = [(f"{pending}/{attempt}/{key}", final) for key, final in outputs.items()]
+        compute({key: staged for key, (staged, _) in zip(outputs, places)})
+        for staged, _ in places:
+            fs.write_text_atomically(spark, f"{staged}/_ATTEMPT", attempt)
+        fs.write_text_atomically(spark, f"{pending}/{attempt}/_COMPLETE.json", json.dumps(sorted(outputs)))
+
+    for staged, final in places:
+        if not is_from(final, attempt) and not fs.rename(spark, staged, final):
+            raise FileExistsError(f"could not move {staged} to {final}")
 
 
 def rank_and_recommend_job(
@@ -181,7 +195,8 @@ def rank_and_recommend_job(
         recs = recommend(edges, profiles, rounds, threshold, tie_break)
         write_tsv(recs, ["user_id", "recommended_user", "post_frequency"], paths["recommendations"])
 
-    _publish_pair(spark, {"ranks": ranks_path, "recommendations": recommendations_path}, compute)
+    identity = run_identity([rounds, damping, threshold, tie_break], edges, profiles)
+    _publish_pair(spark, {"ranks": ranks_path, "recommendations": recommendations_path}, identity, compute)
     ranks = read_tsv(spark, ranks_path, RANK_LINE_SCHEMA)
     recs = read_tsv(spark, recommendations_path, RECOMMENDATION_LINE_SCHEMA)
     return ranks.join(recs, "user_id", "full")
@@ -275,19 +290,23 @@ def restartable_pagerank(
 ) -> DataFrame:
     """PageRank that commits every finished round under ``state_dir``.
 
-    A rerun with the same ``state_dir`` loads the committed rounds and
-    continues from the last one, so a stop at any point still ends with the
-    exact ``rounds``-round result. The final ranks are written once, under
-    ``state_dir/final``, and returned from there.
+    A rerun on the same edges with the same damping loads the committed rounds
+    and continues from the last one, so a stop at any point still ends with the
+    exact ``rounds``-round result. Other edges or damping have rounds of their
+    own, and other numbers of rounds have final ranks of their own.
     """
-    final = CommitLog(spark, f"{state_dir.rstrip('/')}/final")
-    committed = final.read()
-    if committed is not None:
-        return committed
-    rounds_store = TableRounds(spark, f"{state_dir.rstrip('/')}/rounds")
-    result = pagerank_rounds(edges, rounds, damping, store=rounds_store, keep_history=False)
-    final.write("ranks", result.ranks)
-    return final.read()
+    state = rank_state_dir(edges, state_dir, damping)
+    final = CommitLog(spark, f"{state}/final")
+    key = f"ranks={rounds}"
+    if key not in final.keys():
+        rounds_store = TableRounds(spark, f"{state}/rounds")
+        final.write(key, pagerank_rounds(edges, rounds, damping, store=rounds_store, keep_history=False).ranks)
+    return final.read([key])
+
+
+def rank_state_dir(edges: DataFrame, state_dir: str, damping: float = DAMPING) -> str:
+    """The folder under ``state_dir`` for rounds over these edges with this damping."""
+    return f"{state_dir.rstrip('/')}/{run_identity([RANK_STATE_FORMAT, damping], edges)}"
 
 
 # Reference SQL (DuckDB, over views ``follows`` and ``topic_profiles``): both outputs joined.

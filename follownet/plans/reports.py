@@ -264,12 +264,10 @@ def rank_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resumable_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank whose rounds are committed as tables, so a rerun resumes.
 
-    The state folder is keyed by a fingerprint of the follow table, so a rerun
-    on the same input picks up the committed rounds and a changed input starts
-    afresh.
+    A rerun on the same input picks up the committed rounds, and a changed
+    input starts afresh.
     """
-    follows = table_path(tables_dir, "follows")
-    state = f"{fs.scratch_root(spark)}/follownet/pagerank_rounds/{fs.fingerprint(spark, follows)}"
+    state = f"{fs.scratch_root(spark)}/follownet/pagerank_rounds"
     return jobs.restartable_pagerank(spark, _edges(spark, tables_dir), state)
 
 
@@ -386,7 +384,9 @@ def merged_edge_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic profiles merged batch by batch into a one-row-per-user table."""
     table = incremental.ProfileTable(spark, fs.new_scratch_dir(spark, "profile_table"))
-    incremental.merge_profiles_in_batches(_profiles(spark, tables_dir), table)
+    incremental.merge_profiles_in_batches(
+        _profiles(spark, tables_dir), table, fs.fingerprint(spark, table_path(tables_dir, "topic_profiles"))
+    )
     return table.read()
 
 

@@ -49,6 +49,16 @@ class CommitLog:
         marker = json.dumps({"key": key, "attempt": attempt, **metrics})
         fs.write_text_atomically(self.spark, f"{self._marker_root()}/{key}@{attempt}.json", marker)
 
+    def write_split(self, df: DataFrame, column: str, pieces: dict[str, tuple[str, dict]]) -> None:
+        """Write ``df`` once and commit each value of ``column`` in ``pieces`` as a piece of its own.
+
+        ``pieces`` maps a value to the key and metrics of its piece.
+        """
+        attempt = uuid.uuid4().hex
+        df.write.partitionBy(column).parquet(f"{self.directory}/data/attempt={attempt}")
+        for value, (key, metrics) in pieces.items():
+            self.commit(key, attempt, {**metrics, "folder": f"data/attempt={attempt}/{column}={value}"})
+
     def _markers(self) -> dict[str, str]:
         root = self._marker_root()
         found: dict[str, str] = {}
@@ -70,7 +80,8 @@ class CommitLog:
         for key, marker in self._markers().items():
             values = json.loads(fs.read_text(self.spark, marker))
             values.pop("key", None)
-            values["path"] = f"{self.directory}/data/{key}/attempt={values['attempt']}"
+            folder = values.get("folder") or f"data/{key}/attempt={values['attempt']}"
+            values["path"] = f"{self.directory}/{folder}"
             result[key] = values
         return result
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 
 import pytest
 
@@ -69,13 +70,28 @@ def test_stop_between_publishing_two_outputs_is_finished_by_rerun(spark, workdir
     jobs.rank_and_recommend_text_job(spark, graph, topics, ranks_out, recs_out)
     # Simulate a stop after the first output moved: put the second back into its attempt folder.
     pending = ranks_out + ".pending"
-    attempt = os.path.join(pending, os.listdir(pending)[0])
+    run = os.path.join(pending, os.listdir(pending)[0])
+    attempt = os.path.join(run, os.listdir(run)[0])
     os.rename(recs_out, os.path.join(attempt, "recommendations"))
     result = jobs.rank_and_recommend_text_job(spark, graph, topics, ranks_out, recs_out)
     assert result.count() == 4
     assert {r["value"] for r in spark.read.text(recs_out).collect()} == EXPECTED_RECOMMENDATION_LINES
 
 
+def test_removed_outputs_are_computed_anew_and_other_input_fails(spark, workdir):
+    graph = _write(os.path.join(workdir, "graph.txt"), GRAPH)
+    topics = _write(os.path.join(workdir, "topics.tsv"), TOPICS_WITH_HEADER)
+    ranks_out, recs_out = os.path.join(workdir, "ranks"), os.path.join(workdir, "recs")
+    first = sorted(jobs.rank_and_recommend_text_job(spark, graph, topics, ranks_out, recs_out).collect())
+    for path in (ranks_out, recs_out):
+        shutil.rmtree(path)
+    second = sorted(jobs.rank_and_recommend_text_job(spark, graph, topics, ranks_out, recs_out).collect())
+    assert first == second
+    other = _write(os.path.join(workdir, "other.txt"), GRAPH + "\n7\t8")
+    with pytest.raises(FileExistsError):
+        jobs.rank_and_recommend_text_job(spark, other, topics, ranks_out, recs_out)
+
+
 def test_malformed_edge_line_fails_before_writing(spark, workdir):
     graph = _write(os.path.join(workdir, "graph.txt"), GRAPH + "\n\n")
     topics = _write(os.path.join(workdir, "topics.tsv"), TOPICS_WITH_HEADER)

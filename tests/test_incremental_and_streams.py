@@ -71,13 +71,15 @@ def test_edge_table_replay_and_resume_change_nothing(spark, data_root, workdir):
     tables = os.path.join(data_root, "sf0.001")
     follows = read_follows(spark, os.path.join(tables, "follows.parquet"))
     table = incremental.EdgeTable(spark, f"{workdir}/edges")
-    months = incremental.month_batches(spark, follows)
-    # Merge the first half, then "restart" and merge everything, then replay one month.
-    for batch_id, start, end in months[: len(months) // 2]:
-        table.merge(batch_id, follows.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)))
+    month = incremental.utc_month(F.col("loaded_at"))
+    months = sorted(r[0] for r in follows.select(month).distinct().collect())
+    # The first half arrives, then the whole log, then the same log again.
+    first_half = follows.where(month < months[len(months) // 2])
+    incremental.merge_follows_by_month(spark, first_half, table)
     incremental.merge_follows_by_month(spark, follows, incremental.EdgeTable(spark, f"{workdir}/edges"))
-    first_id, start, end = months[0]
-    assert not table.merge(first_id, follows.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end)))
+    pieces = table.log.keys()
+    incremental.merge_follows_by_month(spark, follows, table)
+    assert table.log.keys() == pieces and len(pieces) == len(months)
     got = sorted(tuple(r) for r in table.read().collect())
     want = follows.groupBy("follower", "followee").agg(
         F.min("followed_at"), F.min("loaded_at"), F.max("loaded_at"), F.count(F.lit(1)).cast("long")
@@ -93,27 +95,61 @@ def test_profile_table_equals_clean_profiles_for_any_batching(spark, data_root,
     want = sorted(tuple(r) for r in clean_profiles(profiles).collect())
     for batches in (1, 3):
         table = incremental.ProfileTable(spark, f"{workdir}/p{batches}")
-        incremental.merge_profiles_in_batches(profiles, table, batches)
-        incremental.merge_profiles_in_batches(profiles, table, batches)
+        incremental.merge_profiles_in_batches(profiles, table, "first", batches)
+        incremental.merge_profiles_in_batches(profiles, table, "first", batches)
         assert sorted(tuple(r) for r in table.read().collect()) == want
 
 
+def test_rows_that_arrive_in_a_merged_month_are_merged(spark, workdir):
+    old = [(1, 2, "2025-01-01 00:00:00", "2025-01-05 00:00:00"), (3, 4, "2025-02-01 00:00:00", "2025-02-05 00:00:00")]
+    new = [(1, 2, "2025-01-03 00:00:00", "2025-01-20 00:00:00"), (5, 6, "2025-01-04 00:00:00", "2025-01-21 00:00:00")]
+    table = incremental.EdgeTable(spark, f"{workdir}/edges")
+    incremental.merge_follows_by_month(spark, _follow_rows(spark, old), table)
+    table.compact()
+    for _ in range(2):
+        incremental.merge_follows_by_month(spark, _follow_rows(spark, old + new), table)
+        assert {(r["follower"], r["followee"]): r["deliveries"] for r in table.read().collect()} == {
+            (1, 2): 2, (3, 4): 1, (5, 6): 1,
+        }
+    table.compact()
+    assert table.batch_count() == 0 and table.read().count() == 3
+
+
+def test_profiles_of_a_second_delivery_are_merged(spark, workdir):
+    schema = "user_id long, games double, movies double, music double"
+    table = incremental.ProfileTable(spark, f"{workdir}/profiles")
+    first, second = [(1, 3.0, 0.0, 7.0)], [(1, 5.0, None, 5.0), (2, 1.0, 1.0, 8.0)]
+    for name, rows in (("monday", first), ("tuesday", second), ("tuesday", second)):
+        incremental.merge_profiles_in_batches(spark.createDataFrame(rows, schema), table, name)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 5.0, 0.0, 7.0), (2, 1.0, 1.0, 8.0)]
+
+
 def test_pagerank_resumes_from_committed_rounds(spark, data_root, workdir):
     edges = read_follows(spark, os.path.join(data_root, "sf0.001", "follows.parquet")).select(
         "follower", "followee"
     )
     full = {r["user_id"]: r["rank"] for r in ranking.pagerank(edges).collect()}
-    state = f"{workdir}/state"
+    own_folder = f"{workdir}/state"
+    state = jobs.rank_state_dir(edges, own_folder)
     # A run that stops after round 4, then a rerun that must finish rounds 5 to 10.
     ranking.pagerank_rounds(edges, rounds=4, store=TableRounds(spark, f"{state}/rounds"))
-    resumed = {r["user_id"]: r["rank"] for r in jobs.restartable_pagerank(spark, edges, state).collect()}
+    resumed = {r["user_id"]: r["rank"] for r in jobs.restartable_pagerank(spark, edges, own_folder).collect()}
     assert resumed.keys() == full.keys()
     assert all(abs(resumed[k] - full[k]) < 1e-15 for k in full)
     assert sorted(TableRounds(spark, f"{state}/rounds").committed()) == list(range(1, 11))
-    again = {r["user_id"]: r["rank"] for r in jobs.restartable_pagerank(spark, edges, state).collect()}
+    again = {r["user_id"]: r["rank"] for r in jobs.restartable_pagerank(spark, edges, own_folder).collect()}
     assert again == resumed
 
 
+def test_stored_ranks_belong_to_their_edges_and_settings(spark, workdir):
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1)], "follower long, followee long")
+    more = edges.union(spark.createDataFrame([(4, 2)], edges.schema))
+    for graph_edges, rounds, damping in ((edges, 1, 0.85), (edges, 10, 0.85), (edges, 10, 0.5), (more, 10, 0.85)):
+        stored = jobs.restartable_pagerank(spark, graph_edges, workdir, rounds, damping).collect()
+        fresh = {r["user_id"]: r["rank"] for r in ranking.pagerank(graph_edges, rounds, damping).collect()}
+        assert {r["user_id"]: r["rank"] for r in stored} == fresh
+
+
 def _follow_rows(spark, rows):
     """Made-up follow rows: (follower, followee, followed_at, loaded_at) as ISO strings."""
     df = spark.createDataFrame(rows, "follower long, followee long, followed_at string, loaded_at string")
