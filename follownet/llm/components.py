@@ -43,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     pairs, before = staged(pairs.distinct(), "links"), None
     while True:
-        state = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum("v")).first()
+        state = pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.col("v").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return pairs.select(F.col("u").alias("node"), F.col("v").alias("component"))
         pairs, before = staged(_small_star(_large_star(pairs)), "links"), state
