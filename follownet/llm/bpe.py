@@ -32,7 +32,7 @@ from follownet.llm.staging import table
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Pieces whose tokens a worker remembers; beyond that it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 #: Symbols added to the transducer's window at a time.
 _STEP = 128

@@ -125,11 +125,22 @@ def mix_sources(documents: DataFrame, **settings) -> DataFrame:
     Sizes are word counts of ``text``; ``settings`` are those of
     :func:`allocate_copies`. The columns stay as they are.
     """
-    rows = documents.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("document")
+    # Only sizes are lined up; texts are joined to their copies, in partitions of no particular order.
+    keyed = documents.select(
+        F.struct("*").alias("document"),
+        F.xxhash64("doc_id", "source", "text").alias("k1"),
+        F.xxhash64(F.lit(1), "doc_id", "source", "text").alias("k2"),
     )
-    taken = allocate_copies(rows, **settings).where("copies > 0")
-    return taken.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    sizes = keyed.select("k1", "k2", "document.doc_id", "document.source", word_count(F.col("document.text")).alias("size"))
+    taken = allocate_copies(sizes, **settings).groupBy("k1", "k2").agg(
+        F.sum("copies").alias("all"), F.count(F.lit(1)).alias("rows")
+    )
+    # Equal rows share their copies; what doesn't divide evenly goes to the first of them.
+    turn = F.row_number().over(Window.partitionBy("k1", "k2").orderBy("k1"))
+    copies = F.floor(F.col("all") / F.col("rows")) + (turn <= F.col("all") % F.col("rows")).cast("long")
+    rows = keyed.join(taken.where("all > 0"), ["k1", "k2"]).select("document", copies.cast("int").alias("copies"))
+    repeated = rows.where("copies > 0").select("document", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select("document.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -217,3 +217,11 @@ def test_mix_meets_its_targets(documents):
         rows = [r for r in first.values() if r["source"] == source]
         assert abs(sum(r["size"] * r["copies"] for r in rows) - rows[0]["target"]) <= 180
         assert max(r["copies"] for r in rows) <= 2 and rows[0]["target"] <= 2 * rows[0]["source_size"] + 1e-6
+
+
+def test_the_mixed_corpus_has_each_row_as_often_as_it_is_taken(documents):
+    rows = documents([prose(i, 1 + i % 30) for i in range(100)] + [None])
+    rows = rows.unionByName(rows.where("doc_id < 20")).unionByName(rows.where("doc_id < 20"))
+    sized = rows.withColumn("size", mixing.word_count(F.col("text")))
+    expected = {r["doc_id"]: r["n"] for r in mixing.allocate_copies(sized).groupBy("doc_id").agg(F.sum("copies").alias("n")).collect() if r["n"]}
+    assert {r["doc_id"]: r["count"] for r in mixing.mix_sources(rows).groupBy("doc_id").count().collect()} == expected
