@@ -116,7 +116,8 @@ def fit_centroids(labelled: DataFrame, sample: int = SAMPLE, clusters: int = CLU
         .groupBy("lang")
         .agg(F.max("_draw").alias("_cut"))
     )
-    chosen = rows.join(cuts, "lang").where("_draw <= _cut AND text IS NOT NULL").select("lang", "text")
+    # One row for each language, as many as the model itself will hold.
+    chosen = rows.join(F.broadcast(cuts), "lang").where("_draw <= _cut AND text IS NOT NULL").select("lang", "text")
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
