@@ -16,11 +16,13 @@ Only link counts and the links that hold a group together leave a task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from follownet.llm.components import connected_components
 from follownet.llm.staging import staged, table
@@ -28,11 +30,15 @@ from follownet.llm.staging import staged, table
 #: Cosine from which two vectors are linked.
 THRESHOLD = 0.95
 
-#: First centers, vectors in a block, and points in a node that is not divided further, at most.
-CENTERS, BLOCK, LEAF = 128, 4096, 16
+#: First centers, at most, and nodes of one tree that are compared at once.
+CENTERS, TILE = 128, 64
+
+#: Blocks that all vectors are cut into, and the least and most vectors in one. A block is sent to
+#: every block near it, so more blocks would only move more data.
+BLOCKS, SMALLEST_BLOCK, LARGEST_BLOCK = 8, 2048, 131_072
 
 #: Rounding that a bound on distances has to allow for.
-_SLACK = 1e-9
+_SLACK = 1e-7
 
 
 def distance(cosine: np.ndarray | float) -> np.ndarray | float:
@@ -40,8 +46,8 @@ def distance(cosine: np.ndarray | float) -> np.ndarray | float:
     return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * cosine))
 
 
-def unit(vectors: list) -> np.ndarray:
-    rows = np.array([np.asarray(v, np.float64) for v in vectors])
+def unit(vectors: list | np.ndarray) -> np.ndarray:
+    rows = np.asarray([*vectors]).astype(np.float64)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -50,56 +56,90 @@ def nodes(vectors: np.ndarray, points: np.ndarray, radius: float) -> list[tuple[
 
     A node is its points, the center first, and the radius that covers them.
     """
+    if len(points) == 1:
+        return [(points, 0.0)]
     left, found = np.ones(len(points), bool), []
     for start in range(0, len(points), 256):
         ahead = vectors[points[start : start + 256]] @ vectors[points].T
         for i in np.flatnonzero(left[start : start + 256]):
             if left[start + i]:
-                apart = distance(ahead[i])
-                near = left & (apart <= radius)
+                near = left & (ahead[i] >= 1 - radius * radius / 2)
                 near[start + i] = False
                 members = np.flatnonzero(near)
-                found.append((points[np.r_[start + i, members]], float(apart[members].max(initial=0.0))))
+                found.append((points[np.r_[start + i, members]], float(distance(ahead[i][members].min(initial=1.0)))))
                 left[members] = left[start + i] = False
     return found
 
 
-def children(vectors: np.ndarray, node: tuple[np.ndarray, float], radius: float) -> list[tuple[np.ndarray, float]]:
-    """The nodes one level below; single points at the bottom."""
-    points, covering = node
-    if len(points) <= LEAF or covering < _SLACK:
-        return [(points[i : i + 1], 0.0) for i in range(len(points))]
-    return nodes(vectors, points, radius)
+@dataclass
+class CoverTree:
+    """The levels of a cover tree from the top, and its points in the order of the leaves.
+
+    A node has the place of its center among the points, the radius that covers
+    all below it, and the place of its first child in the next level. The
+    children of the last level are the points.
+    """
+
+    vectors: np.ndarray
+    centers: list[np.ndarray]
+    radii: list[np.ndarray]
+    first: list[np.ndarray]
 
+    def below(self, level: int, found: np.ndarray) -> np.ndarray:
+        """The children of the nodes ``found``."""
+        starts, sizes = self.first[level][found], np.diff(self.first[level])[found]
+        return np.repeat(starts - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum())
 
-def near_blocks(
-    a: np.ndarray, b: np.ndarray, level_a: list, level_b: list, bound: float, radius: float = 1.0, same: bool = False
+
+def cover_tree(vectors: np.ndarray, bound: float) -> tuple[np.ndarray, CoverTree]:
+    """A tree over unit ``vectors`` and the order in which it holds them.
+
+    The radii are halved down to half the distance of a link; below that, no
+    node could be told from its neighbours.
+    """
+    groups, levels, radius = [np.arange(len(vectors))], [], 1.0
+    while radius > distance(bound) / 2:
+        split = [nodes(vectors, points, radius) for points in groups]
+        levels.append((np.cumsum([0, *map(len, split)]), [r for found in split for _, r in found]))
+        groups = [points for found in split for points, _ in found]
+        radius /= 2
+    # Each node's center is the first of its points, and so the first leaf below it.
+    order, starts = np.concatenate(groups), np.cumsum([0, *map(len, groups)])
+    first = [f for f, _ in levels[1:]] + [starts]
+    centers = [starts[:-1]]
+    for children in reversed(first[:-1]):
+        centers.append(centers[-1][children[:-1]])
+    return order, CoverTree(vectors[order], centers[::-1], [np.array(r) for _, r in levels], first)
+
+
+def linked_points(
+    a: CoverTree, b: CoverTree, bound: float, level: int = 0, rows: np.ndarray | None = None, columns: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Points of either side and which of them are linked, from all node pairs that are near enough.
+    """Points of either tree and which of them are linked, from all node pairs that are near enough.
 
-    With ``same``, both sides are one and each link is found once.
+    Both trees are descended at once, some nodes of the one against all of the
+    other that are still near any of them.
     """
-    centers_b, radii_b = np.array([p[0] for p, _ in level_b]), np.array([r for _, r in level_b])
-    single_b = np.array([len(p) == 1 for p, _ in level_b])
-    for start in range(0, len(level_a), 1024):
-        part = level_a[start : start + 1024]
-        centers_a, radii_a = np.array([p[0] for p, _ in part]), np.array([r for _, r in part])
-        single_a = np.array([len(p) == 1 for p, _ in part])
-        cosines = a[centers_a] @ b[centers_b].T
-        near = distance(cosines) <= radii_a[:, None] + radii_b[None, :] + distance(bound) + _SLACK
-        if same:
-            near = np.triu(near, start)
-        both = near[np.ix_(single_a, single_b)] & (cosines[np.ix_(single_a, single_b)] >= bound)
-        if same:
-            both &= centers_a[single_a][:, None] != centers_b[single_b][None, :]
-        if both.any():
-            yield centers_a[single_a], centers_b[single_b], both
-        near[np.ix_(single_a, single_b)] = False
-        for i, j in zip(*np.nonzero(near)):
-            one = same and start + i == j
-            below = children(a, part[i], radius / 2)
-            other = below if one else children(b, level_b[j], radius / 2)
-            yield from near_blocks(a, b, below, other, bound, radius / 2, one)
+    bottom = level == len(a.centers)
+    if rows is None:
+        rows, columns = np.arange(len(a.centers[0])), np.arange(len(b.centers[0]))
+    centers = b.vectors[columns if bottom else b.centers[level][columns]].T
+    for start in range(0, len(rows), TILE):
+        tile = rows[start : start + TILE]
+        cosines = a.vectors[tile if bottom else a.centers[level][tile]] @ centers
+        if bottom:
+            near = cosines >= bound
+            if a is b:
+                near &= tile[:, None] != columns[None, :]
+        else:
+            apart = a.radii[level][tile][:, None] + (b.radii[level][columns] + distance(bound) + _SLACK)
+            near = cosines >= 1 - apart * apart / 2
+        in_a, in_b = near.any(1), near.any(0)
+        if bottom and in_a.any():
+            yield tile[in_a], columns[in_b], near[np.ix_(in_a, in_b)]
+        elif in_a.any():
+            below = a.below(level, tile[in_a]), b.below(level, columns[in_b])
+            yield from linked_points(a, b, bound, level + 1, *below)
 
 
 def holding(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,23 +164,42 @@ def holding(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(columns)
 
 
-def compare_blocks(blocks: pd.DataFrame, bound: float) -> Iterator[pd.DataFrame]:
-    """Links between one or two blocks: ``a, b`` for those that hold groups together, ``a, n`` for counts."""
+def _packed_block(rows: pd.DataFrame, bound: float) -> pd.DataFrame:
+    """One row for a block: its tree, and the ids and copies of its vectors."""
+    order, tree = cover_tree(unit(list(rows["embedding"])), bound)
+    return pd.DataFrame(
+        {
+            "block": rows["block"].iloc[:1],
+            "ids": [rows["id"].to_numpy()[order]],
+            "copies": [rows["copies"].to_numpy()[order]],
+            "vectors": [np.array([*rows["embedding"].iloc[order]]).tobytes()],
+            "centers": [tree.centers],
+            "radii": [tree.radii],
+            "first": [tree.first],
+        }
+    )
+
+
+def compare_blocks(blocks: pd.DataFrame, bound: float, kind: type = np.float32) -> Iterator[pd.DataFrame]:
+    """Links between one or two blocks: ``a, b`` for those that hold groups together, ``a, n`` for counts.
+
+    ``kind`` is the type of a vector's components.
+    """
     sides = []
-    for ids, copies, vectors in zip(blocks["ids"], blocks["copies"], blocks["vectors"]):
-        ids = np.asarray(ids)
-        rows = np.frombuffer(vectors, np.float32).reshape(len(ids), -1).astype(np.float64)
-        rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-        sides.append((ids, np.asarray(copies), rows, nodes(rows, np.arange(len(ids)), 1.0), np.zeros(len(ids), np.int64)))
-    (ids_a, copies_a, a, level_a, count_a), (ids_b, copies_b, b, level_b, count_b) = sides[0], sides[-1]
-    if a.shape[1] != b.shape[1]:
+    for row in blocks.itertuples():
+        vectors = unit(np.frombuffer(row.vectors, kind).reshape(len(row.ids), -1))
+        tree = CoverTree(vectors, list(row.centers), list(row.radii), list(row.first))
+        sides.append((np.asarray(row.ids), np.asarray(row.copies), tree, np.zeros(len(row.ids), np.int64)))
+    (ids_a, copies_a, a, count_a), (ids_b, copies_b, b, count_b) = sides[0], sides[-1]
+    if a.vectors.shape[1] != b.vectors.shape[1]:
         return
-    for in_a, in_b, linked in near_blocks(a, b, level_a, level_b, bound, same=len(sides) == 1):
-        np.add.at(count_a, in_a, linked @ copies_b[in_b])
-        np.add.at(count_b, in_b, copies_a[in_a] @ linked)
+    for in_a, in_b, linked in linked_points(a, b, bound):
+        count_a[in_a] += linked @ copies_b[in_b]
+        if a is not b:
+            count_b[in_b] += copies_a[in_a] @ linked
         row, column = holding(linked)
         yield pd.DataFrame({"a": ids_a[in_a[row]], "b": ids_b[in_b[column]], "n": 0})
-    for ids, _, _, _, count in sides:
+    for ids, _, _, count in sides:
         yield pd.DataFrame({"a": ids[count > 0], "b": ids[count > 0], "n": count[count > 0]})
 
 
@@ -167,14 +226,15 @@ def _blocks(vectors: DataFrame, bound: float) -> tuple[DataFrame, DataFrame]:
     cells.sort(key=lambda c: c["cell"])
 
     # Small cells share a block, large ones have several.
+    block_size = min(max(sum(c["n"] for c in cells) // BLOCKS, SMALLEST_BLOCK), LARGEST_BLOCK)
     groups, filled = [[]], 0
     for cell in cells:
-        if filled and filled + cell["n"] > BLOCK:
+        if filled and filled + cell["n"] > block_size:
             groups.append([])
             filled = 0
         groups[-1].append(cell)
         filled += cell["n"]
-    shares = [max(1, -(-sum(c["n"] for c in group) // BLOCK)) for group in groups]
+    shares = [max(1, -(-sum(c["n"] for c in group) // block_size)) for group in groups]
     firsts = np.cumsum([0, *shares])
     centers = [(n, v) for n, rows in by_size.items() for v in rows]
 
@@ -194,16 +254,12 @@ def _blocks(vectors: DataFrame, bound: float) -> tuple[DataFrame, DataFrame]:
     block = F.col("first") + F.pmod(F.xxhash64("id"), F.col("shares")).cast("int")
     parts = placed.join(F.broadcast(where), "cell").withColumn("block", block)
 
-    def packed(rows: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.concatenate([np.asarray(v, np.float32) for v in rows["embedding"]]).tobytes()
-        return pd.DataFrame(
-            {"block": rows["block"].iloc[:1], "ids": [rows["id"].tolist()], "copies": [rows["copies"].tolist()], "vectors": [vectors]}
-        )
-
     size = F.size("embedding")
     blocks = parts.withColumn("size", size).select("block", "size", "id", "copies", "embedding")
     blocks = blocks.groupBy("block", "size").applyInPandas(
-        packed, "block int, ids array<long>, copies array<long>, vectors binary"
+        lambda rows: _packed_block(rows, bound),
+        "block int, ids array<long>, copies array<long>, vectors binary, "
+        "centers array<array<long>>, radii array<array<double>>, first array<array<long>>",
     )
     members = where.select("region", F.explode(F.expr("sequence(first, first + shares - 1)")).alias("block")).distinct()
     pairs = (
@@ -222,11 +278,12 @@ def link_vectors(vectors: DataFrame, bound: float = THRESHOLD) -> DataFrame:
     number of vectors that ``a`` is linked to, with their copies.
     """
     blocks, pairs = _blocks(vectors, bound)
+    kind = np.float32 if vectors.schema["embedding"].dataType.elementType == T.FloatType() else np.float64
     sides = pairs.select("block", "with", F.explode(F.array_distinct(F.array("block", "with"))).alias("side"))
     gathered = blocks.withColumnRenamed("block", "side").join(sides, "side")
 
     def compared(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        found = list(compare_blocks(rows, bound))
+        found = list(compare_blocks(rows, bound, kind))
         return pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
 
     return gathered.groupBy("block", "with").applyInPandas(compared, "a long, b long, n long")

@@ -182,7 +182,7 @@ def test_components_of_long_chains(spark):
 
 
 def test_embedding_groups_equal_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(cover_tree, "BLOCK", 60)
+    monkeypatch.setattr(cover_tree, "LARGEST_BLOCK", 60)
     chosen = np.random.default_rng(4)
     centers = chosen.normal(size=(30, 16))
     vectors = (centers[chosen.integers(0, 30, 300)] + chosen.normal(size=(300, 16)) * 0.2).astype(np.float32)
