@@ -252,6 +252,20 @@ def pagerank_summary(result: PageRankResult) -> DataFrame:
     )
 
 
+def rank_by_follower_bucket(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """``min_followers, users, mean_rank, stddev_rank`` for follower counts of 0, 1, 2-3, 4-7 and so on.
+
+    A deviation below a billionth of the mean is rounding noise and given as 0.
+    """
+    bucket = F.expr("CASE WHEN followers = 0 THEN 0L ELSE shiftleft(1L, length(bin(followers)) - 1) END")
+    buckets = vertex_degrees(edges).select("user_id", bucket.alias("min_followers"))
+    found = buckets.join(ranks, "user_id").groupBy("min_followers").agg(
+        F.count(F.lit(1)).alias("users"), F.avg("rank").alias("mean_rank"), F.stddev_pop("rank").alias("spread")
+    )
+    spread = F.when(F.col("spread") < F.col("mean_rank") * 1e-9, 0.0).otherwise(F.col("spread"))
+    return found.select("min_followers", "users", "mean_rank", spread.alias("stddev_rank"))
+
+
 def dangling_mass_table(result: PageRankResult) -> DataFrame:
     """``round, dangling_mass, rank_sum`` for every round kept in ``result``."""
     spark = result.ranks.sparkSession
@@ -323,3 +337,12 @@ PAGERANK_ROUND_DELTAS_SQL = "WITH " + ",\n".join(pagerank_ctes(ROUNDS, DAMPING))
 FROM r{t} a JOIN r{t - 1} b USING (user_id)"""
     for t in range(1, ROUNDS + 1)
 )
+
+RANK_BY_FOLLOWER_BUCKET_SQL = (
+    "WITH "
+    + ",\n".join(pagerank_ctes(ROUNDS, DAMPING))
+    + f"""
+SELECT CASE WHEN n = 0 THEN 0 ELSE 1::BIGINT << (length(bin(n)) - 1) END AS min_followers, count(*) AS users,
+       avg(rank) AS mean_rank, CASE WHEN count(*) = 1 THEN 0.0 ELSE stddev_pop(rank) END AS stddev_rank
+FROM (SELECT r.rank, (SELECT count(*) FROM follows f WHERE f.followee = r.user_id) AS n FROM r{ROUNDS} r) GROUP BY 1"""
+)

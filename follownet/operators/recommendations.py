@@ -47,6 +47,7 @@ class Propagation:
     vertices: DataFrame  # user_id
     interested: DataFrame  # user_id, topic, topic_index, freq
     changed: list[int] = field(default_factory=list)  # rounds 1..rounds
+    reached: list[dict[str, int]] = field(default_factory=list)  # per round and topic, users with another's pair
     cached: list[DataFrame] = field(default_factory=list)  # per-user tables kept for the pick
 
     def release(self) -> None:
@@ -112,6 +113,10 @@ def propagate(
 
     done = store.committed()
     changed_counts: list[int] = []
+    reached: list[dict[str, int]] = []
+    others = F.col("src") != F.col("user_id")
+    metrics = [F.count_if("changed").alias("changed")]
+    metrics += [F.count_if(others & (F.col("topic") == topic)).alias(topic) for topic in TOPICS]
     for t in range(1, rounds + 1):
         if t in done:
             # Bucket counts depend on this run's settings; take them from this run's split.
@@ -121,16 +126,17 @@ def propagate(
             )
             values = done[t]
         elif changed_counts and changed_counts[-1] == 0:
-            values = {"changed": 0}
+            values = {"changed": 0, **reached[-1]}
         else:
             step = propagation_step(state, topic_edges)
-            state, values = store.save(t, step, [F.count_if("changed").alias("changed")])
+            state, values = store.save(t, step, metrics)
         changed_counts.append(int(values["changed"]))
+        reached.append({topic: int(values[topic]) for topic in TOPICS})
     candidates = state.select("user_id", "topic", "topic_index", "freq", "src")
     if rounds > 0:
         # The last state is materialized by the store; the edge table is no longer needed.
         topic_edges.unpersist()
-    return Propagation(candidates, users, interested, changed_counts, [degrees, interested])
+    return Propagation(candidates, users, interested, changed_counts, reached, [degrees, interested])
 
 
 def propagation_step(state: DataFrame, topic_edges: DataFrame) -> DataFrame:
@@ -219,6 +225,17 @@ def topic_influence(propagation: Propagation) -> DataFrame:
     return propagation.candidates.groupBy("topic", "src").agg(F.count(F.lit(1)).alias("reached_users"))
 
 
+def changed_recommendations(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``user_id, old_user, old_frequency, new_user, new_frequency`` where two results differ.
+
+    The values of a result that does not have the user are null.
+    """
+    old = old.select("user_id", F.col("recommended_user").alias("old_user"), F.col("post_frequency").alias("old_frequency"))
+    new = new.select("user_id", F.col("recommended_user").alias("new_user"), F.col("post_frequency").alias("new_frequency"))
+    same = F.col("old_user").eqNullSafe(F.col("new_user")) & F.col("old_frequency").eqNullSafe(F.col("new_frequency"))
+    return old.join(new, "user_id", "full").where(~same)
+
+
 def recommend(
     edges: DataFrame,
     profiles: DataFrame,

@@ -19,10 +19,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from follownet.functions.values import utc_date, zero_if_missing
+from follownet.operators.changes import change_order, is_change
 from follownet.settings import TOPICS
 from follownet.sources.commit_log import CommitLog
+from follownet.sources.tables import FOLLOW_CHANGES_SCHEMA
 
 _COMBINE = {"min": F.min, "max": F.max, "sum": F.sum}
 SNAPSHOT_PREFIX = "snapshot="
@@ -45,7 +48,7 @@ class MergeTable:
         directory: str,
         keys: list[str],
         merges: list[Merge],
-        input_schema: str | None = None,
+        input_schema: str | StructType | None = None,
     ):
         self.spark = spark
         self.keys = keys
@@ -175,6 +178,30 @@ class ProfileTable(MergeTable):
         return "user_id long, " + ", ".join(f"{t} double" for t in TOPICS)
 
 
+class FollowGraphTable(MergeTable):
+    """Who follows whom now, merged from deliveries of follows and unfollows.
+
+    An unfollowed pair keeps its latest change, so that an older follow that
+    arrives later does not bring it back; :meth:`current` leaves it out. Rows
+    with another action go to ``quarantine``.
+    """
+
+    def __init__(self, spark: SparkSession, directory: str):
+        merges = [Merge("latest", change_order(), "max")]
+        super().__init__(spark, f"{directory}/pairs", ["follower", "followee"], merges, FOLLOW_CHANGES_SCHEMA)
+        self.quarantine = CommitLog(spark, f"{directory}/quarantine")
+
+    def merge(self, batch_id: str, rows: DataFrame) -> bool:
+        key = f"{BATCH_PREFIX}{batch_id}"
+        if key not in self.quarantine.keys():
+            self.quarantine.write(key, rows.where(~is_change(F.col("action"))))
+        return super().merge(batch_id, rows.where(is_change(F.col("action"))))
+
+    def current(self) -> DataFrame:
+        """``follower, followee, change_seq`` of the pairs that are followed."""
+        return self.read().where("NOT latest.gone").select("follower", "followee", "latest.change_seq")
+
+
 def utc_month(ts: Column) -> Column:
     """The UTC calendar month of a timestamp, as ``yyyyMM``."""
     return F.date_format(utc_date(ts), "yyyyMM")

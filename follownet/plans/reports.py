@@ -12,14 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.operators import activity, approx, graph, lines, profiles, ranking, recommendations
+from follownet.operators import activity, approx, changes, graph, lines, profiles, ranking, recommendations, structure
 from follownet.plans import incremental, jobs
-from follownet.settings import DAMPING, INTEREST_THRESHOLD, ROUNDS, TOP_K
+from follownet.settings import DAMPING, INTEREST_THRESHOLD, ROUNDS, TOP_K, TOPICS
 from follownet.sources import fs
 from follownet.sources.edge_lines import integer_edges, malformed_edge_lines, text_edges
 from follownet.sources.profile_lines import parse_profile_lines, profile_line_rejects
+from follownet.sources.staging import staged
 from follownet.sources.tables import (
     read_edges,
+    read_follow_changes,
     read_follows,
     read_lines,
     read_topic_profiles,
@@ -103,6 +105,14 @@ def mutual_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.reciprocal_follows(_edges(spark, tables_dir))
 
 
+def sparse_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return structure.follow_chains(_edges(spark, tables_dir))
+
+
+def shared_audiences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return structure.audience_overlap(_edges(spark, tables_dir), TOP_K)
+
+
 # Approximate statistics --------------------------------------------------------
 
 
@@ -261,6 +271,10 @@ def rank_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.pagerank_summary(ranking.pagerank_rounds(_edges(spark, tables_dir), keep_history=False))
 
 
+def ranks_by_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.rank_by_follower_bucket(_edges(spark, tables_dir), ranks(spark, tables_dir))
+
+
 def resumable_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank whose rounds are committed as tables, so a rerun resumes.
 
@@ -303,6 +317,13 @@ def candidate_changes_per_round(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.createDataFrame(rows, "round int, changed long")
 
 
+def topic_reach_per_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and round, how many interested users hold a pair that came from someone else."""
+    reached = _propagation(spark, tables_dir).reached
+    rows = [(topic, t, found[topic]) for topic in TOPICS for t, found in enumerate(reached, 1)]
+    return spark.createDataFrame(rows, "topic string, round int, reached long")
+
+
 def poster_reach_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommendations.topic_influence(_propagation(spark, tables_dir))
 
@@ -390,10 +411,10 @@ def merged_profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read()
 
 
-def _run_stream(spark: SparkSession, tables_dir: str, name: str, start, read) -> DataFrame:
-    """Run a streaming query over the follow table until it has read everything."""
+def _run_stream(spark: SparkSession, tables_dir: str, name: str, start, read, table: str = "follows") -> DataFrame:
+    """Run a streaming query over a table until it has read everything."""
     paths = streams.StreamPaths.under(fs.new_scratch_dir(spark, name))
-    streams.run_until_done(start(spark, table_path(tables_dir, "follows"), paths))
+    streams.run_until_done(start(spark, table_path(tables_dir, table), paths))
     return read(spark, paths)
 
 
@@ -425,6 +446,46 @@ def streamed_new_followers_per_day(spark: SparkSession, tables_dir: str) -> Data
     )
 
 
+# Follows and unfollows ------------------------------------------------------------
+
+#: Recommendations are refreshed for the changes from this moment on.
+REFRESHED_FROM = "2025-12-01 00:00:00 UTC"
+
+
+def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_follow_changes(spark, table_path(tables_dir, "follow_changes"))
+
+
+def current_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change feed merged as one delivery into a table of who follows whom now."""
+    table = incremental.FollowGraphTable(spark, fs.new_scratch_dir(spark, "follow_graph"))
+    table.merge(fs.fingerprint(spark, table_path(tables_dir, "follow_changes")), _changes(spark, tables_dir))
+    return table.current()
+
+
+def current_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return structure.follow_components(changes.current_edges(_changes(spark, tables_dir)))
+
+
+def streamed_current_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _run_stream(
+        spark,
+        tables_dir,
+        "current_follower_counts",
+        streams.start_current_follower_counts,
+        streams.read_current_follower_counts,
+        "follow_changes",
+    )
+
+
+def refreshed_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose recommendation differs since the last refresh, written as Parquet and read back."""
+    feed, profile_rows = _changes(spark, tables_dir), _profiles(spark, tables_dir)
+    before = feed.where(F.col("changed_at") < F.expr(f"timestamp'{REFRESHED_FROM}'"))
+    old, new = (recommendations.recommend(changes.current_edges(rows), profile_rows) for rows in (before, feed))
+    return staged(recommendations.changed_recommendations(old, new), "refresh")
+
+
 # Reference SQL (DuckDB, over views ``follows`` and ``topic_profiles``) for the per-user summary.
 USER_GRAPH_SUMMARY_SQL = (
     "WITH "

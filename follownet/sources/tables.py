@@ -59,3 +59,20 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataFrame:
     if fmt == "parquet":
         return spark.read.schema(LINES_SCHEMA).parquet(path)
     raise ValueError(f"unknown line format {fmt!r}; use 'text' or 'parquet'")
+
+
+# The change feed: one row per delivered follow or unfollow, in any order.
+FOLLOW_CHANGES_SCHEMA = T.StructType(
+    [
+        T.StructField("change_seq", T.LongType()),
+        T.StructField("follower", T.LongType()),
+        T.StructField("followee", T.LongType()),
+        T.StructField("action", T.StringType()),
+        T.StructField("changed_at", T.TimestampType()),
+    ]
+)
+
+
+def read_follow_changes(spark: SparkSession, path: str) -> DataFrame:
+    """The feed of follows and unfollows with its declared schema."""
+    return spark.read.schema(FOLLOW_CHANGES_SCHEMA).parquet(path)

@@ -16,18 +16,22 @@ reader for the current result.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from follownet.functions.values import utc_date
+from follownet.operators.changes import change_order, is_change
 from follownet.plans.incremental import Merge, MergeTable
 from follownet.settings import TOP_K
 from follownet.sources import fs
 from follownet.sources.commit_log import CommitLog
-from follownet.sources.tables import FOLLOWS_SCHEMA
+from follownet.sources.tables import FOLLOW_CHANGES_SCHEMA, FOLLOWS_SCHEMA
 
 DEFAULT_LATENESS = "7 days"
 
@@ -241,3 +245,49 @@ def run_until_done(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def _follower_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """1, 0 or -1 followers more, from the latest change of one pair before and after its new rows."""
+    before = state.get if state.exists else None
+    found = [(int(seq), bool(gone)) for rows in batches for seq, gone in zip(rows["change_seq"], rows["gone"])]
+    after = max([*found, *([tuple(before)] if before else [])])
+    state.update(after)
+    change = int(not after[1]) - int(before is not None and not before[1])
+    yield pd.DataFrame({"followee": [key[1]], "change": [change]})
+
+
+def _current_counts_table(spark: SparkSession, paths: StreamPaths) -> MergeTable:
+    return MergeTable(
+        spark, paths.output, ["followee"], [Merge("change", F.col("change"), "sum")], "followee long, change long"
+    )
+
+
+def start_current_follower_counts(
+    spark: SparkSession, source: str, paths: StreamPaths, available_now: bool = True, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Current followers per followee from a feed of follows and unfollows, so counts also go down.
+
+    The state holds the latest change of each pair, so late and repeated rows
+    change nothing, and a hot followee's pairs are spread over all tasks. Each
+    batch adds its sums of followers won and lost.
+    """
+    reader = spark.readStream.schema(FOLLOW_CHANGES_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    changes = reader.parquet(fs.stream_source_path(spark, source)).where(is_change(F.col("action")))
+    moved = (
+        changes.select("follower", "followee", change_order().alias("latest"))
+        .select("follower", "followee", "latest.*")
+        .groupBy("follower", "followee")
+        .applyInPandasWithState(
+            _follower_changes, "followee long, change long", "change_seq long, gone boolean", "update", "NoTimeout"
+        )
+    )
+    return _start(moved.where("change != 0"), paths, _merged_writer(_current_counts_table(spark, paths)), available_now)
+
+
+def read_current_follower_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """``followee, followers`` as of the last committed batch, without those whom nobody follows any more."""
+    counts = _current_counts_table(spark, paths).read().where("change > 0")
+    return counts.withColumnRenamed("change", "followers")

@@ -9,12 +9,12 @@ import tempfile
 import duckdb
 import pytest
 
-from follownet.operators import activity, graph, lines, profiles, ranking, recommendations
+from follownet.operators import activity, changes, graph, lines, profiles, ranking, recommendations, structure
 from follownet.plans import incremental, jobs, reports
 from follownet.sources import profile_lines
 from follownet.sources.tables import read_edges
 
-TABLES = ("follows", "topic_profiles", "follow_lines", "profile_lines")
+TABLES = ("follows", "topic_profiles", "follow_lines", "profile_lines", "follow_changes")
 
 
 def ranks_from_fresh_rounds(spark, tables_dir):
@@ -82,6 +82,10 @@ CASES = [
     (reports.streamed_most_followed, graph.TOP_FOLLOWED_SQL),
     (reports.rank_movement_per_round, ranking.PAGERANK_ROUND_DELTAS_SQL),
     (reports.poster_reach_per_topic, recommendations.TOPIC_INFLUENCE_SQL),
+    (reports.current_graph, changes.CURRENT_EDGES_SQL),
+    (reports.streamed_current_followers, changes.CURRENT_FOLLOWER_COUNTS_SQL),
+    (reports.shared_audiences, structure.AUDIENCE_OVERLAP_SQL),
+    (reports.ranks_by_popularity, ranking.RANK_BY_FOLLOWER_BUCKET_SQL),
 ]
 
 
