@@ -178,9 +178,12 @@ def text_edge_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def integer_edge_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Integer edges and their quarantine written as Parquet; returns the edges read back."""
+    """Integer edges, their quarantine and the number of lines in each written as Parquet; returns the edges read back."""
     out = fs.new_scratch_dir(spark, "integer_edges")
-    jobs.ingest_edge_lines(spark, _edge_lines(spark, tables_dir), f"{out}/edges", f"{out}/quarantine")
+    counts = jobs.ingest_edge_lines(spark, _edge_lines(spark, tables_dir), f"{out}/edges", f"{out}/quarantine")
+    spark.createDataFrame([(counts["valid"], counts["quarantined"])], "valid long, quarantined long").write.parquet(
+        f"{out}/line_counts"
+    )
     return spark.read.parquet(f"{out}/edges")
 
 
@@ -384,7 +387,7 @@ def rank_and_recommend_from_text(spark: SparkSession, tables_dir: str) -> DataFr
     out = fs.new_scratch_dir(spark, "rank_and_recommend_text")
     return jobs.rank_and_recommend_text_job(
         spark,
-        table_path(tables_dir, "follow_lines"),
+        table_path(tables_dir, "graph_lines"),
         table_path(tables_dir, "profile_lines"),
         f"{out}/ranks",
         f"{out}/recommendations",
