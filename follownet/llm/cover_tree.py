@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from follownet.llm.components import connected_components
-from follownet.llm.staging import staged, table
+from follownet.operators.components import connected_components
+from follownet.sources.staging import staged, table
 
 #: Cosine from which two vectors are linked.
 THRESHOLD = 0.95

@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from follownet.llm.staging import table
+from follownet.sources.staging import table
 
 #: Bytes in an n-gram and dimensions of a vector.
 NGRAM, DIMENSIONS = 3, 4096

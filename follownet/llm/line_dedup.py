@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.llm.staging import table
+from follownet.sources.staging import table
 
 #: Lines in a run.
 RUN = 3

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from follownet.llm.staging import staged, table
+from follownet.sources.staging import staged, table
 
 #: Words in a shingle, bins in a fingerprint, and bits kept of a bin (4, so that a hex digit is a bin).
 SHINGLE_WORDS, BINS, BITS = 5, 256, 4

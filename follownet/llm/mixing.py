@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from follownet.llm.staging import staged, table
+from follownet.sources.staging import staged, table
 
 #: What a word is: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"

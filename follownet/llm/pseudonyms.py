@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.llm.staging import table
+from follownet.sources.staging import table
 
 #: Key of the permutations where none is given. Set your own to keep pseudonyms secret.
 KEY = "pseudonyms"

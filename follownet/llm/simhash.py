@@ -24,8 +24,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.llm.components import connected_components
-from follownet.llm.staging import staged, table
+from follownet.operators.components import connected_components
+from follownet.sources.staging import staged, table
 
 #: Shingles hashed at a time, which bounds the memory for very long texts.
 _CHUNK = 16_384

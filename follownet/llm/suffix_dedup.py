@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.llm.staging import staged, table
+from follownet.sources.staging import staged, table
 
 #: Bytes of the shortest passage that is removed, and of an anchor, a power of two.
 LENGTH, ANCHOR = 200, 64

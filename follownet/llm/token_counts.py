@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from follownet.llm.bpe import Remembered, Tokenizer, tokenizer_file
-from follownet.llm.staging import table
+from follownet.sources.staging import table
 
 #: Tokens above which a document counts as over the limit.
 TOKEN_LIMIT = 512

@@ -12,7 +12,6 @@ from tokenizers import Tokenizer as Library
 
 from follownet.llm import (
     bpe,
-    components,
     cover_tree,
     language,
     line_dedup,
@@ -23,6 +22,7 @@ from follownet.llm import (
     suffix_dedup,
     token_counts,
 )
+from follownet.operators import components
 
 WORDS = ["".join(random.Random(i).choices("abcdeé", k=1 + i % 7)) for i in range(200)]
 
