@@ -7,6 +7,11 @@ values get equal pseudonyms in all documents, different ones never meet, and a
 pseudonym is valid wherever the original was. An e-mail address is not a
 number; it gets a name made from a keyed hash, which links it in the same way.
 
+Numbers often stand side by side, like a card and its expiry date. Whether some
+of their digits are a card is only known from the checksum, so a text's valid
+cards are looked up first, from every place where one can begin, and only these
+are then matched.
+
 Everything is Spark expressions: the matches are cut out of a text, replaced
 one by one, and put back between the pieces that stood around them.
 """
@@ -28,12 +33,21 @@ ROUNDS = 10
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "ipv4": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
-    "date": r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])",
-    "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])",
-    "phone": r"(?<![\d-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])",
+    "date": r"(?<!\d)\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)",
+    "ssn": r"(?<!\d)(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?!\d)",
+    "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
 }
 
+#: Digits that may be a card, in any groups.
+CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
+
+#: Cards as they are printed: in one piece, or from an issuer's first digits on in groups of four or
+#: of 4-6-5, 4-6-4, 4-5-6, 4-3-3-3 or 6-13 digits. A lookahead, as one may begin within another.
+_PRINTED_CARD = (
+    r"(?<!\d)(?=(\d{13,19}(?!\d)|(?=[3-6]|2[2-7])(?:\d{4}(?:[ -]\d{4}){2}[ -](?:\d{4}[ -]\d{1,3}(?!\d)|\d{1,4}(?!\d))"
+    r"|\d{4}[ -](?:\d{6}[ -]\d{4,5}|\d{5}[ -]\d{6}|\d{3}[ -]\d{3}[ -]\d{3})(?!\d)|\d{6}[ -]\d{13}(?!\d))))"
+)
+
 #: Days in 400 years of the Gregorian calendar, 189 * 773, which then repeats.
 _DAY_FACTORS = (189, 773)
 
@@ -166,23 +180,55 @@ def _phone(match: Column, key: str) -> Column:
 _PSEUDONYMS = {"email": _email, "ipv4": _ipv4, "date": _date, "ssn": _ssn, "card": _card, "phone": _phone}
 
 
+def _with_cards(pattern: Column, cards: Column) -> Column:
+    """``pattern`` or any of ``cards``, the first ones first."""
+    either = F.concat(F.lit(r"|(?<!\d)(?:"), F.array_join(cards, "|"), F.lit(r")(?!\d)"))
+    return F.when(F.size(cards) > 0, F.concat(pattern, either)).otherwise(pattern)
+
+
+def _text_pattern(text: Column) -> Column:
+    """What to look for in ``text``: all patterns, and the valid cards that it holds.
+
+    Four groups of four digits are a card even if a fifth group, such as a
+    security code, would make a longer one. Digits in unusual groups are a card
+    if all that stand together are one, apart from values found otherwise.
+    """
+
+    def valid(cards: Column) -> Column:
+        return F.array_distinct(F.filter(cards, lambda c: _checksum(_digits(c)) % 10 == 0))
+
+    others = F.lit("|".join(PATTERNS.values()))
+    printed = F.regexp_extract_all(text, F.lit(_PRINTED_CARD), F.lit(1))
+    sixteen = F.filter(F.transform(printed, lambda c: F.regexp_extract(c, r"^\d{4}(?:[ -]\d{4}){3}", 0)), lambda c: c != "")
+    known = F.transform(F.array(valid(F.concat(sixteen, printed))), lambda cards: _with_cards(others, cards))
+
+    def with_unusual(pattern: Column) -> Column:
+        rest = F.regexp_replace(text, pattern, F.lit("x"))
+        return _with_cards(pattern, valid(F.regexp_extract_all(rest, F.lit(CARD), F.lit(0))))
+
+    whole = F.get(F.transform(known, with_unusual), 0)
+    return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), whole).otherwise(others)
+
+
 def pseudonymize(documents: DataFrame, key: str = KEY) -> DataFrame:
     """``documents`` with the personal data in ``text`` replaced; adds ``n_replaced``.
 
     What has the pattern of a number or a date, but isn't a valid one, stays as
     it is. A null text stays null and has nothing replaced.
     """
-    pattern = "|".join(PATTERNS.values())
+    patterns = PATTERNS | {"card": CARD}
 
     def pseudonym(match: Column) -> Column:
-        found = [F.when(match.rlike(f"^(?:{PATTERNS[kind]})$"), f(match, key)) for kind, f in _PSEUDONYMS.items()]
+        found = [F.when(match.rlike(f"^(?:{patterns[kind]})$"), f(match, key)) for kind, f in _PSEUDONYMS.items()]
         return F.coalesce(*found, match)
 
     columns = [c for c in documents.columns if c != "n_replaced"]
-    cut = documents.select(
-        *columns, F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("_found")
-    ).select("*", F.transform("_found", pseudonym).alias("_put"))
-    pieces = F.split("text", pattern, -1)
+    cut = (
+        documents.select(*columns, _text_pattern(F.col("text")).alias("_pattern"))
+        .select("*", F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)).alias("_found"))
+        .select("*", F.transform("_found", pseudonym).alias("_put"))
+    )
+    pieces = F.split("text", F.col("_pattern"), -1)
     whole = F.array_join(
         F.flatten(F.zip_with(pieces, "_put", lambda piece, put: F.array(piece, F.coalesce(put, F.lit(""))))), ""
     )

@@ -152,6 +152,19 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert pseudonyms.pseudonymize(days).select("text").distinct().count() == 2000
 
 
+def test_pseudonyms_of_values_side_by_side(spark):
+    # All of these are made up for the test.
+    card, ssn, phone, date = "4111 1111 1111 1111", "123-45-6789", "555-123-4567", "2024-02-29"
+    texts = [card, ssn, phone, date, "4689387053447877", "3782 822463 10005", "6222 0212 3456 7890 128"]
+    shapes = ["{0} 12/26", "{0} 123", "{0}-123", "2024 {0}", "42 {4}", "42-{4}", "4711 {1}", "4711-{1}", "{2} {3}", "{3} {2}"]
+    shapes += ["{0} {0} {4}", "{1} {0} {3}", "{5} 1234", "7 {6}", "{0} 10.0.0", "1234 1234 1234 1234 {1}", "000-12-{3}"]
+    rows = spark.createDataFrame(list(enumerate(texts + [s.format(*texts) for s in shapes])), "doc_id long, text string")
+    found = [r["text"] for r in pseudonyms.pseudonymize(rows).orderBy("doc_id").collect()]
+    alone = found[: len(texts)]
+    assert all(a != b for a, b in zip(alone, texts))
+    assert found[len(texts) :] == [s.format(*alone) for s in shapes]
+
+
 def reachable(near: np.ndarray) -> list[int]:
     labels = np.arange(len(near))
     while True:
