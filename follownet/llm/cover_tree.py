@@ -170,6 +170,7 @@ def _packed_block(rows: pd.DataFrame, bound: float) -> pd.DataFrame:
     return pd.DataFrame(
         {
             "block": rows["block"].iloc[:1],
+            "size": rows["size"].iloc[:1],
             "ids": [rows["id"].to_numpy()[order]],
             "copies": [rows["copies"].to_numpy()[order]],
             "vectors": [np.array([*rows["embedding"].iloc[order]]).tobytes()],
@@ -183,7 +184,7 @@ def _packed_block(rows: pd.DataFrame, bound: float) -> pd.DataFrame:
 def compare_blocks(blocks: pd.DataFrame, bound: float, kind: type = np.float32) -> Iterator[pd.DataFrame]:
     """Links between one or two blocks: ``a, b`` for those that hold groups together, ``a, n`` for counts.
 
-    ``kind`` is the type of a vector's components.
+    All vectors have the same length. ``kind`` is the type of a vector's components.
     """
     sides = []
     for row in blocks.itertuples():
@@ -191,8 +192,6 @@ def compare_blocks(blocks: pd.DataFrame, bound: float, kind: type = np.float32)
         tree = CoverTree(vectors, list(row.centers), list(row.radii), list(row.first))
         sides.append((np.asarray(row.ids), np.asarray(row.copies), tree, np.zeros(len(row.ids), np.int64)))
     (ids_a, copies_a, a, count_a), (ids_b, copies_b, b, count_b) = sides[0], sides[-1]
-    if a.vectors.shape[1] != b.vectors.shape[1]:
-        return
     for in_a, in_b, linked in linked_points(a, b, bound):
         count_a[in_a] += linked @ copies_b[in_b]
         if a is not b:
@@ -204,7 +203,7 @@ def compare_blocks(blocks: pd.DataFrame, bound: float, kind: type = np.float32)
 
 
 def _blocks(vectors: DataFrame, bound: float) -> tuple[DataFrame, DataFrame]:
-    """Distinct vectors in blocks, and the pairs of blocks that can hold links."""
+    """Distinct vectors in blocks, one row for each length in a block, and the pairs of blocks that can hold links."""
     spark = vectors.sparkSession
     sample = vectors.orderBy(F.xxhash64("embedding"), "embedding").limit(CENTERS).select("embedding").toPandas()
     by_size = {n: unit(list(rows)) for n, rows in sample["embedding"].groupby(sample["embedding"].map(len))}
@@ -258,7 +257,7 @@ def _blocks(vectors: DataFrame, bound: float) -> tuple[DataFrame, DataFrame]:
     blocks = parts.withColumn("size", size).select("block", "size", "id", "copies", "embedding")
     blocks = blocks.groupBy("block", "size").applyInPandas(
         lambda rows: _packed_block(rows, bound),
-        "block int, ids array<long>, copies array<long>, vectors binary, "
+        "block int, size int, ids array<long>, copies array<long>, vectors binary, "
         "centers array<array<long>>, radii array<array<double>>, first array<array<long>>",
     )
     members = where.select("region", F.explode(F.expr("sequence(first, first + shares - 1)")).alias("block")).distinct()
@@ -283,10 +282,12 @@ def link_vectors(vectors: DataFrame, bound: float = THRESHOLD) -> DataFrame:
     gathered = blocks.withColumnRenamed("block", "side").join(sides, "side")
 
     def compared(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        found = list(compare_blocks(rows, bound, kind))
+        # Of two blocks, only one may hold vectors of this length.
+        alone = key[0] != key[1] and len(rows) == 1
+        found = [] if alone else list(compare_blocks(rows, bound, kind))
         return pd.concat(found) if found else pd.DataFrame({"a": [], "b": [], "n": []}, dtype="int64")
 
-    return gathered.groupBy("block", "with").applyInPandas(compared, "a long, b long, n long")
+    return gathered.groupBy("block", "with", "size").applyInPandas(compared, "a long, b long, n long")
 
 
 def _comparable(embedding: Column) -> Column:

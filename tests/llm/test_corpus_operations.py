@@ -211,6 +211,21 @@ def test_embedding_groups_equal_all_pairs(spark, monkeypatch):
     assert [r["component_id"] for r in found] == [*reachable(near), *range(300, 300 + len(odd))]
 
 
+@pytest.mark.parametrize("smallest", [cover_tree.SMALLEST_BLOCK, 20])
+def test_embeddings_of_other_lengths_leave_links_as_they_are(spark, monkeypatch, smallest):
+    monkeypatch.setattr(cover_tree, "SMALLEST_BLOCK", smallest)
+    chosen = np.random.default_rng(5)
+    centers = chosen.normal(size=(10, 16))
+    vectors = (centers[chosen.integers(0, 10, 200)] + chosen.normal(size=(200, 16)) * 0.1).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(200, [1.0] * 8), (201, [1.0] * 7 + [1.1]), (202, [1.0] * 5)]
+    found = cover_tree.group_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>"))
+    found = found.orderBy("vec_id").collect()
+    unit = cover_tree.unit(list(vectors))
+    near = unit @ unit.T >= 0.95
+    assert [r["n_links"] for r in found] == [*(near.sum(1) - 1).tolist(), 1, 1, 0]
+    assert [r["component_id"] for r in found] == [*reachable(near), 200, 200, 202]
+
+
 def test_lines_stay_where_they_first_occur(documents):
     texts = ["a\nb\nc\nd", "x\na\nb\nc\nd\ny", "b\nc\nd", "a\nb", "r\nr\nr\nr\nr", None]
     rows = line_dedup.remove_repeated_lines(documents(texts)).orderBy("doc_id").collect()
