@@ -7,6 +7,11 @@ values get equal pseudonyms in all documents, different ones never meet, and a
 pseudonym is valid wherever the original was. An e-mail address is not a
 number; it gets a name made from a keyed hash, which links it in the same way.
 
+Dates are found as ``2024-02-29`` and with the day first, as ``29.02.2024``,
+``29/2/2024`` or ``29-02-2024``; phone numbers in groups of 3-3-4 digits, and in
+any groups after ``+`` and a country code. Dates with the month first or as a
+word, and other phone numbers without a country code, are not told from text.
+
 Numbers often stand side by side, like a card and its expiry date. Whether some
 of their digits are a card is only known from the checksum, so a text's valid
 cards are looked up first, from every place where one can begin, and only these
@@ -34,10 +39,18 @@ PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "ipv4": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<!\d)\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)",
+    "day_first": r"(?<!\d)(?:0?[1-9]|[12]\d|3[01])(?:\.(?:0?[1-9]|1[0-2])\.|/(?:0?[1-9]|1[0-2])/|-(?:0?[1-9]|1[0-2])-)\d{4}(?!\d)",
     "ssn": r"(?<!\d)(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?!\d)",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
 }
 
+#: Up to 15 digits after a plus sign, but none of another value that follows.
+_NEXT_VALUE = "|".join([*(PATTERNS[kind] for kind in ("date", "day_first", "ssn", "phone")), r"(?<!\d)(?:\d{4}[ -]?){3}\d{4}"])
+PATTERNS["international"] = rf"(?<![\w+])\+(?=[1-9])(?:[ ()./-]{{0,2}}(?!{_NEXT_VALUE})\d){{8,15}}(?!\d)"
+
+#: Country codes, of which none begins another.
+_COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 #: Digits that may be a card, in any groups.
 CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
 
@@ -131,14 +144,27 @@ def _ipv4(match: Column, key: str) -> Column:
     return F.when(F.forall(parts, lambda p: p < 256), F.get(moved, 0))
 
 
-def _date(match: Column, key: str) -> Column:
+def _moved_day(day: Column, key: str) -> Column:
     """Moves a date within the 400 years that began with 1800, or with 400 years more or less."""
-    day = F.try_to_date(match, "yyyy-MM-dd")
     span = F.lit(_DAY_FACTORS[0] * _DAY_FACTORS[1])
     since = F.datediff(day, F.lit("1800-01-01").cast("date")).cast("long")
     place = F.pmod(since, span)
     moved = _permuted(place, *_DAY_FACTORS, key, "date") + since - place
-    return F.date_format(F.date_add(F.lit("1800-01-01").cast("date"), moved.cast("int")), "yyyy-MM-dd")
+    return F.date_add(F.lit("1800-01-01").cast("date"), moved.cast("int"))
+
+
+def _date(match: Column, key: str) -> Column:
+    return F.date_format(_moved_day(F.try_to_date(match, "yyyy-MM-dd"), key), "yyyy-MM-dd")
+
+
+def _day_first(match: Column, key: str) -> Column:
+    """Keeps the separator, and leading zeros where the date is written in full."""
+    day = F.try_to_date(F.translate(match, "/-", ".."), "d.M.yyyy")
+    moved = F.transform(
+        F.array(_moved_day(day, key)),
+        lambda d: F.when(F.length(match) == 10, F.date_format(d, "dd.MM.yyyy")).otherwise(F.date_format(d, "d.M.yyyy")),
+    )
+    return F.replace(F.get(moved, 0), F.lit("."), F.regexp_extract(match, "[./-]", 0))
 
 
 def _ssn(match: Column, key: str) -> Column:
@@ -177,7 +203,25 @@ def _phone(match: Column, key: str) -> Column:
     return F.get(F.transform(F.array(moved), lambda d: _refilled(match, d)), 0)
 
 
-_PSEUDONYMS = {"email": _email, "ipv4": _ipv4, "date": _date, "ssn": _ssn, "card": _card, "phone": _phone}
+def _international(match: Column, key: str) -> Column:
+    """Moves all digits after the country code."""
+    digits = _digits(match)
+    country = F.regexp_extract(digits, _COUNTRY, 0)
+    own = F.substr(digits, F.length(country) + 1, F.length(digits))
+    moved = F.concat(country, _permuted_digits(own, key, "phone"))
+    return F.get(F.transform(F.array(moved), lambda d: _refilled(match, d)), 0)
+
+
+_PSEUDONYMS = {
+    "email": _email,
+    "ipv4": _ipv4,
+    "date": _date,
+    "day_first": _day_first,
+    "ssn": _ssn,
+    "card": _card,
+    "phone": _phone,
+    "international": _international,
+}
 
 
 def _with_cards(pattern: Column, cards: Column) -> Column:

@@ -165,6 +165,20 @@ def test_pseudonyms_of_values_side_by_side(spark):
     assert found[len(texts) :] == [s.format(*alone) for s in shapes]
 
 
+def test_pseudonyms_of_european_dates_and_phones(spark):
+    # All of these are made up for the test.
+    texts = ["2024-02-29", "29.02.2024", "29/02/2024", "29-2-2024", "+49 30 1234567", "+49301234567", "+33 1 23 45 67 89"]
+    texts += ["555-123-4567", "+1 555-123-4567", "+15551234567", "30.02.2024", "+49 30 1234567 29.02.2024", "+49 30 1234567 555-123-4567"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["text"] for r in pseudonyms.pseudonymize(rows).orderBy("doc_id").collect()]
+    year, month, day = found[0].split("-")
+    assert found[0] != texts[0] and found[1:4] == [f"{day}.{month}.{year}", f"{day}/{month}/{year}", f"{int(day)}-{int(month)}-{year}"]
+    assert found[4].replace(" ", "") == found[5] != texts[5] and found[5][:3] == "+49"
+    assert found[6] != texts[6] and [len(part) for part in found[6].split()] == [3, 1, 2, 2, 2, 2] and found[6][:3] == "+33"
+    assert found[8] == "+1 " + found[7] and found[9] == "+1" + found[7].replace("-", "")
+    assert found[10:] == [texts[10], f"{found[4]} {found[1]}", f"{found[4]} {found[7]}"]
+
+
 def reachable(near: np.ndarray) -> list[int]:
     labels = np.arange(len(near))
     while True:
