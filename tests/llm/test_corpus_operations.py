@@ -136,6 +136,16 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.identify_language(odd, model).collect()} == {language.UNKNOWN}
 
 
+@pytest.mark.parametrize("left_out", ["en", "fr"])
+def test_texts_in_an_unlearned_language_of_the_same_script_are_unknown(spark, data_root, left_out):
+    texts = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    model = language.fit_centroids(texts.where(F.col("lang") != left_out))
+    unknown = F.avg((F.col("lang_pred") == language.UNKNOWN).cast("int")).alias("unknown")
+    found = language.identify_language(texts, model).groupBy((F.col("lang") == left_out).alias("new")).agg(unknown).collect()
+    shares = {r["new"]: r["unknown"] for r in found}
+    assert shares[True] > 0.8 and shares[False] == 0
+
+
 def test_pseudonyms_keep_format_and_link_equal_values(spark):
     # All of these are made up for the test.
     texts = [
