@@ -24,9 +24,6 @@ from follownet.sources.staging import staged, table
 #: Words in a shingle, bins in a fingerprint, and bits kept of a bin (4, so that a hex digit is a bin).
 SHINGLE_WORDS, BINS, BITS = 5, 256, 4
 
-#: Likeness from which two texts count as near duplicates.
-NEAR = 0.8
-
 _RANDOM = np.random.default_rng(2**31 - 1)
 _FACTORS = _RANDOM.integers(1 << 62, 1 << 63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
 _DONORS = np.array([_RANDOM.permutation(BINS) for _ in range(BINS)])
