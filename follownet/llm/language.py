@@ -32,8 +32,8 @@ CLUSTERS = 4
 #: Cosine below which a text is too far from every centroid to be in any known language, and the
 #: length from which it holds. A shorter text has fewer n-grams in common with any centroid, so for
 #: it the bound falls with the square root of its length. With English, French, German or Spanish left
-#: out of the model in turn, about nine in ten texts in that language are below the bound, and none in
-#: the others.
+#: out of the model in turn, about nine in ten texts in that language are below the bound. Of the others,
+#: only texts that repeat a single made-up word may be.
 LEAST_SIMILARITY, FULL_LENGTH = 0.22, 400
 
 #: What texts without a language are called.
