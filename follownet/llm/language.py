@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from follownet.functions.text import evaluated_once
 from follownet.sources.staging import table
 
 #: Bytes in an n-gram and dimensions of a vector.
@@ -156,8 +157,10 @@ def identify_language(documents: DataFrame, model: Centroids, least: float = LEA
 
     kept = [c for c in documents.columns if c not in ("lang_pred", "score")]
     found = documents.select(*kept, identified("text").alias("_found"), _least_score(least).alias("_bound"))
-    language = F.when(F.col("_found.score") < F.col("_bound"), UNKNOWN).otherwise(F.col("_found.lang_pred"))
-    return found.select(*kept, language.alias("lang_pred"), "_found.score")
+    # A generator, so that a later filter on the language does not identify it once more.
+    found = found.select(*kept, "_bound", evaluated_once(F.col("_found")))
+    language = F.when(F.col("score") < F.col("_bound"), UNKNOWN).otherwise(F.col("lang_pred"))
+    return found.select(*kept, language.alias("lang_pred"), "score")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

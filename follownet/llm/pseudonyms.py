@@ -28,15 +28,15 @@ from pyspark.sql import functions as F
 
 from follownet.sources.staging import table
 
-#: Key of the permutations where none is given. Set your own to keep pseudonyms secret.
-KEY = "pseudonyms"
+#: Key of the report at the end, which anyone can read here. Pseudonyms that must stay secret need another.
+REPORT_KEY = "pseudonyms"
 
 #: Rounds of the permutation, an even number.
 ROUNDS = 10
 
 #: What is looked for, in the order in which it is tried.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![\w.%+-])[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ipv4": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<!\d)\d{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?!\d)",
     "day_first": r"(?<!\d)(?:0?[1-9]|[12]\d|3[01])(?:\.(?:0?[1-9]|1[0-2])\.|/(?:0?[1-9]|1[0-2])/|-(?:0?[1-9]|1[0-2])-)\d{4}(?!\d)",
@@ -61,8 +61,9 @@ _PRINTED_CARD = (
     r"|\d{4}[ -](?:\d{6}[ -]\d{4,5}|\d{5}[ -]\d{6}|\d{3}[ -]\d{3}[ -]\d{3})(?!\d)|\d{6}[ -]\d{13}(?!\d))))"
 )
 
-#: Days in 400 years of the Gregorian calendar, 189 * 773, which then repeats.
-_DAY_FACTORS = (189, 773)
+#: Periods in which dates are moved: from which year on, and two factors of their number of days. In between,
+#: one lasts 400 years, after which the calendar repeats. The first and last are shorter, so years keep four digits.
+_FIRST, _MIDDLE, _LAST = (1, 13, 5591), (200, 189, 773), (9800, 184, 397)
 
 _TENS = [10**i for i in range(19)]
 
@@ -145,12 +146,20 @@ def _ipv4(match: Column, key: str) -> Column:
 
 
 def _moved_day(day: Column, key: str) -> Column:
-    """Moves a date within the 400 years that began with 1800, or with 400 years more or less."""
-    span = F.lit(_DAY_FACTORS[0] * _DAY_FACTORS[1])
-    since = F.datediff(day, F.lit("1800-01-01").cast("date")).cast("long")
-    place = F.pmod(since, span)
-    moved = _permuted(place, *_DAY_FACTORS, key, "date") + since - place
-    return F.date_add(F.lit("1800-01-01").cast("date"), moved.cast("int"))
+    """Moves a date of the years 1 to 9999 within its period; others give null."""
+
+    def begin(year: int) -> Column:
+        return F.make_date(F.lit(year), F.lit(1), F.lit(1))
+
+    def of_period(first, middle, last) -> Column:
+        return F.when(day < begin(_MIDDLE[0]), first).when(day < begin(_LAST[0]), middle).otherwise(last)
+
+    since = F.datediff(day, begin(_MIDDLE[0]))
+    repeated = F.date_add(begin(_MIDDLE[0]), since - since % (_MIDDLE[1] * _MIDDLE[2]))
+    start = of_period(begin(_FIRST[0]), repeated, begin(_LAST[0]))
+    low, high = (of_period(*map(F.lit, factors)).cast("long") for factors in list(zip(_FIRST, _MIDDLE, _LAST))[1:])
+    moved = _permuted(F.datediff(day, start).cast("long"), low, high, key, "date")
+    return F.when(day >= begin(_FIRST[0]), F.date_add(start, moved.cast("int")))
 
 
 def _date(match: Column, key: str) -> Column:
@@ -254,9 +263,13 @@ def _text_pattern(text: Column) -> Column:
     return F.when(text.rlike(r"\d(?:[ -]?\d){12}"), whole).otherwise(others)
 
 
-def pseudonymize(documents: DataFrame, key: str = KEY) -> DataFrame:
+def pseudonymize(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with the personal data in ``text`` replaced; adds ``n_replaced``.
 
+    Whoever has the ``key`` can undo the pseudonyms. It is part of the query
+    plan, so it may appear in the session's event logs and web page, which must
+    then be kept as secret as the texts.
+
     What has the pattern of a number or a date, but isn't a valid one, stays as
     it is. A null text stays null and has nothing replaced.
     """
@@ -284,4 +297,4 @@ def pseudonymize(documents: DataFrame, key: str = KEY) -> DataFrame:
 
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text of ``documents`` with pseudonyms, and how many it holds."""
-    return pseudonymize(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return pseudonymize(table(spark, tables_dir, "documents").select("doc_id", "text"), REPORT_KEY)

@@ -44,7 +44,7 @@ def test_every_operation_takes_odd_and_empty_tables(spark, documents, data_root)
         "next": minhash.compare_with_next,
         "groups": lambda d: simhash.group_near_duplicates(simhash.simhash(d)),
         "language": lambda d: language.identify_language(d, model),
-        "pseudonyms": pseudonyms.pseudonymize,
+        "pseudonyms": lambda d: pseudonyms.pseudonymize(d, "key"),
         "ids": lambda d: bpe.encode_texts(d, path),
         "tokens": lambda d: token_counts.count_tokens(d, path),
     }
@@ -154,12 +154,30 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
         ("4689387053447878 2023-02-30 999.1.1.1 000-12-3456", ""),
     ]
     rows = spark.createDataFrame([(i, t) for i, pair in enumerate(texts) for t in pair], "doc_id long, text string")
-    a, b, c, d, same, _ = (r["text"] for r in pseudonyms.pseudonymize(rows).collect())
+    a, b, c, d, same, _ = (r["text"] for r in pseudonyms.pseudonymize(rows, "key").collect())
     assert a.rpartition(" ")[2] == b.split()[0].replace("-", "") != "4689387053447877"
     assert sum(sum(divmod(int(x) * (1 + i % 2), 10)) for i, x in enumerate(reversed(a[-16:]))) % 10 == 0
     assert same == texts[2][0] and "mail5" not in c and "123-45-6789" not in d
-    days = spark.range(2000).select(F.date_format(F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
-    assert pseudonyms.pseudonymize(days).select("text").distinct().count() == 2000
+
+
+def test_every_date_moves_to_another_of_the_same_form(spark):
+    # The first and last years, and a middle period with leap days at its ends.
+    spans = [("0001-01-01", "0199-12-31"), ("1800-01-01", "2199-12-31"), ("9800-01-01", "9999-12-31")]
+    for first, last in spans:
+        days = spark.sql(f"SELECT explode(sequence(DATE '{first}', DATE '{last}')) AS day").repartition(8)
+        days = days.select(F.date_format("day", "yyyy-MM-dd").alias("text"))
+        moved = pseudonyms.pseudonymize(days, "key").agg(
+            F.count_distinct("text"), F.min("text"), F.max("text"), F.max(F.length("text"))
+        )
+        assert list(moved.first()) == [days.count(), first, last, 10]
+
+
+@pytest.mark.parametrize("repeated", ["{}.x", "a{}", "{}1", "{}1-", "{}(1", "{}+1 ", "{}1.", "{}4111 1111 "])
+def test_pseudonyms_take_very_long_runs(spark, repeated):
+    # Made up: endless addresses and numbers.
+    text = "x@y" + repeated.format("") * 100_000 + " 10.0.0.1"
+    found = pseudonyms.pseudonymize(spark.createDataFrame([(text,)], "text string"), "key").first()
+    assert not found["text"].endswith(" 10.0.0.1")
 
 
 def test_pseudonyms_of_values_side_by_side(spark):
@@ -169,7 +187,7 @@ def test_pseudonyms_of_values_side_by_side(spark):
     shapes = ["{0} 12/26", "{0} 123", "{0}-123", "2024 {0}", "42 {4}", "42-{4}", "4711 {1}", "4711-{1}", "{2} {3}", "{3} {2}"]
     shapes += ["{0} {0} {4}", "{1} {0} {3}", "{5} 1234", "7 {6}", "{0} 10.0.0", "1234 1234 1234 1234 {1}", "000-12-{3}"]
     rows = spark.createDataFrame(list(enumerate(texts + [s.format(*texts) for s in shapes])), "doc_id long, text string")
-    found = [r["text"] for r in pseudonyms.pseudonymize(rows).orderBy("doc_id").collect()]
+    found = [r["text"] for r in pseudonyms.pseudonymize(rows, "key").orderBy("doc_id").collect()]
     alone = found[: len(texts)]
     assert all(a != b for a, b in zip(alone, texts))
     assert found[len(texts) :] == [s.format(*alone) for s in shapes]
@@ -180,7 +198,7 @@ def test_pseudonyms_of_european_dates_and_phones(spark):
     texts = ["2024-02-29", "29.02.2024", "29/02/2024", "29-2-2024", "+49 30 1234567", "+49301234567", "+33 1 23 45 67 89"]
     texts += ["555-123-4567", "+1 555-123-4567", "+15551234567", "30.02.2024", "+49 30 1234567 29.02.2024", "+49 30 1234567 555-123-4567"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = [r["text"] for r in pseudonyms.pseudonymize(rows).orderBy("doc_id").collect()]
+    found = [r["text"] for r in pseudonyms.pseudonymize(rows, "key").orderBy("doc_id").collect()]
     year, month, day = found[0].split("-")
     assert found[0] != texts[0] and found[1:4] == [f"{day}.{month}.{year}", f"{day}/{month}/{year}", f"{int(day)}-{int(month)}-{year}"]
     assert found[4].replace(" ", "") == found[5] != texts[5] and found[5][:3] == "+49"
