@@ -12,17 +12,17 @@ reduced to one row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from follownet.settings import TOP_K
 
 
-def _endpoint(user: str, following: int, followers: int):
+def _endpoint(user: str, following: Column, followers: Column) -> Column:
     return F.struct(
         F.col(user).alias("user_id"),
-        F.lit(following).cast("long").alias("following"),
-        F.lit(followers).cast("long").alias("followers"),
+        following.cast("long").alias("following"),
+        followers.cast("long").alias("followers"),
     )
 
 
@@ -32,15 +32,15 @@ def vertices(edges: DataFrame) -> DataFrame:
     return ids.distinct()
 
 
-def vertex_degrees(edges: DataFrame) -> DataFrame:
+def vertex_degrees(edges: DataFrame, rows: str | None = None) -> DataFrame:
     """``user_id, followers, following`` for every vertex, zeros included.
 
     Both degrees come from one scan and one shuffle: each edge row yields one
-    out-record and one in-record, summed per user.
+    out-record and one in-record, summed per user. Where equal rows were folded
+    into one, ``rows`` names the column with their number.
     """
-    ends = edges.select(
-        F.explode(F.array(_endpoint("follower", 1, 0), _endpoint("followee", 0, 1))).alias("e")
-    )
+    n, none = F.col(rows) if rows else F.lit(1), F.lit(0)
+    ends = edges.select(F.explode(F.array(_endpoint("follower", n, none), _endpoint("followee", none, n))).alias("e"))
     return ends.groupBy(F.col("e.user_id").alias("user_id")).agg(
         F.sum("e.followers").alias("followers"), F.sum("e.following").alias("following")
     )

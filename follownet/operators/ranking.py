@@ -11,9 +11,8 @@ Exactly ``rounds`` rounds run; there is no convergence test.
 
 Plan per round (the senders and the partial sums move; the edges never do):
 
-* the edge list is folded once into ``(follower, salt, followee, n)`` with
-  ``n`` the row multiplicity, hash-partitioned by ``(follower, salt)`` and
-  persisted; the per-round join with the rank vector reuses that layout;
+* the edge list is prepared once (:mod:`~follownet.operators.prepared`), and
+  the per-round join with the rank vector reuses its partitions;
 * each sender's ``rank / out`` is joined to its edges and summed per
   followee with map-side partial aggregation, so a hugely followed account
   costs one partial row per task;
@@ -28,28 +27,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from follownet.operators import skew
 from follownet.operators.graph import vertex_degrees
+from follownet.operators.prepared import PreparedGraph, prepared
 from follownet.operators.rounds import CheckpointRounds, RoundStore
 from follownet.settings import DAMPING, ROUNDS
 
 
-@dataclass
-class RankGraph:
-    """The persisted inputs of the rank iteration."""
-
-    edges: DataFrame  # follower, salt, followee, n; partitioned by (follower, salt)
-    vertices: DataFrame  # user_id, out_rows, buckets
-    degrees: DataFrame  # user_id, out_rows (persisted)
-    num_vertices: int
-    num_dangling: int
-    num_edge_rows: int
-
-
 @dataclass
 class PageRankResult:
     """Final ranks plus the per-round history kept by the round store."""
@@ -62,45 +49,12 @@ class PageRankResult:
     rounds: list[DataFrame] = field(default_factory=list)  # user_id, rank for t = 0..rounds
 
 
-def prepare_rank_graph(
-    edges: DataFrame, partitions: int | None = None, rows_per_bucket: int | None = None
-) -> RankGraph:
-    """Vertex table and weighted, skew-split, partitioned edge table for the iteration."""
-    spark = edges.sparkSession
-    degrees = vertex_degrees(edges).select("user_id", F.col("following").alias("out_rows"))
-    degrees = degrees.persist(StorageLevel.MEMORY_AND_DISK)
-    totals = degrees.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("out_rows") == 0).alias("dangling"),
-        F.coalesce(F.sum("out_rows"), F.lit(0)).alias("rows"),
-    ).first()
-    parts = partitions or skew.iteration_partitions(spark, totals["rows"])
-    size = rows_per_bucket or skew.rows_per_bucket(totals["rows"], parts)
-
-    split = skew.split_senders(degrees, "out_rows", size)
-    salted = skew.salt_edges(edges.select("follower", "followee"), split)
-    weighted = (
-        salted.repartition(parts, "follower", "salt")
-        .groupBy("follower", "salt", "followee")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .sortWithinPartitions("follower", "salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    # Materialize the cache now: only a computed cached plan reports its
-    # partitioning, which lets every round join against it without an exchange.
-    weighted.count()
-    vertex_table = degrees.select(
-        "user_id", "out_rows", skew.bucket_count(F.col("out_rows"), size).alias("buckets")
-    )
-    return RankGraph(weighted, vertex_table, degrees, totals["n"], totals["dangling"], totals["rows"])
-
-
 def _round_metrics() -> list:
     dangling = F.coalesce(F.sum(F.when(F.col("out_rows") == 0, F.col("rank"))), F.lit(0.0))
     return [dangling.alias("dangling_mass"), F.coalesce(F.sum("rank"), F.lit(0.0)).alias("rank_sum")]
 
 
-def rank_step(ranks: DataFrame, graph: RankGraph, dangling_mass: float, damping: float = DAMPING) -> DataFrame:
+def rank_step(ranks: DataFrame, graph: PreparedGraph, dangling_mass: float, damping: float = DAMPING) -> DataFrame:
     """One synchronous round: ``ranks`` (user_id, rank, out_rows, buckets) to the next ranks.
 
     Contributions and the vertices' own rows are unioned and reduced in one
@@ -135,7 +89,7 @@ def rank_step(ranks: DataFrame, graph: RankGraph, dangling_mass: float, damping:
 
 
 def pagerank_rounds(
-    edges: DataFrame,
+    edges: DataFrame | PreparedGraph,
     rounds: int = ROUNDS,
     damping: float = DAMPING,
     store: RoundStore | None = None,
@@ -148,48 +102,43 @@ def pagerank_rounds(
     Without it only the final vector is referenced, so earlier rounds'
     checkpoints can be cleaned while the job runs. With a resumable ``store`` (:class:`~follownet.operators.rounds.TableRounds`)
     rounds already committed by an earlier run are loaded, not recomputed, so
-    no round is applied twice or skipped.
+    no round is applied twice or skipped. A graph that is prepared already is
+    used as it is.
     """
     store = store or CheckpointRounds()
-    graph = prepare_rank_graph(edges, partitions, rows_per_bucket)
-    n = graph.num_vertices
-    spark = edges.sparkSession
-    if n == 0:
-        graph.edges.unpersist()
-        graph.degrees.unpersist()
-        empty = spark.createDataFrame([], "user_id long, rank double")
-        return PageRankResult(empty, 0, 0)
-
-    rank0 = graph.vertices.select("user_id", F.lit(1.0 / n).alias("rank"), "out_rows", "buckets")
-    result = PageRankResult(ranks=rank0, num_vertices=n, num_dangling=graph.num_dangling)
-    result.dangling_mass.append(graph.num_dangling / n)
-    result.rank_sum.append(n * (1.0 / n))
-    result.rounds.append(rank0.select("user_id", "rank"))
-
-    done = store.committed()
-    ranks = rank0
-    for t in range(1, rounds + 1):
-        if t in done:
-            # Bucket counts depend on this run's settings; take them from this run's vertices.
-            loaded = store.load(t).select("user_id", "rank", "out_rows")
-            ranks = loaded.join(graph.vertices.select("user_id", "buckets"), "user_id")
-            values = done[t]
-        else:
-            step = rank_step(ranks, graph, result.dangling_mass[-1], damping)
-            ranks, values = store.save(t, step, _round_metrics())
-        result.dangling_mass.append(float(values["dangling_mass"]))
-        result.rank_sum.append(float(values["rank_sum"]))
-        if keep_history:
-            result.rounds.append(ranks.select("user_id", "rank"))
-    result.ranks = ranks.select("user_id", "rank")
-    # Every round is materialized by the store, so the inputs can be released.
-    graph.edges.unpersist()
-    graph.degrees.unpersist()
-    return result
+    with prepared(edges, partitions=partitions, rows_per_bucket=rows_per_bucket) as graph:
+        n = graph.num_vertices
+        if n == 0:
+            empty = graph.users.sparkSession.createDataFrame([], "user_id long, rank double")
+            return PageRankResult(empty, 0, 0)
+
+        rank0 = graph.users.select("user_id", F.lit(1.0 / n).alias("rank"), "out_rows", "buckets")
+        result = PageRankResult(ranks=rank0, num_vertices=n, num_dangling=graph.num_dangling)
+        result.dangling_mass.append(graph.num_dangling / n)
+        result.rank_sum.append(n * (1.0 / n))
+        result.rounds.append(rank0.select("user_id", "rank"))
+
+        done = store.committed()
+        ranks = rank0
+        for t in range(1, rounds + 1):
+            if t in done:
+                # Bucket counts depend on this run's settings; take them from this run's users.
+                loaded = store.load(t).select("user_id", "rank", "out_rows")
+                ranks = loaded.join(graph.users.select("user_id", "buckets"), "user_id")
+                values = done[t]
+            else:
+                step = rank_step(ranks, graph, result.dangling_mass[-1], damping)
+                ranks, values = store.save(t, step, _round_metrics())
+            result.dangling_mass.append(float(values["dangling_mass"]))
+            result.rank_sum.append(float(values["rank_sum"]))
+            if keep_history:
+                result.rounds.append(ranks.select("user_id", "rank"))
+        result.ranks = ranks.select("user_id", "rank")
+        return result
 
 
 def pagerank(
-    edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING, store: RoundStore | None = None
+    edges: DataFrame | PreparedGraph, rounds: int = ROUNDS, damping: float = DAMPING, store: RoundStore | None = None
 ) -> DataFrame:
     """``user_id, rank`` after exactly ``rounds`` rounds; empty for an empty graph."""
     return pagerank_rounds(edges, rounds, damping, store, keep_history=False).ranks

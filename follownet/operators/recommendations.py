@@ -10,34 +10,40 @@ music) or, with ``tie_break="user_id"``, to the greater pair.
 
 Equivalently, for an interested ``(v, topic)`` the result is the greatest
 pair among interested users that reach ``v`` in at most ``rounds`` edges
-along interested users. So the state is kept only for interested
-``(user, topic)`` rows, only edges between two users interested in the same
-topic are used, repeated edges and self-follows are dropped, and only the
-rows that changed in the previous round send messages.
-
-Plan per round: changed senders are joined with the topic edge table, which
-is partitioned once by ``(follower, topic, salt)`` and persisted; messages
-and the state rows are reduced together with ``max(struct(freq, src))`` per
-receiver and topic, with map-side partial aggregation.
+along interested users. So state is kept for interested users only, repeated
+edges and self-follows make no difference, and only what changed in the previous
+round is sent.
+
+All pairs are sorted once, and from then on a pair is its place in that order, a
+single number: the greater of two pairs is the greater number. A round joins the
+changed senders with the prepared edges (:mod:`~follownet.operators.prepared`),
+one row for each pair of users whatever the number of topics they share, and
+reduces the messages and the state with one ``max`` for each topic. Receivers
+that hold the greatest pair of a topic are settled: nothing can change them, so
+once most are, edges that lead to them are left out.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from follownet.operators import skew
-from follownet.operators.graph import vertex_degrees
-from follownet.operators.profiles import long_form, topic_values
+from follownet.operators.prepared import PreparedGraph, prepared, topic_bits
 from follownet.operators.rounds import CheckpointRounds, RoundStore
 from follownet.settings import INTEREST_THRESHOLD, ROUNDS, TOPICS
 
 TOPIC_ORDER = "topic_order"
 USER_ID = "user_id"
 
+#: Unsettled receivers that are sent to all executors at most, at 12 bytes each.
+MOST_UNSETTLED = 1_000_000
+
+#: State columns: for each topic, the place of the best pair so far, null if the user isn't interested.
+_BEST = [f"best_{topic}" for topic in TOPICS]
+
 
 @dataclass
 class Propagation:
@@ -48,145 +54,125 @@ class Propagation:
     interested: DataFrame  # user_id, topic, topic_index, freq
     changed: list[int] = field(default_factory=list)  # rounds 1..rounds
     reached: list[dict[str, int]] = field(default_factory=list)  # per round and topic, users with another's pair
-    cached: list[DataFrame] = field(default_factory=list)  # per-user tables kept for the pick
 
-    def release(self) -> None:
-        """Drop the cached per-user tables once the results have been used."""
-        for frame in self.cached:
-            frame.unpersist()
 
+def _has(bits: str, i: int) -> Column:
+    return F.col(bits).bitwiseAND(F.lit(1 << i)) != 0
 
-def interested_topics(values: DataFrame, threshold: float = INTEREST_THRESHOLD) -> DataFrame:
-    """``user_id, topic, topic_index, freq`` for each topic a user is interested in."""
-    return long_form(values).where(F.col("freq") >= F.lit(threshold))
+
+def _per_topic(rows: DataFrame, keys: list[str], name: str, values: list[Column]) -> DataFrame:
+    """``keys, topic, topic_index`` and ``name``: one row for each of ``values`` that isn't null."""
+    cells = [
+        F.when(v.isNotNull(), F.struct(F.lit(t).alias("topic"), F.lit(i).alias("topic_index"), v.alias(name)))
+        for i, (t, v) in enumerate(zip(TOPICS, values))
+    ]
+    return rows.select(*keys, F.inline(F.array_compact(F.array(*cells))))
+
+
+def interested_topics(users: DataFrame) -> DataFrame:
+    """``user_id, topic, topic_index, freq`` for each topic that one of a prepared graph's users is interested in."""
+    return _per_topic(users, ["user_id"], "freq", [F.when(_has("topics", i), F.col(t)) for i, t in enumerate(TOPICS)])
 
 
 def propagate(
-    edges: DataFrame,
-    profiles: DataFrame,
+    edges: DataFrame | PreparedGraph,
+    profiles: DataFrame | None = None,
     rounds: int = ROUNDS,
     threshold: float = INTEREST_THRESHOLD,
     store: RoundStore | None = None,
     partitions: int | None = None,
     rows_per_bucket: int | None = None,
 ) -> Propagation:
-    """Run the topic propagation and return the per-topic candidates."""
-    spark = edges.sparkSession
+    """Run the topic propagation and return the per-topic candidates.
+
+    A graph that was prepared with its profiles already needs none here, and
+    keeps the threshold that it was prepared with.
+    """
     store = store or CheckpointRounds()
+    with prepared(edges, profiles, threshold, partitions, rows_per_bucket) as graph:
+        done = store.committed()
+        if 0 in done:
+            pairs = store.load(0)
+        else:
+            in_order = interested_topics(graph.users).repartitionByRange("freq", "user_id")
+            in_order = in_order.sortWithinPartitions("freq", "user_id")
+            # The order of all pairs, kept as a round of its own, since other runs may number them otherwise.
+            pairs, _ = store.save(0, in_order.withColumn("place", F.monotonically_increasing_id()), [])
+        greatest = dict(pairs.groupBy("topic").agg(F.max("place")).collect())
+
+        # Bucket counts depend on this run's settings; a stored round takes them from this run's users.
+        buckets = graph.users.select("user_id", "buckets")
+        state = _first_state(pairs).join(buckets, "user_id")
+        changed_counts: list[int] = []
+        reached: list[dict[str, int]] = []
+        unsettled = F.coalesce(*[F.when(F.col(b) < greatest.get(t, 0), True) for t, b in zip(TOPICS, _BEST)], F.lit(False))
+        metrics = [F.coalesce(F.sum(F.bit_count("changed")), F.lit(0)).alias("changed"), F.count_if(unsettled).alias("unsettled")]
+        metrics += [F.count_if(_has("moved", i)).alias(topic) for i, topic in enumerate(TOPICS)]
+        metrics += [F.count(F.lit(1)).alias("interested")]
+        values: dict[str, int] = {}
+        for t in range(1, rounds + 1):
+            if t in done:
+                state, values = store.load(t).drop("buckets").join(buckets, "user_id"), done[t]
+            elif values and values["changed"] == 0:
+                pass  # nothing is sent any more
+            else:
+                few = values and values["unsettled"] <= min(MOST_UNSETTLED, values["interested"] // 2)
+                open_edges = edges_to_unsettled(graph.edges, state, greatest) if few else graph.edges
+                state, values = store.save(t, propagation_step(state, open_edges), metrics)
+            changed_counts.append(int(values["changed"]))
+            reached.append({topic: int(values[topic]) for topic in TOPICS})
+
+        held = _per_topic(state, ["user_id"], "place", [F.col(b) for b in _BEST])
+        # Few pairs are held by many users: their values are looked up once each.
+        known = held.select("place").distinct().join(pairs.select("place", "freq", F.col("user_id").alias("src")), "place")
+        candidates = held.join(known, "place").select("user_id", "topic", "topic_index", "freq", "src")
+        return Propagation(candidates, graph.users.select("user_id"), pairs.drop("place"), changed_counts, reached)
+
+
+def _first_state(pairs: DataFrame) -> DataFrame:
+    """``user_id``, the places of the user's own pairs, and ``changed, moved``: all of them are new, none from others."""
+    own = [F.max(F.when(F.col("topic") == t, F.col("place"))).alias(b) for t, b in zip(TOPICS, _BEST)]
+    state = pairs.groupBy("user_id").agg(*own)
+    return state.select("*", topic_bits(lambda i, _: F.col(_BEST[i]).isNotNull()).alias("changed"), F.lit(0).alias("moved"))
+
+
+def edges_to_unsettled(edges: DataFrame, state: DataFrame, greatest: dict[str, int]) -> DataFrame:
+    """The edges, and of their topics those, whose receiver doesn't hold the topic's greatest pair yet.
+
+    The receivers left are broadcast; the caller checks how many they are.
+    """
+    left = topic_bits(lambda i, topic: F.col(_BEST[i]) < greatest.get(topic, 0))
+    receivers = state.select(F.col("user_id").alias("followee"), left.alias("left")).where("left != 0")
+    joined = edges.join(F.broadcast(receivers), "followee").where("topics & left != 0")
+    return joined.withColumn("topics", F.expr("topics & left")).select(edges.columns)
 
-    degrees = vertex_degrees(edges).select("user_id", "following").persist(StorageLevel.MEMORY_AND_DISK)
-    users = degrees.select("user_id")
-    interested = interested_topics(topic_values(users, profiles), threshold).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    total_rows = degrees.agg(F.coalesce(F.sum("following"), F.lit(0))).first()[0]
-    parts = partitions or skew.iteration_partitions(spark, total_rows)
-    size = rows_per_bucket or skew.rows_per_bucket(total_rows, parts)
-    split = skew.split_senders(degrees, "following", size)
-
-    pairs = edges.where(F.col("follower") != F.col("followee")).select("follower", "followee").distinct()
-    senders_topics = interested.select(F.col("user_id").alias("follower"), "topic")
-    receivers_topics = interested.select(F.col("user_id").alias("followee"), "topic")
-    topic_edges = pairs.join(senders_topics, "follower").join(receivers_topics, ["followee", "topic"])
-    topic_edges = (
-        skew.salt_edges(topic_edges, split)
-        .repartition(parts, "follower", "topic", "salt")
-        .sortWithinPartitions("follower", "topic", "salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+
+def propagation_messages(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """``user_id`` and the places sent to it: one row for each edge from a changed sender in a topic that both share."""
+    senders = state.where("changed != 0").select(
+        F.col("user_id").alias("follower"), skew.fan_out(F.col("buckets")).alias("salt"), "changed", *_BEST
     )
-    # Materialized once so that its partitioning is known to every round's join.
-    topic_edges.count()
-
-    buckets = split.select(F.col("follower").alias("user_id"), "buckets")
-    state = (
-        interested.join(F.broadcast(buckets), "user_id", "left")
-        .select(
-            "user_id",
-            "topic",
-            "topic_index",
-            "freq",
-            F.col("user_id").alias("src"),
-            F.coalesce(F.col("buckets"), F.lit(1)).alias("buckets"),
-            F.lit(True).alias("changed"),
-        )
+    sent = senders.join(edges.hint("merge"), ["follower", "salt"]).withColumn("sent", F.expr("topics & changed"))
+    return sent.where("sent != 0").select(
+        F.col("followee").alias("user_id"), *[F.when(_has("sent", i), F.col(b)).alias(b) for i, b in enumerate(_BEST)]
     )
 
-    done = store.committed()
-    changed_counts: list[int] = []
-    reached: list[dict[str, int]] = []
-    others = F.col("src") != F.col("user_id")
-    metrics = [F.count_if("changed").alias("changed")]
-    metrics += [F.count_if(others & (F.col("topic") == topic)).alias(topic) for topic in TOPICS]
-    for t in range(1, rounds + 1):
-        if t in done:
-            # Bucket counts depend on this run's settings; take them from this run's split.
-            loaded = store.load(t).drop("buckets")
-            state = loaded.join(F.broadcast(buckets), "user_id", "left").withColumn(
-                "buckets", F.coalesce(F.col("buckets"), F.lit(1))
-            )
-            values = done[t]
-        elif changed_counts and changed_counts[-1] == 0:
-            values = {"changed": 0, **reached[-1]}
-        else:
-            step = propagation_step(state, topic_edges)
-            state, values = store.save(t, step, metrics)
-        changed_counts.append(int(values["changed"]))
-        reached.append({topic: int(values[topic]) for topic in TOPICS})
-    candidates = state.select("user_id", "topic", "topic_index", "freq", "src")
-    if rounds > 0:
-        # The last state is materialized by the store; the edge table is no longer needed.
-        topic_edges.unpersist()
-    return Propagation(candidates, users, interested, changed_counts, reached, [degrees, interested])
-
 
-def propagation_step(state: DataFrame, topic_edges: DataFrame) -> DataFrame:
-    """One round: changed senders push their pair along topic edges; receivers keep the max.
+def propagation_step(state: DataFrame, edges: DataFrame) -> DataFrame:
+    """One round: changed senders push their pairs along edges; receivers keep the greatest.
 
     Messages and the current state rows are unioned and reduced in a single
-    aggregation per ``(user, topic)``; every message goes to an interested
-    receiver, which always has a state row. The topic edges keep their
-    ``(follower, topic, salt)`` partitioning; only the senders move.
+    aggregation per user; every message goes to an interested receiver, which
+    always has a state row. The edges keep their ``(follower, salt)``
+    partitioning; only the senders move.
     """
-    senders = state.where(F.col("changed")).select(
-        F.col("user_id").alias("follower"),
-        "topic",
-        skew.fan_out(F.col("buckets")).alias("salt"),
-        F.struct("freq", "src").alias("pair"),
-    )
-    messages = senders.join(topic_edges.hint("merge"), ["follower", "topic", "salt"]).select(
-        F.col("followee").alias("user_id"),
-        "topic",
-        "pair",
-        F.lit(None).cast("struct<freq:double,src:bigint>").alias("own"),
-        F.lit(None).cast("int").alias("topic_index"),
-        F.lit(None).cast("int").alias("buckets"),
-    )
-    own = state.select(
-        "user_id",
-        "topic",
-        F.struct("freq", "src").alias("pair"),
-        F.struct("freq", "src").alias("own"),
-        "topic_index",
-        "buckets",
-    )
-    reduced = (
-        messages.unionByName(own)
-        .groupBy("user_id", "topic")
-        .agg(
-            F.max("pair").alias("best"),
-            F.max("own").alias("own"),
-            F.max("topic_index").alias("topic_index"),
-            F.max("buckets").alias("buckets"),
-        )
-    )
-    return reduced.select(
-        "user_id",
-        "topic",
-        "topic_index",
-        F.col("best.freq").alias("freq"),
-        F.col("best.src").alias("src"),
-        "buckets",
-        (F.col("best") > F.col("own")).alias("changed"),
+    own = [f"own_{b}" for b in _BEST]
+    before = state.select("user_id", *_BEST, *[F.col(b).alias(o) for b, o in zip(_BEST, own)], "moved", "buckets")
+    rows = before.unionByName(propagation_messages(state, edges), allowMissingColumns=True)
+    reduced = rows.groupBy("user_id").agg(*[F.max(c).alias(c) for c in [*_BEST, *own, "moved", "buckets"]])
+    changed = topic_bits(lambda i, _: F.col(_BEST[i]) > F.col(own[i]))
+    return reduced.withColumn("changed", changed).select(
+        "user_id", *_BEST, "changed", F.expr("moved | changed").alias("moved"), "buckets"
     )
 
 
@@ -237,8 +223,8 @@ def changed_recommendations(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def recommend(
-    edges: DataFrame,
-    profiles: DataFrame,
+    edges: DataFrame | PreparedGraph,
+    profiles: DataFrame | None = None,
     rounds: int = ROUNDS,
     threshold: float = INTEREST_THRESHOLD,
     tie_break: str = TOPIC_ORDER,

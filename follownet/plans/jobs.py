@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from follownet.operators import ranking as ranking_sql
 from follownet.operators import recommendations as recommendation_sql
 from follownet.operators.graph import graph_counts, top_followed
+from follownet.operators.prepared import folded_edges, prepared
+from follownet.operators.profiles import clean_profiles
 from follownet.operators.ranking import pagerank, pagerank_rounds
 from follownet.operators.recommendations import TOPIC_ORDER, recommend
 from follownet.settings import DAMPING, INTEREST_THRESHOLD, ROUNDS, TOP_K
@@ -25,8 +27,7 @@ from follownet.operators.rounds import TableRounds
 from follownet.sources import fs
 from follownet.sources.commit_log import CommitLog
 from follownet.sources.edge_lines import (
-    integer_edges,
-    malformed_edge_lines,
+    split_edge_lines,
     strict_integer_edges,
     text_edges,
 )
@@ -40,6 +41,7 @@ from follownet.sources.sinks import (
     write_sorted_tsv,
     write_tsv,
 )
+from follownet.sources.staging import staged
 from follownet.sources.tables import read_edges, read_lines, read_topic_profiles
 
 RANK_LINE_SCHEMA = T.StructType(
@@ -187,15 +189,19 @@ def rank_and_recommend_job(
     ``ranks_path`` gets ``user_id<TAB>rank`` lines and ``recommendations_path``
     gets ``user_id<TAB>recommended_user<TAB>post_frequency`` lines, no header,
     doubles in their shortest exact form. Both outputs appear together, only
-    once complete. Returns both read back and joined on ``user_id``.
+    once complete. Both inputs are read once, and ranks and recommendations
+    share one prepared graph. Returns both read back and joined on ``user_id``.
     """
 
+    pairs, profiles = folded_edges(edges), staged(clean_profiles(profiles), "profiles")
+
     def compute(paths: dict[str, str]) -> None:
-        write_tsv(pagerank(edges, rounds, damping), ["user_id", "rank"], paths["ranks"])
-        recs = recommend(edges, profiles, rounds, threshold, tie_break)
-        write_tsv(recs, ["user_id", "recommended_user", "post_frequency"], paths["recommendations"])
+        with prepared(pairs, profiles, threshold) as graph:
+            write_tsv(pagerank(graph, rounds, damping), ["user_id", "rank"], paths["ranks"])
+            recs = recommend(graph, rounds=rounds, tie_break=tie_break)
+            write_tsv(recs, ["user_id", "recommended_user", "post_frequency"], paths["recommendations"])
 
-    identity = run_identity([rounds, damping, threshold, tie_break], edges, profiles)
+    identity = run_identity([rounds, damping, threshold, tie_break], pairs, profiles)
     _publish_pair(spark, {"ranks": ranks_path, "recommendations": recommendations_path}, identity, compute)
     ranks = read_tsv(spark, ranks_path, RANK_LINE_SCHEMA)
     recs = read_tsv(spark, recommendations_path, RECOMMENDATION_LINE_SCHEMA)
@@ -259,8 +265,9 @@ def ingest_edge_lines(
     Returns the numbers of valid and quarantined lines, counted from what was
     written.
     """
-    write_parquet(integer_edges(lines), edges_path, FAIL_IF_EXISTS)
-    write_parquet(malformed_edge_lines(lines), quarantine_path, FAIL_IF_EXISTS)
+    edges, malformed = split_edge_lines(lines)
+    write_parquet(edges, edges_path, FAIL_IF_EXISTS)
+    write_parquet(malformed, quarantine_path, FAIL_IF_EXISTS)
     return {
         "valid": spark.read.parquet(edges_path).count(),
         "quarantined": spark.read.parquet(quarantine_path).count(),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from follownet.operators import activity, approx, changes, graph, lines, profiles, ranking, recommendations, structure
+from follownet.operators.prepared import folded_edges, prepared
 from follownet.plans import incremental, jobs
 from follownet.settings import DAMPING, INTEREST_THRESHOLD, ROUNDS, TOP_K, TOPICS
 from follownet.sources import fs
@@ -352,11 +353,11 @@ def recommendation_text_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def user_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: follower and following counts, distinct followers, rank and recommendation."""
-    edges = _edges(spark, tables_dir)
-    degrees = graph.vertex_degrees(edges)
-    distinct = graph.distinct_followers(edges).withColumnRenamed("followee", "user_id")
-    rank = ranking.pagerank(edges)
-    recs = recommendations.recommend(edges, _profiles(spark, tables_dir))
+    pairs = folded_edges(_edges(spark, tables_dir))
+    degrees = graph.vertex_degrees(pairs, "n")
+    distinct = graph.distinct_followers(pairs).withColumnRenamed("followee", "user_id")
+    with prepared(pairs, _profiles(spark, tables_dir)) as whole:
+        rank, recs = ranking.pagerank(whole), recommendations.recommend(whole)
     joined = degrees.join(distinct, "user_id", "left").join(rank, "user_id", "left").join(recs, "user_id", "left")
     return joined.select(
         "user_id",

@@ -15,10 +15,13 @@ tabs, runs of both, a leading separator and a trailing CR are all accepted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from follownet.functions.text import evaluated_once, integer_id, leading_tokens, token_count
+from follownet.sources.staging import staged
 from follownet.sources.tables import read_lines
 
 TOO_FEW_TOKENS = "too_few_tokens"
@@ -59,12 +62,18 @@ def _typed(lines: DataFrame) -> DataFrame:
     return tok.select("value", evaluated_once(typed))
 
 
-def integer_edges(lines: DataFrame) -> DataFrame:
-    """``follower bigint, followee bigint`` for every line whose first two tokens are integers."""
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """``value, follower, followee, reason``: every line with its two integer ids, or why it has none."""
     typed = _typed(lines)
-    return typed.where(F.col("follower").isNotNull() & F.col("followee").isNotNull()).select(
-        "follower", "followee"
+    reason = F.when(F.col("tokens") < 2, F.lit(TOO_FEW_TOKENS)).when(
+        F.col("follower").isNull() | F.col("followee").isNull(), F.lit(NOT_AN_INTEGER)
     )
+    return typed.select("value", "follower", "followee", reason.alias("reason"))
+
+
+def integer_edges(lines: DataFrame) -> DataFrame:
+    """``follower bigint, followee bigint`` for every line whose first two tokens are integers."""
+    return checked_lines(lines).where("reason IS NULL").select("follower", "followee")
 
 
 def malformed_edge_lines(lines: DataFrame) -> DataFrame:
@@ -72,33 +81,33 @@ def malformed_edge_lines(lines: DataFrame) -> DataFrame:
 
     The reason is ``too_few_tokens`` (blank lines included) or ``not_an_integer``.
     """
-    typed = _typed(lines)
-    reason = F.when(F.col("tokens") < 2, F.lit(TOO_FEW_TOKENS)).when(
-        F.col("follower").isNull() | F.col("followee").isNull(), F.lit(NOT_AN_INTEGER)
-    )
-    return typed.select("value", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return checked_lines(lines).where("reason IS NOT NULL").select("value", "reason")
 
 
 def split_edge_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both halves of the integer read: valid edges and the quarantine."""
-    return integer_edges(lines), malformed_edge_lines(lines)
+    """Both halves of the integer read, valid edges and the quarantine, from lines that are parsed once."""
+    refused = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    rows = staged(checked_lines(lines).select(refused, "follower", "followee", "reason"), "edge_lines")
+    edges = rows.where("reason IS NULL").select("follower", "followee")
+    return edges, rows.where("reason IS NOT NULL").select("value", "reason")
 
 
 def strict_integer_edges(lines: DataFrame) -> DataFrame:
     """Integer edges, failing if any line is malformed.
 
-    The check is one distributed scan that stops at the first malformed line;
-    it runs before the edges are returned, so a caller never writes output
-    from a partly valid file.
+    Every line is parsed once: its edge is written to a fresh table in the
+    shared folder while malformed lines are looked out for, and that table is
+    returned only if there were none. So a caller never writes output from a
+    partly valid file.
     """
-    bad = malformed_edge_lines(lines)
-    first_bad = bad.limit(1).collect()
-    if first_bad:
-        row = first_bad[0]
-        raise MalformedEdgeLines(
-            f"edge list has malformed lines, e.g. {row['value'][:80]!r} ({row['reason']})"
-        )
-    return integer_edges(lines)
+    malformed = F.when(F.col("reason").isNotNull(), F.struct(F.substring("value", 1, 80), "reason"))
+    seen = Observation(f"edge_lines_{uuid.uuid4().hex[:8]}")
+    rows = checked_lines(lines).observe(seen, F.max(malformed).alias("malformed"))
+    edges = staged(rows.where("reason IS NULL").select("follower", "followee"), "edge_lines")
+    if seen.get["malformed"]:
+        value, reason = seen.get["malformed"]
+        raise MalformedEdgeLines(f"edge list has malformed lines, e.g. {value!r} ({reason})")
+    return edges
 
 
 def read_edge_list(

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from follownet.operators import graph, ranking, recommendations
+from follownet.operators.prepared import prepare_graph
 from follownet.operators.rounds import CheckpointRounds
+from follownet.plans import jobs
+from follownet.sources import edge_lines
 from follownet.sources.tables import read_edges, read_topic_profiles
 
 
@@ -39,9 +43,9 @@ def test_top_k_is_a_single_take_ordered(spark, data_root):
 def test_rank_round_reuses_edge_partitioning_and_stays_small(spark, data_root):
     follows, _ = _tables(data_root)
     edges = read_edges(spark, follows)
-    prepared = ranking.prepare_rank_graph(edges)
+    prepared = prepare_graph(edges)
     n = prepared.num_vertices
-    ranks = prepared.vertices.select("user_id", F.lit(1.0 / n).alias("rank"), "out_rows", "buckets")
+    ranks = prepared.users.select("user_id", F.lit(1.0 / n).alias("rank"), "out_rows", "buckets")
     store = CheckpointRounds()
     sizes = []
     for t in range(1, 4):
@@ -97,3 +101,40 @@ def test_propagation_round_plan_does_not_grow(spark, data_root):
         sizes.append(len(plan.splitlines()))
         assert "Python" not in _plan(result.candidates)
     assert sizes[0] == sizes[1]
+
+
+def _counted(spark, rows, column: str):
+    """``rows``, and a counter that grows with every row that is read."""
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf(rows.schema[column].dataType)
+    def seen(value):
+        read.add(1)
+        return value
+
+    return rows.withColumn(column, seen.asNondeterministic()(column)), read
+
+
+def test_ranks_and_recommendations_read_their_edges_once(spark, data_root, workdir):
+    follows, profiles = _tables(data_root)
+    edges, read = _counted(spark, read_edges(spark, follows), "follower")
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    found = jobs.rank_and_recommend_job(
+        spark, edges, read_topic_profiles(spark, profiles), f"{workdir}/ranks", f"{workdir}/picks", rounds=2
+    )
+    assert read.value == read_edges(spark, follows).count() and found.count() > 0
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
+
+
+def test_checked_edge_lines_are_parsed_once(spark, data_root, workdir):
+    graph_lines, read = _counted(spark, spark.read.parquet(f"{data_root}/sf0.001/graph_lines.parquet"), "value")
+    total = spark.read.parquet(f"{data_root}/sf0.001/graph_lines.parquet").count()
+    edges = edge_lines.strict_integer_edges(graph_lines)
+    assert edges.count() == total == read.value
+
+    with pytest.raises(edge_lines.MalformedEdgeLines, match="too_few_tokens"):
+        edge_lines.strict_integer_edges(graph_lines.unionByName(spark.createDataFrame([("7",)], "value string")))
+
+    follow_lines, read = _counted(spark, spark.read.parquet(f"{data_root}/sf0.001/follow_lines.parquet"), "value")
+    found = jobs.ingest_edge_lines(spark, follow_lines, f"{workdir}/edges", f"{workdir}/refused")
+    assert read.value == sum(found.values()) and min(found.values()) > 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from follownet.operators import graph, ranking, recommendations
+from follownet.operators.prepared import prepare_graph
 from tests.conftest import edges_df, profiles_df
 
 
@@ -22,11 +23,11 @@ def _partition_sizes(df):
 def test_hot_sender_edges_are_spread_over_partitions(spark):
     edges = edges_df(spark, _skewed_pairs())
     total = edges.count()
-    plain = ranking.prepare_rank_graph(edges, rows_per_bucket=1_000_000)
-    split = ranking.prepare_rank_graph(edges, rows_per_bucket=500)
+    plain = prepare_graph(edges, rows_per_bucket=1_000_000)
+    split = prepare_graph(edges, rows_per_bucket=500)
     assert max(_partition_sizes(plain.edges)) > 0.7 * total
     assert max(_partition_sizes(split.edges)) < 0.4 * total
-    assert split.vertices.where(F.col("buckets") > 1).count() == 1
+    assert split.users.where(F.col("buckets") > 1).count() == 1
 
 
 def test_split_hot_sender_gives_the_same_ranks_and_recommendations(spark):
