@@ -49,29 +49,28 @@ def vertex_degrees(edges: DataFrame, rows: str | None = None) -> DataFrame:
 def graph_counts(edges: DataFrame) -> DataFrame:
     """One row ``num_vertices, num_edges``: distinct ids and distinct ordered pairs.
 
-    Vertices and edges are deduplicated together in a single shuffle: each
-    row emits its edge and its two endpoints, tagged, and the distinct tagged
-    records are counted per tag. An empty input gives ``0, 0``.
+    Vertices and edges are deduplicated together in a single shuffle. Integer
+    ids are not kept one by one: 64 neighbouring ids are the bits of one
+    number, so ids that lie close together, as most are, take a fraction of the
+    rows. An empty input gives ``0, 0``.
     """
-    empty = F.lit(None).cast(edges.schema["followee"].dataType)
-
-    def item(is_edge: bool, a: str, b):
-        return F.struct(F.lit(is_edge).alias("is_edge"), F.col(a).alias("a"), b.alias("b"))
-
-    items = edges.select(
-        F.explode(
-            F.array(
-                item(True, "follower", F.col("followee")),
-                item(False, "follower", empty),
-                item(False, "followee", empty),
-            )
-        ).alias("i")
-    ).select("i.*")
-    distinct_items = items.distinct()
-    return distinct_items.agg(
-        F.count_if(~F.col("is_edge")).alias("num_vertices"),
-        F.count_if(F.col("is_edge")).alias("num_edges"),
-    )
+    if dict(edges.dtypes)["followee"] in ("tinyint", "smallint", "int", "bigint"):
+        word = lambda c: F.shiftright(F.col(c).cast("long"), 6)
+        bit = lambda c: F.expr(f"shiftleft(1L, CAST({c} & 63 AS INT))")
+        bits, found = F.bit_or("bit").alias("bits"), F.coalesce(F.bit_count("bits"), F.lit(1))
+    else:
+        word, bit = F.col, lambda c: F.lit(1)
+        bits, found = F.first("bit").alias("bits"), F.lit(1)
+
+    def item(is_edge: bool, a: Column, b: str) -> Column:
+        return F.struct(F.lit(is_edge).alias("is_edge"), a.alias("a"), word(b).alias("b"), bit(b).alias("bit"))
+
+    no_one = F.lit(None).cast(edges.schema["follower"].dataType)
+    items = [item(True, F.col("follower"), "followee"), item(False, no_one, "follower"), item(False, no_one, "followee")]
+    groups = edges.select(F.inline(F.array(*items))).groupBy("is_edge", "a", "b").agg(bits)
+    counted = [F.sum(F.when(side, found)) for side in (~F.col("is_edge"), F.col("is_edge"))]
+    vertices, pairs = (F.coalesce(c, F.lit(0)).cast("long") for c in counted)
+    return groups.agg(vertices.alias("num_vertices"), pairs.alias("num_edges"))
 
 
 def follower_counts(edges: DataFrame) -> DataFrame:
@@ -158,11 +157,10 @@ def duplicate_edges(follows: DataFrame) -> DataFrame:
     """``follower, followee, rows, exact_rows`` for pairs delivered more than once.
 
     ``exact_rows`` counts the rows that repeat another row of the pair in all
-    four columns (null timestamps equal). The log is hash-partitioned once by
-    pair; both aggregation levels then run inside those partitions.
+    four columns (null timestamps equal). Equal rows are counted before any row
+    is moved, so a pair that is delivered very often is spread over many tasks.
     """
-    by_pair = follows.repartition("follower", "followee")
-    exact = by_pair.groupBy("follower", "followee", "followed_at", "loaded_at").agg(
+    exact = follows.groupBy("follower", "followee", "followed_at", "loaded_at").agg(
         F.count(F.lit(1)).alias("n")
     )
     per_pair = exact.groupBy("follower", "followee").agg(
