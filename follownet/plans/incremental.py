@@ -25,7 +25,7 @@ from follownet.functions.values import utc_date, zero_if_missing
 from follownet.operators.changes import change_order, is_change
 from follownet.settings import TOPICS
 from follownet.sources.commit_log import CommitLog
-from follownet.sources.tables import FOLLOW_CHANGES_SCHEMA
+from follownet.sources.staging import staged
 
 _COMBINE = {"min": F.min, "max": F.max, "sum": F.sum}
 SNAPSHOT_PREFIX = "snapshot="
@@ -178,28 +178,53 @@ class ProfileTable(MergeTable):
         return "user_id long, " + ", ".join(f"{t} double" for t in TOPICS)
 
 
-class FollowGraphTable(MergeTable):
+class FollowGraphTable:
     """Who follows whom now, merged from deliveries of follows and unfollows.
 
-    An unfollowed pair keeps its latest change, so that an older follow that
-    arrives later does not bring it back; :meth:`current` leaves it out. Rows
-    with another action go to ``quarantine``.
+    Each delivery stores the next version of two tables. ``edges`` holds the
+    pairs that are followed and no others; ``unfollows`` holds the latest
+    unfollow of every other pair, so that an older follow that arrives later
+    does not bring it back. Rows with another action go to ``quarantine``.
+    Earlier versions stay as they were. A delivery that was merged before is
+    left out, and one that was interrupted is merged again.
     """
 
     def __init__(self, spark: SparkSession, directory: str):
-        merges = [Merge("latest", change_order(), "max")]
-        super().__init__(spark, f"{directory}/pairs", ["follower", "followee"], merges, FOLLOW_CHANGES_SCHEMA)
-        self.quarantine = CommitLog(spark, f"{directory}/quarantine")
+        self.spark = spark
+        self.edges, self.unfollows, self.quarantine = (
+            CommitLog(spark, f"{directory}/{name}") for name in ("edges", "unfollows", "quarantine")
+        )
+
+    def _latest(self, log: CommitLog) -> DataFrame:
+        """``follower, followee, change_seq`` of a table's newest complete version."""
+        versions = sorted(self.edges.keys())
+        if not versions:
+            return self.spark.createDataFrame([], "follower long, followee long, change_seq long")
+        return log.read([versions[-1]])
 
     def merge(self, batch_id: str, rows: DataFrame) -> bool:
-        key = f"{BATCH_PREFIX}{batch_id}"
-        if key not in self.quarantine.keys():
-            self.quarantine.write(key, rows.where(~is_change(F.col("action"))))
-        return super().merge(batch_id, rows.where(is_change(F.col("action"))))
+        """Bring the tables up to date with one delivery; False if it was merged before."""
+        versions = self.edges.keys()
+        if batch_id in (version.split("=", 2)[2] for version in versions):
+            return False
+        if batch_id not in self.quarantine.keys():
+            self.quarantine.write(batch_id, rows.where(~is_change(F.col("action"))))
+        pair = ["follower", "followee"]
+        states = rows.where(is_change(F.col("action"))).select(*pair, change_order().alias("latest"))
+        for log, gone in ((self.edges, False), (self.unfollows, True)):
+            order = F.struct("change_seq", F.lit(gone).alias("gone")).alias("latest")
+            states = states.unionByName(self._latest(log).select(*pair, order))
+        latest = staged(states.groupBy(*pair).agg(F.max("latest").alias("latest")), "follow_graph")
+        version = f"version={len(versions):06d}={batch_id}"
+        # The edges come last: a version counts once they are committed.
+        for log, condition in ((self.unfollows, "latest.gone"), (self.edges, "NOT latest.gone")):
+            if version not in log.keys():
+                log.write(version, latest.where(condition).select(*pair, "latest.change_seq"))
+        return True
 
     def current(self) -> DataFrame:
         """``follower, followee, change_seq`` of the pairs that are followed."""
-        return self.read().where("NOT latest.gone").select("follower", "followee", "latest.change_seq")
+        return self._latest(self.edges)
 
 
 def utc_month(ts: Column) -> Column:

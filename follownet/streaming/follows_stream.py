@@ -16,14 +16,11 @@ reader for the current result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from follownet.functions.values import utc_date
 from follownet.operators.changes import change_order, is_change
@@ -247,20 +244,15 @@ def run_until_done(query: StreamingQuery) -> None:
         raise error
 
 
-def _follower_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """1, 0 or -1 followers more, from the latest change of one pair before and after its new rows."""
-    before = state.get if state.exists else None
-    found = [(int(seq), bool(gone)) for rows in batches for seq, gone in zip(rows["change_seq"], rows["gone"])]
-    after = max([*found, *([tuple(before)] if before else [])])
-    state.update(after)
-    change = int(not after[1]) - int(before is not None and not before[1])
-    yield pd.DataFrame({"followee": [key[1]], "change": [change]})
+def _pairs_table(spark: SparkSession, paths: StreamPaths) -> MergeTable:
+    merges = [Merge("latest", change_order(), "max")]
+    return MergeTable(spark, f"{paths.output}/pairs", ["follower", "followee"], merges, FOLLOW_CHANGES_SCHEMA)
 
 
 def _current_counts_table(spark: SparkSession, paths: StreamPaths) -> MergeTable:
-    return MergeTable(
-        spark, paths.output, ["followee"], [Merge("change", F.col("change"), "sum")], "followee long, change long"
-    )
+    latest = Merge("latest", F.struct("batch", "followers"), "max")
+    schema = "followee long, batch long, followers long"
+    return MergeTable(spark, f"{paths.output}/counts", ["followee"], [latest], schema)
 
 
 def start_current_follower_counts(
@@ -268,26 +260,37 @@ def start_current_follower_counts(
 ) -> StreamingQuery:
     """Current followers per followee from a feed of follows and unfollows, so counts also go down.
 
-    The state holds the latest change of each pair, so late and repeated rows
-    change nothing, and a hot followee's pairs are spread over all tasks. Each
-    batch adds its sums of followers won and lost.
+    Each batch is merged into a table with the latest change of every pair, so
+    late and repeated rows change nothing. Then the followers of all followees
+    in the batch are counted anew and written, 0 for those whom nobody follows
+    any more (:func:`read_changed_follower_counts`). Both tables know their
+    batches, so one that is run again after a stop is not merged twice.
     """
     reader = spark.readStream.schema(FOLLOW_CHANGES_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     changes = reader.parquet(fs.stream_source_path(spark, source)).where(is_change(F.col("action")))
-    moved = (
-        changes.select("follower", "followee", change_order().alias("latest"))
-        .select("follower", "followee", "latest.*")
-        .groupBy("follower", "followee")
-        .applyInPandasWithState(
-            _follower_changes, "followee long, change long", "change_seq long, gone boolean", "update", "NoTimeout"
-        )
-    )
-    return _start(moved.where("change != 0"), paths, _merged_writer(_current_counts_table(spark, paths)), available_now)
+    pairs, counts = _pairs_table(spark, paths), _current_counts_table(spark, paths)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        key = f"{batch_id:012d}"
+        pairs.merge(key, batch)
+        touched = pairs.read().join(batch.select("followee").distinct(), "followee", "left_semi")
+        now = touched.groupBy("followee").agg(F.count_if(~F.col("latest.gone")).alias("followers"))
+        counts.merge(key, now.withColumn("batch", F.lit(batch_id).cast("long")))
+        for table in (pairs, counts):
+            if table.batch_count() >= COMPACT_EVERY:
+                table.compact()
+
+    return _start(changes, paths, write, available_now, "append")
+
+
+def read_changed_follower_counts(spark: SparkSession, paths: StreamPaths, batch_id: int) -> DataFrame:
+    """``followee, followers`` as one batch left them, for the followees that it touched."""
+    written = _current_counts_table(spark, paths).log.read([_batch_key(batch_id)])
+    return written.select("followee", "latest.followers")
 
 
 def read_current_follower_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """``followee, followers`` as of the last committed batch, without those whom nobody follows any more."""
-    counts = _current_counts_table(spark, paths).read().where("change > 0")
-    return counts.withColumnRenamed("change", "followers")
+    return _current_counts_table(spark, paths).read().where("latest.followers > 0").select("followee", "latest.followers")

@@ -33,6 +33,10 @@ def test_latest_change_decides(spark, workdir):
     assert not again.merge("5", feed(spark, CHANGES[5:]))
     assert rows_of(again.current()) == CURRENT
     assert again.quarantine.read().count() == 2
+    stored = again.edges.read([max(again.edges.keys())])
+    assert rows_of(stored) == CURRENT  # no pair that was unfollowed is left in it
+    assert again.merge("late", feed(spark, [(4, 1, 2, "follow"), (8, 4, 2, "follow"), (9, 8, 8, "unfollow")]))
+    assert rows_of(again.current()) == {(3, 2, 1), (4, 2, 8)}
 
 
 def test_streamed_counts_go_down_and_survive_a_restart(spark, workdir):
@@ -43,6 +47,7 @@ def test_streamed_counts_go_down_and_survive_a_restart(spark, workdir):
         feed(spark, batch).coalesce(1).write.mode("append").parquet(source)
         streams.run_until_done(streams.start_current_follower_counts(spark, source, paths))
         assert rows_of(streams.read_current_follower_counts(spark, paths)) == counts
+    assert rows_of(streams.read_changed_follower_counts(spark, paths, 1)) == {(2, 0)}
 
 
 def test_components_ignore_direction(spark):
