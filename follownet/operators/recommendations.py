@@ -42,7 +42,7 @@ USER_ID = "user_id"
 MOST_UNSETTLED = 1_000_000
 
 #: State columns: for each topic, the place of the best pair so far, null if the user isn't interested.
-_BEST = [f"best_{topic}" for topic in TOPICS]
+BEST = [f"best_{topic}" for topic in TOPICS]
 
 
 @dataclass
@@ -94,18 +94,16 @@ def propagate(
         if 0 in done:
             pairs = store.load(0)
         else:
-            in_order = interested_topics(graph.users).repartitionByRange("freq", "user_id")
-            in_order = in_order.sortWithinPartitions("freq", "user_id")
-            # The order of all pairs, kept as a round of its own, since other runs may number them otherwise.
-            pairs, _ = store.save(0, in_order.withColumn("place", F.monotonically_increasing_id()), [])
+            # Kept as a round of its own, since other runs may number the pairs otherwise.
+            pairs, _ = store.save(0, placed_pairs(graph.users), [])
         greatest = dict(pairs.groupBy("topic").agg(F.max("place")).collect())
 
         # Bucket counts depend on this run's settings; a stored round takes them from this run's users.
         buckets = graph.users.select("user_id", "buckets")
-        state = _first_state(pairs).join(buckets, "user_id")
+        state = first_state(pairs).join(buckets, "user_id")
         changed_counts: list[int] = []
         reached: list[dict[str, int]] = []
-        unsettled = F.coalesce(*[F.when(F.col(b) < greatest.get(t, 0), True) for t, b in zip(TOPICS, _BEST)], F.lit(False))
+        unsettled = F.coalesce(*[F.when(F.col(b) < greatest.get(t, 0), True) for t, b in zip(TOPICS, BEST)], F.lit(False))
         metrics = [F.coalesce(F.sum(F.bit_count("changed")), F.lit(0)).alias("changed"), F.count_if(unsettled).alias("unsettled")]
         metrics += [F.count_if(_has("moved", i)).alias(topic) for i, topic in enumerate(TOPICS)]
         metrics += [F.count(F.lit(1)).alias("interested")]
@@ -122,18 +120,32 @@ def propagate(
             changed_counts.append(int(values["changed"]))
             reached.append({topic: int(values[topic]) for topic in TOPICS})
 
-        held = _per_topic(state, ["user_id"], "place", [F.col(b) for b in _BEST])
-        # Few pairs are held by many users: their values are looked up once each.
-        known = held.select("place").distinct().join(pairs.select("place", "freq", F.col("user_id").alias("src")), "place")
-        candidates = held.join(known, "place").select("user_id", "topic", "topic_index", "freq", "src")
+        candidates = held_candidates(state, pairs)
         return Propagation(candidates, graph.users.select("user_id"), pairs.drop("place"), changed_counts, reached)
 
 
-def _first_state(pairs: DataFrame) -> DataFrame:
+def placed_pairs(users: DataFrame) -> DataFrame:
+    """``user_id, topic, topic_index, freq, place``: all pairs, numbered in their order by value and id.
+
+    Store it before use: another evaluation may number the pairs otherwise.
+    """
+    in_order = interested_topics(users).repartitionByRange("freq", "user_id").sortWithinPartitions("freq", "user_id")
+    return in_order.withColumn("place", F.monotonically_increasing_id())
+
+
+def held_candidates(state: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``user_id, topic, topic_index, freq, src``: the pairs at the places that users hold."""
+    held = _per_topic(state, ["user_id"], "place", [F.col(b) for b in BEST])
+    # Few pairs are held by many users: their values are looked up once each.
+    known = held.select("place").distinct().join(pairs.select("place", "freq", F.col("user_id").alias("src")), "place")
+    return held.join(known, "place").select("user_id", "topic", "topic_index", "freq", "src")
+
+
+def first_state(pairs: DataFrame) -> DataFrame:
     """``user_id``, the places of the user's own pairs, and ``changed, moved``: all of them are new, none from others."""
-    own = [F.max(F.when(F.col("topic") == t, F.col("place"))).alias(b) for t, b in zip(TOPICS, _BEST)]
+    own = [F.max(F.when(F.col("topic") == t, F.col("place"))).alias(b) for t, b in zip(TOPICS, BEST)]
     state = pairs.groupBy("user_id").agg(*own)
-    return state.select("*", topic_bits(lambda i, _: F.col(_BEST[i]).isNotNull()).alias("changed"), F.lit(0).alias("moved"))
+    return state.select("*", topic_bits(lambda i, _: F.col(BEST[i]).isNotNull()).alias("changed"), F.lit(0).alias("moved"))
 
 
 def edges_to_unsettled(edges: DataFrame, state: DataFrame, greatest: dict[str, int]) -> DataFrame:
@@ -141,7 +153,7 @@ def edges_to_unsettled(edges: DataFrame, state: DataFrame, greatest: dict[str, i
 
     The receivers left are broadcast; the caller checks how many they are.
     """
-    left = topic_bits(lambda i, topic: F.col(_BEST[i]) < greatest.get(topic, 0))
+    left = topic_bits(lambda i, topic: F.col(BEST[i]) < greatest.get(topic, 0))
     receivers = state.select(F.col("user_id").alias("followee"), left.alias("left")).where("left != 0")
     joined = edges.join(F.broadcast(receivers), "followee").where("topics & left != 0")
     return joined.withColumn("topics", F.expr("topics & left")).select(edges.columns)
@@ -150,11 +162,11 @@ def edges_to_unsettled(edges: DataFrame, state: DataFrame, greatest: dict[str, i
 def propagation_messages(state: DataFrame, edges: DataFrame) -> DataFrame:
     """``user_id`` and the places sent to it: one row for each edge from a changed sender in a topic that both share."""
     senders = state.where("changed != 0").select(
-        F.col("user_id").alias("follower"), skew.fan_out(F.col("buckets")).alias("salt"), "changed", *_BEST
+        F.col("user_id").alias("follower"), skew.fan_out(F.col("buckets")).alias("salt"), "changed", *BEST
     )
     sent = senders.join(edges.hint("merge"), ["follower", "salt"]).withColumn("sent", F.expr("topics & changed"))
     return sent.where("sent != 0").select(
-        F.col("followee").alias("user_id"), *[F.when(_has("sent", i), F.col(b)).alias(b) for i, b in enumerate(_BEST)]
+        F.col("followee").alias("user_id"), *[F.when(_has("sent", i), F.col(b)).alias(b) for i, b in enumerate(BEST)]
     )
 
 
@@ -166,13 +178,13 @@ def propagation_step(state: DataFrame, edges: DataFrame) -> DataFrame:
     always has a state row. The edges keep their ``(follower, salt)``
     partitioning; only the senders move.
     """
-    own = [f"own_{b}" for b in _BEST]
-    before = state.select("user_id", *_BEST, *[F.col(b).alias(o) for b, o in zip(_BEST, own)], "moved", "buckets")
+    own = [f"own_{b}" for b in BEST]
+    before = state.select("user_id", *BEST, *[F.col(b).alias(o) for b, o in zip(BEST, own)], "moved", "buckets")
     rows = before.unionByName(propagation_messages(state, edges), allowMissingColumns=True)
-    reduced = rows.groupBy("user_id").agg(*[F.max(c).alias(c) for c in [*_BEST, *own, "moved", "buckets"]])
-    changed = topic_bits(lambda i, _: F.col(_BEST[i]) > F.col(own[i]))
+    reduced = rows.groupBy("user_id").agg(*[F.max(c).alias(c) for c in [*BEST, *own, "moved", "buckets"]])
+    changed = topic_bits(lambda i, _: F.col(BEST[i]) > F.col(own[i]))
     return reduced.withColumn("changed", changed).select(
-        "user_id", *_BEST, "changed", F.expr("moved | changed").alias("moved"), "buckets"
+        "user_id", *BEST, "changed", F.expr("moved | changed").alias("moved"), "buckets"
     )
 
 

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.operators import activity, approx, changes, graph, lines, profiles, ranking, recommendations, structure
+from follownet.operators import activity, approx, changes, graph, lines, profiles, ranking, recommendations, refresh, structure
 from follownet.operators.prepared import folded_edges, prepared
-from follownet.plans import incremental, jobs
+from follownet.plans import incremental, jobs, monthly
 from follownet.settings import DAMPING, INTEREST_THRESHOLD, ROUNDS, TOP_K, TOPICS
 from follownet.sources import fs
 from follownet.sources.edge_lines import integer_edges, malformed_edge_lines, text_edges
@@ -484,10 +484,21 @@ def streamed_current_followers(spark: SparkSession, tables_dir: str) -> DataFram
 
 def refreshed_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users whose recommendation differs since the last refresh, written as Parquet and read back."""
-    feed, profile_rows = _changes(spark, tables_dir), _profiles(spark, tables_dir)
+    feed = _changes(spark, tables_dir)
     before = feed.where(F.col("changed_at") < F.expr(f"timestamp'{REFRESHED_FROM}'"))
-    old, new = (recommendations.recommend(changes.current_edges(rows), profile_rows) for rows in (before, feed))
-    return staged(recommendations.changed_recommendations(old, new), "refresh")
+    old = refresh.refreshed(refresh.no_rounds(_profiles(spark, tables_dir)), changes.current_edges(before))
+    new = refresh.refreshed(old, changes.current_edges(feed))
+    return staged(recommendations.changed_recommendations(old.recommendations(), new.recommendations()), "refresh")
+
+
+def recommendation_refreshes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, how many users get another recommendation, to choose how often to refresh them."""
+    return monthly.refreshes_by_month(_changes(spark, tables_dir), _profiles(spark, tables_dir))
+
+
+def recommendation_uptake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, how many users follow the account that was recommended to them, to see whether it works."""
+    return monthly.uptake_by_month(_changes(spark, tables_dir), _profiles(spark, tables_dir))
 
 
 # Reference SQL (DuckDB, over views ``follows`` and ``topic_profiles``) for the per-user summary.

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from follownet.operators import graph, recommendations
+from follownet.operators import graph, recommendations, refresh
 from follownet.operators.prepared import prepare_graph
 from follownet.operators.rounds import TableRounds
 from tests.conftest import edges_df, profiles_df
@@ -55,7 +55,7 @@ def test_edges_to_settled_receivers_carry_no_messages(tables):
     pairs["place"] = range(len(pairs))
     rows = tables[0].sparkSession.createDataFrame(pairs)
     greatest = pairs.groupby("topic")["place"].max().to_dict()
-    state = recommendations._first_state(rows).join(prepared.users.select("user_id", "buckets"), "user_id")
+    state = recommendations.first_state(rows).join(prepared.users.select("user_id", "buckets"), "user_id")
     for _ in range(3):
         state = recommendations.propagation_step(state, prepared.edges).checkpoint()
     fewer = recommendations.edges_to_unsettled(prepared.edges, state, greatest)
@@ -79,3 +79,15 @@ def test_counts_of_ids_far_apart_and_below_zero(spark):
     assert graph.graph_counts(edges_df(spark, pairs)).collect() == [(len(ids), len(set(pairs)))]
     assert graph.graph_counts(edges_df(spark, [(str(a), str(b)) for a, b in pairs], "string")).collect() == [(len(ids), len(set(pairs)))]
     assert graph.graph_counts(edges_df(spark, pairs).limit(0)).collect() == [(0, 0)]
+
+
+def test_refreshed_recommendations_equal_those_of_a_full_run(spark, tables):
+    edges, profiles = tables
+    rows = [tuple(r) for r in edges.collect()]
+    # The graph, then one with edges gone and new ones, users who appear and leave among them, and then none.
+    graphs = [rows, rows[40:-6] + [(300, 5), (7, 301), (20, 100)], []]
+    stored = refresh.no_rounds(profiles)
+    for pairs in graphs:
+        stored = refresh.refreshed(stored, edges_df(spark, pairs))
+        expected = recommendations.recommend(edges_df(spark, pairs), profiles)
+        assert sorted(stored.recommendations().collect()) == sorted(expected.collect())
