@@ -2,9 +2,8 @@
 
 The edge list is read once and folded into one row for each pair of users, with
 the number of its rows. From these come the users with their degrees, and the
-edges as the rounds need them: partitioned by sender, with the edges of senders
-that follow very many users split across salt values, and sorted. With topic
-profiles, every edge also says in which topics its receiver is interested, as
+edges as the rounds need them: in a grid of blocks by sender and by receiver
+(:mod:`~follownet.operators.grid`), and sorted. With topic profiles, every edge also says in which topics its receiver is interested, as
 one bit each, so ranks and recommendations go over the same edges.
 
 Pairs and users are tables in the shared folder. Only the partitioned edges are
@@ -21,8 +20,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from follownet.operators import skew
+from follownet.operators import grid as grids
 from follownet.operators.graph import vertex_degrees
+from follownet.operators.grid import Grid
 from follownet.operators.profiles import clean_profiles
 from follownet.settings import INTEREST_THRESHOLD, TOPICS
 from follownet.sources.staging import staged
@@ -32,8 +32,9 @@ from follownet.sources.staging import staged
 class PreparedGraph:
     """Users and edges of a graph; ``topics`` and the topics' columns are there if it has profiles."""
 
-    users: DataFrame  # user_id, out_rows, buckets; games, movies, music, topics
-    edges: DataFrame  # follower, salt, followee, n; topics; partitioned and sorted by (follower, salt)
+    users: DataFrame  # user_id, out_rows, in_rows, buckets; games, movies, music, topics
+    edges: DataFrame  # follower, block, followee, n; topics; a partition for each block, sorted by follower
+    grid: Grid
     num_vertices: int
     num_dangling: int
     num_edge_rows: int
@@ -66,10 +67,11 @@ def prepare_graph(
     ``edges`` with a column ``n`` are folded already.
     """
     pairs = edges if "n" in edges.columns else folded_edges(edges)
-    users = vertex_degrees(pairs, "n").select("user_id", F.col("following").alias("out_rows"))
+    degrees = [F.col("following").alias("out_rows"), F.col("followers").alias("in_rows")]
+    users = vertex_degrees(pairs, "n").select("user_id", *degrees)
     if profiles is not None:
         values = [F.coalesce(F.col(t), F.lit(0.0)).alias(t) for t in TOPICS]
-        users = users.join(clean_profiles(profiles), "user_id", "left").select("user_id", "out_rows", *values)
+        users = users.join(clean_profiles(profiles), "user_id", "left").select("user_id", "out_rows", "in_rows", *values)
         users = users.withColumn("topics", topic_bits(lambda _, topic: F.col(topic) >= F.lit(threshold)))
     users = staged(users, "users")
     totals = users.agg(
@@ -77,28 +79,24 @@ def prepare_graph(
         F.count_if(F.col("out_rows") == 0).alias("dangling"),
         F.coalesce(F.sum("out_rows"), F.lit(0)).alias("rows"),
     ).first()
-    parts = partitions or skew.iteration_partitions(edges.sparkSession, totals["rows"])
-    size = rows_per_bucket or skew.rows_per_bucket(totals["rows"], parts)
+    parts = partitions or grids.iteration_partitions(edges.sparkSession, totals["rows"])
+    size = rows_per_bucket or grids.rows_per_bucket(totals["rows"], parts)
+    grid = Grid.fitting(parts, totals["n"], totals["rows"])
 
-    columns = ["follower", "salt", "followee", "n"]
+    columns = ["follower", "block", "followee", "n"]
     if profiles is not None:
         interested = users.where("topics != 0").select(F.col("user_id").alias("followee"), "topics")
         own = F.col("follower") == F.col("followee")
         pairs = pairs.join(interested, "followee", "left")
         pairs = pairs.withColumn("topics", F.when(own | F.col("topics").isNull(), 0).otherwise(F.col("topics")))
         columns.append("topics")
-    salted = skew.salt_edges(pairs, skew.split_senders(users, "out_rows", size))
-    partitioned = (
-        salted.select(*columns)
-        .repartition(parts, "follower", "salt")
-        .sortWithinPartitions("follower", "salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    placed = grid.moved(grid.place(pairs, users, size).select(*columns))
+    partitioned = placed.sortWithinPartitions("block", "follower").persist(StorageLevel.MEMORY_AND_DISK)
     # Materialize the cache now: only a computed cached plan reports its
     # partitioning, which lets every round join against it without an exchange.
     partitioned.count()
-    users = users.withColumn("buckets", skew.bucket_count(F.col("out_rows"), size))
-    return PreparedGraph(users, partitioned, totals["n"], totals["dangling"], totals["rows"])
+    users = users.withColumn("buckets", grid.buckets(F.col("out_rows"), size))
+    return PreparedGraph(users, partitioned, grid, totals["n"], totals["dangling"], totals["rows"])
 
 
 @contextmanager

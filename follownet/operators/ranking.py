@@ -13,9 +13,9 @@ Plan per round (the senders and the partial sums move; the edges never do):
 
 * the edge list is prepared once (:mod:`~follownet.operators.prepared`), and
   the per-round join with the rank vector reuses its partitions;
-* each sender's ``rank / out`` is joined to its edges and summed per
-  followee with map-side partial aggregation, so a hugely followed account
-  costs one partial row per task;
+* each sender's ``rank / out`` goes to the blocks with its edges and is summed
+  per followee with map-side partial aggregation; a block has few followees,
+  and a hugely followed account costs one partial row per task;
 * contributions and the vertices' own rows are reduced in one aggregation
   per user (no join back to the rank vector); the rank vector carries
   ``out_rows`` and ``buckets`` so no vertex attribute is re-joined, and
@@ -30,7 +30,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from follownet.operators import skew
 from follownet.operators.graph import vertex_degrees
 from follownet.operators.prepared import PreparedGraph, prepared
 from follownet.operators.rounds import CheckpointRounds, RoundStore
@@ -60,16 +59,16 @@ def rank_step(ranks: DataFrame, graph: PreparedGraph, dangling_mass: float, damp
     Contributions and the vertices' own rows are unioned and reduced in one
     aggregation per user, so every vertex (followed or not) gets its new rank
     without a join back to the rank vector. The edge side of the join is
-    sorted once and hinted as a merge join, so its ``(follower, salt)``
-    partitioning and order are used as they are and only the senders move.
+    sorted once and hinted as a merge join, so its blocks and their order are
+    used as they are and only the senders move.
     """
     n = graph.num_vertices
     senders = ranks.where(F.col("out_rows") > 0).select(
         F.col("user_id").alias("follower"),
-        skew.fan_out(F.col("buckets")).alias("salt"),
+        graph.grid.blocks_of("user_id", "buckets"),
         (F.col("rank") / F.col("out_rows")).alias("share"),
     )
-    contributions = senders.join(graph.edges.hint("merge"), ["follower", "salt"]).select(
+    contributions = graph.grid.moved(senders).join(graph.edges.hint("merge"), ["block", "follower"]).select(
         F.col("followee").alias("user_id"),
         (F.col("share") * F.col("n")).alias("received"),
         F.lit(None).cast("long").alias("out_rows"),

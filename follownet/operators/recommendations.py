@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from follownet.operators import skew
+from follownet.operators.grid import Grid
 from follownet.operators.prepared import PreparedGraph, prepared, topic_bits
 from follownet.operators.rounds import CheckpointRounds, RoundStore
 from follownet.settings import INTEREST_THRESHOLD, ROUNDS, TOPICS
@@ -116,7 +116,7 @@ def propagate(
             else:
                 few = values and values["unsettled"] <= min(MOST_UNSETTLED, values["interested"] // 2)
                 open_edges = edges_to_unsettled(graph.edges, state, greatest) if few else graph.edges
-                state, values = store.save(t, propagation_step(state, open_edges), metrics)
+                state, values = store.save(t, propagation_step(state, open_edges, graph.grid), metrics)
             changed_counts.append(int(values["changed"]))
             reached.append({topic: int(values[topic]) for topic in TOPICS})
 
@@ -159,28 +159,28 @@ def edges_to_unsettled(edges: DataFrame, state: DataFrame, greatest: dict[str, i
     return joined.withColumn("topics", F.expr("topics & left")).select(edges.columns)
 
 
-def propagation_messages(state: DataFrame, edges: DataFrame) -> DataFrame:
+def propagation_messages(state: DataFrame, edges: DataFrame, grid: Grid) -> DataFrame:
     """``user_id`` and the places sent to it: one row for each edge from a changed sender in a topic that both share."""
     senders = state.where("changed != 0").select(
-        F.col("user_id").alias("follower"), skew.fan_out(F.col("buckets")).alias("salt"), "changed", *BEST
+        F.col("user_id").alias("follower"), grid.blocks_of("user_id", "buckets"), "changed", *BEST
     )
-    sent = senders.join(edges.hint("merge"), ["follower", "salt"]).withColumn("sent", F.expr("topics & changed"))
+    sent = grid.moved(senders).join(edges.hint("merge"), ["block", "follower"]).withColumn("sent", F.expr("topics & changed"))
     return sent.where("sent != 0").select(
         F.col("followee").alias("user_id"), *[F.when(_has("sent", i), F.col(b)).alias(b) for i, b in enumerate(BEST)]
     )
 
 
-def propagation_step(state: DataFrame, edges: DataFrame) -> DataFrame:
+def propagation_step(state: DataFrame, edges: DataFrame, grid: Grid) -> DataFrame:
     """One round: changed senders push their pairs along edges; receivers keep the greatest.
 
     Messages and the current state rows are unioned and reduced in a single
     aggregation per user; every message goes to an interested receiver, which
-    always has a state row. The edges keep their ``(follower, salt)``
-    partitioning; only the senders move.
+    always has a state row. The edges stay in their
+    blocks; only the senders move.
     """
     own = [f"own_{b}" for b in BEST]
     before = state.select("user_id", *BEST, *[F.col(b).alias(o) for b, o in zip(BEST, own)], "moved", "buckets")
-    rows = before.unionByName(propagation_messages(state, edges), allowMissingColumns=True)
+    rows = before.unionByName(propagation_messages(state, edges, grid), allowMissingColumns=True)
     reduced = rows.groupBy("user_id").agg(*[F.max(c).alias(c) for c in [*BEST, *own, "moved", "buckets"]])
     changed = topic_bits(lambda i, _: F.col(BEST[i]) > F.col(own[i]))
     return reduced.withColumn("changed", changed).select(

@@ -71,8 +71,8 @@ def test_propagation_round_reuses_topic_edge_partitioning(spark, data_root):
     captured = []
     original = recommendations.propagation_step
 
-    def spy(state, topic_edges):
-        step = original(state, topic_edges)
+    def spy(*args):
+        step = original(*args)
         captured.append(_plan(step))
         return step
 

@@ -57,10 +57,10 @@ def test_edges_to_settled_receivers_carry_no_messages(tables):
     greatest = pairs.groupby("topic")["place"].max().to_dict()
     state = recommendations.first_state(rows).join(prepared.users.select("user_id", "buckets"), "user_id")
     for _ in range(3):
-        state = recommendations.propagation_step(state, prepared.edges).checkpoint()
+        state = recommendations.propagation_step(state, prepared.edges, prepared.grid).checkpoint()
     fewer = recommendations.edges_to_unsettled(prepared.edges, state, greatest)
-    sent = [recommendations.propagation_messages(state, edges).count() for edges in (prepared.edges, fewer)]
-    after = [recommendations.propagation_step(state, edges).orderBy("user_id").collect() for edges in (prepared.edges, fewer)]
+    sent = [recommendations.propagation_messages(state, edges, prepared.grid).count() for edges in (prepared.edges, fewer)]
+    after = [recommendations.propagation_step(state, edges, prepared.grid).orderBy("user_id").collect() for edges in (prepared.edges, fewer)]
     prepared.release()
     assert sent[1] < sent[0] / 2 and after[0] == after[1]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from follownet.operators import graph, ranking, recommendations
+from follownet.operators.grid import Grid
 from follownet.operators.prepared import prepare_graph
 from tests.conftest import edges_df, profiles_df
 
@@ -53,3 +54,28 @@ def test_hub_followee_counts_are_exact(spark):
     assert counts[10_000] == 399
     top = graph.top_followed(edges, k=1).collect()
     assert (top[0]["followee"], top[0]["count"]) == (10_000, 399)
+
+
+def _rows_moved(prepared) -> int:
+    """Shares sent to blocks and sums that leave them in one round."""
+    sent = prepared.users.where("out_rows > 0").select(prepared.grid.blocks_of("user_id", "buckets")).count()
+    return sent + prepared.edges.select(F.spark_partition_id(), "followee").distinct().count()
+
+
+def test_dense_graph_moves_fewer_rows_in_a_grid(spark, monkeypatch):
+    pairs = {(i * i % 401, i * 7 % 397) for i in range(60_000)}
+    pairs |= {(0, j) for j in range(397)} | {(j, 1) for j in range(401)}  # hubs on both ends
+    edges = edges_df(spark, pairs)
+    grid = prepare_graph(edges, partitions=36, rows_per_bucket=60)
+    ranks = dict(ranking.pagerank(grid).collect())
+    sizes = _partition_sizes(grid.edges)
+    assert (grid.grid.rows, grid.grid.columns) == (6, 6)
+    assert len(sizes) == 36 and max(sizes) < 2 * len(pairs) / 36
+
+    monkeypatch.setattr(Grid, "fitting", classmethod(lambda cls, partitions, *_: cls(partitions, 1)))
+    lines = prepare_graph(edges, partitions=36, rows_per_bucket=60)
+    by_sender = dict(ranking.pagerank(lines).collect())
+    assert _rows_moved(grid) < _rows_moved(lines) / 2
+    assert ranks.keys() == by_sender.keys() and all(abs(ranks[u] - by_sender[u]) < 1e-14 for u in ranks)
+    grid.release()
+    lines.release()
