@@ -40,6 +40,9 @@ LEAST_SIMILARITY, FULL_LENGTH = 0.22, 400
 #: What texts without a language are called.
 UNKNOWN = "und"
 
+#: Tasks that draw the sample of one language, before one task draws from what they found.
+_DRAWS = 64
+
 _CHUNK = 1 << 20
 _LETTER = regex.compile(r"\p{L}")
 
@@ -111,14 +114,12 @@ def fit_centroids(labelled: DataFrame, sample: int = SAMPLE, clusters: int = CLU
     hash of their ids, and only their n-gram counts leave the executors.
     """
     rows = labelled.where("doc_id IS NOT NULL AND lang IS NOT NULL").withColumn("_draw", F.xxhash64("doc_id"))
-    drawn = Window.partitionBy("lang").orderBy("_draw")
-    cuts = (
-        rows.select("lang", "_draw")
-        .withColumn("_place", F.row_number().over(drawn))
-        .where(F.col("_place") <= sample)
-        .groupBy("lang")
-        .agg(F.max("_draw").alias("_cut"))
-    )
+    # First within groups of partitions, since every partition has its own candidates.
+    drawn = rows.select("lang", "_draw", (F.spark_partition_id() % _DRAWS).alias("_part"))
+    for keys in (["lang", "_part"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("_draw"))
+        drawn = drawn.withColumn("_place", place).where(F.col("_place") <= sample)
+    cuts = drawn.groupBy("lang").agg(F.max("_draw").alias("_cut"))
     # One row for each language, as many as the model itself will hold.
     chosen = rows.join(F.broadcast(cuts), "lang").where("_draw <= _cut AND text IS NOT NULL").select("lang", "text")
 

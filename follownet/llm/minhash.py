@@ -148,11 +148,14 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     found = in_order.mapInArrow(_neighbours, _sql_schema(_COMPARED | _ENDS))
     found = staged(found.withColumn("part", F.spark_partition_id()), "minhash")
 
-    # Two rows for each partition: its last document goes with the first one of the next partition.
-    onward = Window.orderBy("part", "end")
-    first = F.first("text").over(onward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ends = found.where("end IS NOT NULL").withColumn("after", F.coalesce(F.lead("text").over(onward), first))
-    across = ends.where("end = 1").select("doc_id", "text", "after").mapInArrow(_pairs, _sql_schema(_COMPARED))
+    # The last document of each partition goes with the first one of the next. Which partition that
+    # is follows from their numbers alone, so no task gets the texts of them all.
+    first = found.where("end = 0").select(F.col("part").alias("next"), F.col("text").alias("after"))
+    onward = Window.orderBy("next")
+    lowest = F.min("next").over(onward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbers = first.select(F.col("next").alias("part"), F.coalesce(F.lead("next").over(onward), lowest).alias("next"))
+    last = found.where("end = 1").select("doc_id", "text", "part").join(numbers, "part").join(first, "next")
+    across = last.select("doc_id", "text", "after").mapInArrow(_pairs, _sql_schema(_COMPARED))
     return found.where("end IS NULL").select(*_COMPARED).unionByName(across)
 
 
