@@ -24,6 +24,7 @@ from follownet.operators.graph import (
     vertex_degrees,
     vertices,
 )
+from follownet.operators.leaders import top_followed_in_two_passes
 from follownet.operators.ranking import pagerank, pagerank_rounds, pagerank_summary, rank_history, round_deltas
 from follownet.operators.profiles import (
     clean_profiles,
@@ -78,6 +79,7 @@ __all__ = [
     "self_follows",
     "stray_profiles",
     "top_followed",
+    "top_followed_in_two_passes",
     "topic_influence",
     "topic_interest_counts",
     "unfollowed_vertices",

@@ -12,7 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from follownet.operators import activity, approx, changes, graph, lines, profiles, ranking, recommendations, refresh, structure
+from follownet.operators import (
+    activity,
+    approx,
+    changes,
+    graph,
+    leaders,
+    lines,
+    profiles,
+    ranking,
+    recommendations,
+    refresh,
+    structure,
+)
 from follownet.operators.prepared import folded_edges, prepared
 from follownet.plans import incremental, jobs, monthly
 from follownet.settings import DAMPING, INTEREST_THRESHOLD, ROUNDS, TOP_K, TOPICS
@@ -74,6 +86,11 @@ def most_followed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.top_followed(_edges(spark, tables_dir), TOP_K)
 
 
+def most_followed_in_two_passes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``followee, count`` of the 100 most-followed users, counting only those whom summaries can't rule out."""
+    return leaders.top_followed_in_two_passes(_edges(spark, tables_dir), TOP_K)
+
+
 def followee_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.adjacency_lists(_edges(spark, tables_dir))
 
