@@ -66,26 +66,28 @@ class MergeTable:
         )
 
     def merged_batches(self) -> set[str]:
-        """Ids of the batches already merged (snapshots record the batches they fold in)."""
-        done = set()
-        for key, meta in self.log.committed().items():
-            if key.startswith(BATCH_PREFIX):
-                done.add(key[len(BATCH_PREFIX) :])
-            elif key.startswith(SNAPSHOT_PREFIX):
-                done.update(b for b in str(meta.get("batches", "")).split(",") if b)
-        return done
-
-    def _is_merged(self, batch_id: str) -> bool:
+        """Ids of the batches already merged."""
+        return {key[len(BATCH_PREFIX) :] for key in self.log.keys() if key.startswith(BATCH_PREFIX)}
+
+    def _committed(self) -> dict[str, dict]:
+        """The last snapshot and the batches after it, or every piece where these don't suffice.
+
+        So the number of markers read does not grow with the age of the table.
+        """
         keys = self.log.keys()
-        if f"{BATCH_PREFIX}{batch_id}" in keys:
-            return True
-        if any(k.startswith(SNAPSHOT_PREFIX) for k in keys):
-            return batch_id in self.merged_batches()
-        return False
+        last = max((k for k in keys if k.startswith(SNAPSHOT_PREFIX)), default=None)
+        snapshot = self.log.committed([last]).get(last) if last else None
+        if not snapshot or "left_out" not in snapshot:
+            return self.log.committed()
+        folded, left_out = (set(snapshot[name].split(",")) for name in ("batches", "left_out"))
+        later = self.log.committed(f"{BATCH_PREFIX}{b}" for b in self.merged_batches() - folded - left_out)
+        if any(batch.get("replaces") in folded for batch in later.values()):
+            return self.log.committed()
+        return {last: snapshot, **later}
 
     def merge(self, batch_id: str, rows: DataFrame) -> bool:
         """Merge ``rows`` as batch ``batch_id``; returns False if it was already merged."""
-        if self._is_merged(batch_id):
+        if batch_id in self.merged_batches():
             return False
         self.log.write(f"{BATCH_PREFIX}{batch_id}", self.reduced(rows), {"batch": batch_id})
         return True
@@ -107,7 +109,7 @@ class MergeTable:
         return live + [f"{BATCH_PREFIX}{b}" for b in sorted(own - covered)], own | covered
 
     def _live_pieces(self) -> list[str]:
-        return self._live(self.log.committed())[0]
+        return self._live(self._committed())[0]
 
     def read(self) -> DataFrame:
         """The table: one row per key over everything merged so far."""
@@ -122,13 +124,18 @@ class MergeTable:
         return len([k for k in self._live_pieces() if k.startswith(BATCH_PREFIX)])
 
     def compact(self) -> None:
-        """Fold every committed piece into one snapshot piece."""
-        batches = sorted(self._live(self.log.committed())[1])
+        """Fold every committed piece into one snapshot piece.
+
+        The snapshot also names the batches that others have replaced.
+        """
+        known = self.merged_batches()
+        batches = self._live(self._committed())[1]
         if not batches:
             return
+        folded = {"batches": ",".join(sorted(batches)), "left_out": ",".join(sorted(known - batches))}
         snapshot_no = len([k for k in self.log.keys() if k.startswith(SNAPSHOT_PREFIX)])
         key = f"{SNAPSHOT_PREFIX}{snapshot_no:06d}"
-        self.log.write(key, self.read(), {"batches": ",".join(batches)})
+        self.log.write(key, self.read(), folded)
 
     def _empty_schema(self) -> str:
         if self.input_schema is None:

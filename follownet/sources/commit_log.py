@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,10 +75,12 @@ class CommitLog:
         """Keys of all committed pieces."""
         return set(self._markers())
 
-    def committed(self) -> dict[str, dict]:
-        """Marker values (``attempt``, ``path`` and metrics) of every committed piece."""
+    def committed(self, keys: Iterable[str] | None = None) -> dict[str, dict]:
+        """Marker values (``attempt``, ``path`` and metrics) of the committed pieces, all or those in ``keys``."""
         result: dict[str, dict] = {}
-        for key, marker in self._markers().items():
+        markers = self._markers()
+        for key in markers if keys is None else markers.keys() & set(keys):
+            marker = markers[key]
             values = json.loads(fs.read_text(self.spark, marker))
             values.pop("key", None)
             folder = values.get("folder") or f"data/{key}/attempt={values['attempt']}"
@@ -87,8 +90,7 @@ class CommitLog:
 
     def read(self, keys: list[str] | None = None) -> DataFrame | None:
         """The committed pieces (all, or those in ``keys``) as one DataFrame; None if there are none."""
-        pieces = self.committed()
-        paths = [v["path"] for k, v in sorted(pieces.items()) if keys is None or k in keys]
+        paths = [piece["path"] for _, piece in sorted(self.committed(keys).items())]
         if not paths:
             return None
         return self.spark.read.parquet(*paths)

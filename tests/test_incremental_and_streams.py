@@ -11,6 +11,7 @@ from follownet.operators.activity import daily_new_followers
 from follownet.operators.profiles import clean_profiles
 from follownet.operators.rounds import TableRounds
 from follownet.plans import incremental, jobs
+from follownet.sources import fs
 from follownet.sources.tables import read_follows, read_topic_profiles
 from follownet.streaming import follows_stream as streams
 
@@ -113,6 +114,23 @@ def test_rows_that_arrive_in_a_merged_month_are_merged(spark, workdir):
         }
     table.compact()
     assert table.batch_count() == 0 and table.read().count() == 3
+    # Another row of the month that was merged twice, now that a snapshot holds it.
+    late = [(7, 8, "2025-01-06 00:00:00", "2025-01-30 00:00:00")]
+    incremental.merge_follows_by_month(spark, _follow_rows(spark, old + new + late), table)
+    table.compact()
+    assert sorted(r["deliveries"] for r in table.read().collect()) == [1, 1, 1, 2]
+
+
+def test_folded_batches_are_not_looked_up_again(spark, workdir, monkeypatch):
+    table = incremental.ProfileTable(spark, f"{workdir}/profiles")
+    rows = spark.createDataFrame([(1, 3.0, 0.0, 7.0)], "user_id long, games double, movies double, music double")
+    for batch in range(6):
+        table.merge(f"{batch}", rows)
+    table.compact()
+    opened, read_text = [], fs.read_text
+    monkeypatch.setattr(fs, "read_text", lambda spark, path: opened.append(path) or read_text(spark, path))
+    assert not table.merge("3", rows) and table.merge("6", rows) and table.batch_count() == 1
+    assert len(opened) == 2  # the snapshot and the batch after it
 
 
 def test_profiles_of_a_second_delivery_are_merged(spark, workdir):
