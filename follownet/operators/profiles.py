@@ -70,6 +70,23 @@ def missing_profiles(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     return vertices(edges).join(profiled, "user_id", "left_anti")
 
 
+def estimated_profiles(edges: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``user_id, games, movies, music, based_on`` for graph users without a profile.
+
+    Each topic is the mean over the ``based_on`` users whom they follow and who
+    have a profile, 0.0 if there are none. Repeated follows count once, and
+    estimates are not estimated from.
+    """
+    known = clean_profiles(profiles)
+    missing = missing_profiles(edges, profiles)
+    unprofiled = edges.join(known.select(F.col("user_id").alias("follower")), "follower", "left_anti")
+    followees = unprofiled.select("follower", "followee").distinct().withColumnRenamed("followee", "user_id")
+    means = [F.avg(t).alias(t) for t in TOPICS]
+    found = followees.join(known, "user_id").groupBy("follower").agg(*means, F.count(F.lit(1)).alias("based_on"))
+    joined = missing.join(found, F.col("user_id") == F.col("follower"), "left")
+    return joined.na.fill(0, [*TOPICS, "based_on"]).select("user_id", *TOPICS, "based_on")
+
+
 def stray_profiles(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     """``user_id, rows``: profile users who are in no edge, with their row counts."""
     counts = (
@@ -158,6 +175,16 @@ SELECT user_id FROM (SELECT follower AS user_id FROM follows UNION SELECT follow
 WHERE user_id NOT IN (SELECT user_id FROM topic_profiles WHERE user_id IS NOT NULL)
 """
 
+ESTIMATED_PROFILES_SQL = f"""
+WITH p AS ({_CLEAN_PROFILES}),
+e AS (SELECT DISTINCT follower, followee FROM follows),
+m AS ({MISSING_PROFILES_SQL})
+SELECT m.user_id, coalesce(avg(p.games), 0.0) AS games, coalesce(avg(p.movies), 0.0) AS movies,
+       coalesce(avg(p.music), 0.0) AS music, count(p.user_id) AS based_on
+FROM m LEFT JOIN e ON e.follower = m.user_id LEFT JOIN p ON p.user_id = e.followee
+GROUP BY m.user_id
+"""
+
 STRAY_PROFILES_SQL = """
 SELECT user_id, count(*) AS "rows" FROM topic_profiles
 WHERE user_id IS NOT NULL

@@ -56,11 +56,11 @@ class Propagation:
     reached: list[dict[str, int]] = field(default_factory=list)  # per round and topic, users with another's pair
 
 
-def _has(bits: str, i: int) -> Column:
+def has_bit(bits: str, i: int) -> Column:
     return F.col(bits).bitwiseAND(F.lit(1 << i)) != 0
 
 
-def _per_topic(rows: DataFrame, keys: list[str], name: str, values: list[Column]) -> DataFrame:
+def per_topic(rows: DataFrame, keys: list[str], name: str, values: list[Column]) -> DataFrame:
     """``keys, topic, topic_index`` and ``name``: one row for each of ``values`` that isn't null."""
     cells = [
         F.when(v.isNotNull(), F.struct(F.lit(t).alias("topic"), F.lit(i).alias("topic_index"), v.alias(name)))
@@ -71,7 +71,7 @@ def _per_topic(rows: DataFrame, keys: list[str], name: str, values: list[Column]
 
 def interested_topics(users: DataFrame) -> DataFrame:
     """``user_id, topic, topic_index, freq`` for each topic that one of a prepared graph's users is interested in."""
-    return _per_topic(users, ["user_id"], "freq", [F.when(_has("topics", i), F.col(t)) for i, t in enumerate(TOPICS)])
+    return per_topic(users, ["user_id"], "freq", [F.when(has_bit("topics", i), F.col(t)) for i, t in enumerate(TOPICS)])
 
 
 def propagate(
@@ -105,7 +105,7 @@ def propagate(
         reached: list[dict[str, int]] = []
         unsettled = F.coalesce(*[F.when(F.col(b) < greatest.get(t, 0), True) for t, b in zip(TOPICS, BEST)], F.lit(False))
         metrics = [F.coalesce(F.sum(F.bit_count("changed")), F.lit(0)).alias("changed"), F.count_if(unsettled).alias("unsettled")]
-        metrics += [F.count_if(_has("moved", i)).alias(topic) for i, topic in enumerate(TOPICS)]
+        metrics += [F.count_if(has_bit("moved", i)).alias(topic) for i, topic in enumerate(TOPICS)]
         metrics += [F.count(F.lit(1)).alias("interested")]
         values: dict[str, int] = {}
         for t in range(1, rounds + 1):
@@ -135,7 +135,7 @@ def placed_pairs(users: DataFrame) -> DataFrame:
 
 def held_candidates(state: DataFrame, pairs: DataFrame) -> DataFrame:
     """``user_id, topic, topic_index, freq, src``: the pairs at the places that users hold."""
-    held = _per_topic(state, ["user_id"], "place", [F.col(b) for b in BEST])
+    held = per_topic(state, ["user_id"], "place", [F.col(b) for b in BEST])
     # Few pairs are held by many users: their values are looked up once each.
     known = held.select("place").distinct().join(pairs.select("place", "freq", F.col("user_id").alias("src")), "place")
     return held.join(known, "place").select("user_id", "topic", "topic_index", "freq", "src")
@@ -166,7 +166,7 @@ def propagation_messages(state: DataFrame, edges: DataFrame, grid: Grid) -> Data
     )
     sent = grid.moved(senders).join(edges.hint("merge"), ["block", "follower"]).withColumn("sent", F.expr("topics & changed"))
     return sent.where("sent != 0").select(
-        F.col("followee").alias("user_id"), *[F.when(_has("sent", i), F.col(b)).alias(b) for i, b in enumerate(BEST)]
+        F.col("followee").alias("user_id"), *[F.when(has_bit("sent", i), F.col(b)).alias(b) for i, b in enumerate(BEST)]
     )
 
 

@@ -3,6 +3,7 @@
     spark-submit --py-files follownet.zip follownet/plans/cli.py counts LINES REPORT
     spark-submit ... follownet/plans/cli.py top-parquet LINES OUT
     spark-submit ... follownet/plans/cli.py top-tsv LINES OUT
+    spark-submit ... follownet/plans/cli.py suggest FOLLOWS OUT
     spark-submit ... follownet/plans/cli.py rank FOLLOWS PROFILES RANKS_OUT RECS_OUT [--profiles-format tsv]
     spark-submit ... follownet/plans/cli.py rank-text EDGE_LINES PROFILE_LINES RANKS_OUT RECS_OUT
     spark-submit ... follownet/plans/cli.py report NAME TABLES_DIR OUT   (NAME from follownet.plans.reports)
@@ -41,6 +42,9 @@ def main(argv: list[str] | None = None) -> None:
         top = sub.add_parser(name, help="the 100 most-followed users of a text edge list")
         top.add_argument("lines")
         top.add_argument("output")
+    suggest = sub.add_parser("suggest", help="accounts that each user could follow")
+    suggest.add_argument("follows")
+    suggest.add_argument("output")
     rank = sub.add_parser("rank", help="PageRank and topic recommendations of the follow table")
     rank.add_argument("follows")
     rank.add_argument("profiles")
@@ -66,6 +70,8 @@ def main(argv: list[str] | None = None) -> None:
         result = jobs.top_followed_parquet_job(spark, args.lines, args.output)
     elif args.job == "top-tsv":
         result = jobs.top_followed_tsv_job(spark, args.lines, args.output)
+    elif args.job == "suggest":
+        result = jobs.follow_suggestions_job(spark, args.follows, args.output)
     elif args.job == "report":
         getattr(reports, args.name)(spark, args.tables_dir).write.parquet(args.output)
         result = spark.read.parquet(args.output)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from follownet.functions.values import utc_date, zero_if_missing
-from follownet.operators.changes import change_order, is_change
+from follownet.operators.changes import change_order, follow_periods, is_change
 from follownet.settings import TOPICS
 from follownet.sources.commit_log import CommitLog
 from follownet.sources.staging import staged
@@ -234,6 +234,53 @@ class FollowGraphTable:
         return self._latest(self.edges)
 
 
+class FollowHistoryTable:
+    """Who followed whom from when to when, merged from deliveries of follows and unfollows.
+
+    ``changes`` keeps each numbered change of a pair once. A delivery adds to it
+    and stores the periods of the pairs that it touches anew, so a change that
+    arrives late corrects them, and all other pairs stay as they are. A pair's
+    latest entry counts; one without a period says that none is left.
+    """
+
+    PAIR = ["follower", "followee"]
+
+    def __init__(self, spark: SparkSession, directory: str):
+        gone = F.col("action") == "unfollow"
+        merges = [
+            Merge("gone", gone, "max"),
+            Merge("followed_at", F.when(~gone, F.col("changed_at")), "min"),
+            Merge("unfollowed_at", F.when(gone, F.col("changed_at")), "min"),
+        ]
+        self.spark = spark
+        self.changes = MergeTable(spark, f"{directory}/changes", [*self.PAIR, "change_seq"], merges)
+        self.periods = CommitLog(spark, f"{directory}/periods")
+
+    def merge(self, batch_id: str, rows: DataFrame) -> bool:
+        """Bring the history up to date with one delivery; False if it was merged before."""
+        entries = self.periods.keys()
+        if batch_id in (entry.split("=", 2)[2] for entry in entries):
+            return False
+        rows = rows.where(is_change(F.col("action")))
+        self.changes.merge(batch_id, rows)
+        touched = rows.select(*self.PAIR).distinct()
+        at = F.when(F.col("gone"), F.col("unfollowed_at")).otherwise(F.col("followed_at"))
+        known = self.changes.read().join(touched, self.PAIR, "left_semi").withColumn("at", at)
+        version = len(entries)
+        corrected = touched.join(follow_periods(known), self.PAIR, "left").withColumn("version", F.lit(version))
+        self.periods.write(f"version={version:06d}={batch_id}", corrected)
+        return True
+
+    def read(self) -> DataFrame:
+        """``follower, followee, from_seq, valid_from, valid_to``: one row for each period."""
+        entries = self.periods.read()
+        if entries is None:
+            schema = "follower long, followee long, from_seq long, valid_from timestamp, valid_to timestamp"
+            return self.spark.createDataFrame([], schema)
+        latest = entries.groupBy(*self.PAIR).agg(F.max("version").alias("version"))
+        return entries.join(latest, [*self.PAIR, "version"], "left_semi").where("from_seq IS NOT NULL").drop("version")
+
+
 def utc_month(ts: Column) -> Column:
     """The UTC calendar month of a timestamp, as ``yyyyMM``."""
     return F.date_format(utc_date(ts), "yyyyMM")
@@ -273,17 +320,15 @@ def merge_follows_by_month(spark: SparkSession, follows: DataFrame, table: EdgeT
     return table
 
 
-def merge_profiles_in_batches(
-    profiles: DataFrame, table: ProfileTable, delivery: str, batches: int = 4
-) -> ProfileTable:
-    """Merge the profile rows of one delivery into ``table`` in ``batches`` hash-split batches.
+def merge_in_batches(rows: DataFrame, table, delivery: str, batches: int = 4):
+    """Merge the rows of one delivery into ``table`` in ``batches`` hash-split batches.
 
     ``delivery`` names the delivery: its batches are merged once, and those of
     another delivery are merged whatever rows they hold.
     """
-    bucket = F.pmod(F.xxhash64(*profiles.columns), F.lit(batches))
+    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(batches))
     for b in range(batches):
-        table.merge(f"{delivery}-part{b}of{batches}", profiles.where(bucket == F.lit(b)))
+        table.merge(f"{delivery}-part{b}of{batches}", rows.where(bucket == F.lit(b)))
     return table
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from follownet.operators import ranking as ranking_sql
 from follownet.operators import recommendations as recommendation_sql
 from follownet.operators.graph import graph_counts, top_followed
+from follownet.operators.neighbours import SUGGESTIONS, follow_suggestions
 from follownet.operators.prepared import folded_edges, prepared
 from follownet.operators.profiles import clean_profiles
 from follownet.operators.ranking import pagerank, pagerank_rounds
@@ -126,6 +127,15 @@ def top_followed_tsv_job(
     return read_tsv(spark, output_path, COUNT_LINE_SCHEMA)
 
 
+def follow_suggestions_job(spark: SparkSession, follows_path: str, output_path: str, k: int = SUGGESTIONS) -> DataFrame:
+    """The ``k`` accounts to suggest to each user of the follow table, written as Parquet.
+
+    Fails if the output exists.
+    """
+    write_parquet(follow_suggestions(read_edges(spark, follows_path), k), output_path, FAIL_IF_EXISTS)
+    return spark.read.parquet(output_path)
+
+
 def run_identity(settings: list, *inputs: DataFrame) -> str:
     """A short name for a run's settings and the rows of its inputs, whatever their order."""
     sums = [

@@ -19,10 +19,12 @@ from follownet.operators import (
     graph,
     leaders,
     lines,
+    neighbours,
     profiles,
     ranking,
     recommendations,
     refresh,
+    routes,
     structure,
 )
 from follownet.operators.prepared import folded_edges, prepared
@@ -387,6 +389,22 @@ def user_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def contact_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely each user's contacts are connected, to tell communities from loose or bought audiences."""
+    return neighbours.user_triangles(_edges(spark, tables_dir))
+
+
+def estimated_interests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Topic values for users without a profile, from those of the users they follow."""
+    return profiles.estimated_profiles(_edges(spark, tables_dir), _profiles(spark, tables_dir))
+
+
+def ways_of_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Through whom, on which topic and over how many follows each recommendation came, to explain it."""
+    directory = fs.new_scratch_dir(spark, "recommendation_routes")
+    return routes.recommendation_routes(_edges(spark, tables_dir), _profiles(spark, tables_dir), directory)
+
+
 # Jobs over whole inputs --------------------------------------------------------
 
 
@@ -413,6 +431,12 @@ def rank_and_recommend_from_text(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def suggested_follows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten accounts that most of each user's followees follow, written as Parquet and read back."""
+    out = fs.new_scratch_dir(spark, "follow_suggestions")
+    return jobs.follow_suggestions_job(spark, table_path(tables_dir, "follows"), f"{out}/suggestions")
+
+
 # Incremental tables and streams -------------------------------------------------
 
 
@@ -426,7 +450,7 @@ def merged_edge_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merged_profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic profiles merged batch by batch into a one-row-per-user table."""
     table = incremental.ProfileTable(spark, fs.new_scratch_dir(spark, "profile_table"))
-    incremental.merge_profiles_in_batches(
+    incremental.merge_in_batches(
         _profiles(spark, tables_dir), table, fs.fingerprint(spark, table_path(tables_dir, "topic_profiles"))
     )
     return table.read()
@@ -484,6 +508,13 @@ def current_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.current()
 
 
+def follow_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change feed merged in batches, in no order, into a table of who followed whom from when to when."""
+    table = incremental.FollowHistoryTable(spark, fs.new_scratch_dir(spark, "follow_history"))
+    delivery = fs.fingerprint(spark, table_path(tables_dir, "follow_changes"))
+    return incremental.merge_in_batches(_changes(spark, tables_dir), table, delivery).read()
+
+
 def current_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return structure.follow_components(changes.current_edges(_changes(spark, tables_dir)))
 

@@ -96,8 +96,8 @@ def test_profile_table_equals_clean_profiles_for_any_batching(spark, data_root,
     want = sorted(tuple(r) for r in clean_profiles(profiles).collect())
     for batches in (1, 3):
         table = incremental.ProfileTable(spark, f"{workdir}/p{batches}")
-        incremental.merge_profiles_in_batches(profiles, table, "first", batches)
-        incremental.merge_profiles_in_batches(profiles, table, "first", batches)
+        incremental.merge_in_batches(profiles, table, "first", batches)
+        incremental.merge_in_batches(profiles, table, "first", batches)
         assert sorted(tuple(r) for r in table.read().collect()) == want
 
 
@@ -138,7 +138,7 @@ def test_profiles_of_a_second_delivery_are_merged(spark, workdir):
     table = incremental.ProfileTable(spark, f"{workdir}/profiles")
     first, second = [(1, 3.0, 0.0, 7.0)], [(1, 5.0, None, 5.0), (2, 1.0, 1.0, 8.0)]
     for name, rows in (("monday", first), ("tuesday", second), ("tuesday", second)):
-        incremental.merge_profiles_in_batches(spark.createDataFrame(rows, schema), table, name)
+        incremental.merge_in_batches(spark.createDataFrame(rows, schema), table, name)
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 5.0, 0.0, 7.0), (2, 1.0, 1.0, 8.0)]
 
 

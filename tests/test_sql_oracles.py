@@ -9,7 +9,18 @@ import tempfile
 import duckdb
 import pytest
 
-from follownet.operators import activity, changes, graph, lines, profiles, ranking, recommendations, structure
+from follownet.operators import (
+    activity,
+    changes,
+    graph,
+    lines,
+    neighbours,
+    profiles,
+    ranking,
+    recommendations,
+    routes,
+    structure,
+)
 from follownet.plans import incremental, jobs, reports
 from follownet.sources import profile_lines
 from follownet.sources.tables import read_edges
@@ -86,6 +97,10 @@ CASES = [
     (reports.streamed_current_followers, changes.CURRENT_FOLLOWER_COUNTS_SQL),
     (reports.shared_audiences, structure.AUDIENCE_OVERLAP_SQL),
     (reports.ranks_by_popularity, ranking.RANK_BY_FOLLOWER_BUCKET_SQL),
+    (reports.suggested_follows, neighbours.FOLLOW_SUGGESTIONS_SQL),
+    (reports.contact_triangles, neighbours.USER_TRIANGLES_SQL),
+    (reports.ways_of_recommendations, routes.RECOMMENDATION_ROUTES_SQL),
+    (reports.follow_history, changes.FOLLOW_PERIODS_SQL),
 ]
 
 
@@ -120,3 +135,13 @@ def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
     want = _rows(_duck(tables_dir, sql))
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_estimates_match_reference_sql(spark, data_root, folder):
+    """Means may differ in the last digit, as the order in which they are summed is open."""
+    tables_dir = os.path.join(data_root, folder)
+    got = sorted(tuple(r) for r in reports.estimated_interests(spark, tables_dir).collect())
+    want = sorted(_duck(tables_dir, profiles.ESTIMATED_PROFILES_SQL))
+    assert [(r[0], r[4]) for r in got] == [(r[0], r[4]) for r in want]
+    assert [v for r in got for v in r[1:4]] == pytest.approx([v for r in want for v in r[1:4]], rel=1e-12)
