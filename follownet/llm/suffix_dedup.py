@@ -234,13 +234,16 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, size: int = ANCHOR, c
     )
     reach = staged(sorted_out.unionByName(_counted(contexts.join(crowds, "anchor"), length)), "passages")
 
-    alone = kinds.where("n = 1").select("anchor", "around", F.lit(True).alias("alone"))
-    found = candidates.join(alone, ["anchor", "around"], "left").join(reach, ["anchor", "around"], "left")
-    whole = F.col("alone").isNull()
-    spans = found.where(whole | F.col("right").isNotNull()).select(
-        "key",
-        F.when(whole, F.greatest(F.lit(0), F.col("place") - (length - size))).otherwise(F.col("place") - F.col("left")).alias("start"),
-        F.when(whole, F.col("place") + length).otherwise(F.col("place") + F.col("right")).alias("end"),
+    # Surroundings that recur as a whole need no sorting. Copies of a text give the same spans, so each
+    # place counts once here, and no task receives all places of a passage that very many texts share.
+    alone = kinds.where("n = 1").select("at.*", "anchor", "around")
+    whole = candidates.select("key", "place").distinct().join(alone.select("key", "place"), ["key", "place"], "left_anti")
+    spans = whole.select(
+        "key", F.greatest(F.lit(0), F.col("place") - (length - size)).alias("start"), (F.col("place") + length).alias("end")
+    ).unionByName(
+        alone.join(reach, ["anchor", "around"]).select(
+            "key", (F.col("place") - F.col("left")).alias("start"), (F.col("place") + F.col("right")).alias("end")
+        )
     )
     return spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
