@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from follownet.operators import changes, ranking, recommendations, structure
+from follownet.operators import changes, components, ranking, recommendations, structure
 from follownet.plans.incremental import FollowGraphTable
 from follownet.sources.tables import FOLLOW_CHANGES_SCHEMA
 from follownet.streaming import follows_stream as streams
@@ -50,6 +50,12 @@ def test_streamed_counts_go_down_and_survive_a_restart(spark, workdir):
     assert rows_of(streams.read_changed_follower_counts(spark, paths, 1)) == {(2, 0)}
 
 
+def test_components_of_long_chains(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(7, 3), (3, 3), (None, 1)], "a long, b long")
+    found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
+    assert found == {7: 3} | {i: 100 for i in range(101, 161)}
+
+
 def test_components_ignore_direction(spark):
     edges = edges_df(spark, [(2, 1), (2, 3), (4, 3), (9, 9), (7, 6), (7, 6)])
     assert rows_of(structure.follow_components(edges)) == {
