@@ -9,7 +9,8 @@ Of the blocks into which the 64 bits are cut, two at least agree between any
 two fingerprints within the distance, so fingerprints only meet others that
 share two blocks. There, tiles are compared whole with exclusive-or and bit
 counts; fingerprints are sorted by their own bit count, and tile pairs whose
-counts lie further apart than the distance are skipped. Only links that hold a
+counts lie further apart than the distance are skipped. Where very many
+fingerprints share two blocks, the tile pairs are spread over tasks. Only links that hold a
 group together leave a task, never all of its pairs.
 """
 
@@ -33,6 +34,9 @@ _CHUNK = 16_384
 #: Fingerprints on either side of a tile.
 _TILE = 2_048
 
+#: Fingerprints of one tile where tile pairs go to different tasks.
+_SPREAD_TILE = 8_192
+
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
     """The 64-bit SimHash of a text, as a signed integer; 0 without words.
@@ -116,12 +120,37 @@ def sorted_group_links(
         yield group_links(prints[part], distance)
 
 
-def link_fingerprints(prints: DataFrame, distance: int = 2) -> DataFrame:
+def tile_pairs(keyed: DataFrame, distance: int, size: int) -> DataFrame:
+    """``fingerprint, key``, with keys of more than ``2 * size`` fingerprints cut into pairs of tiles.
+
+    A tile has fingerprints of one bit count, ``size`` of them or so. Each goes
+    to every pair that its tile forms with one whose bit count is near enough,
+    and a pair gets a key of its own.
+    """
+    keyed = keyed.withColumn("bits", F.bit_count("fingerprint"))
+    counts = keyed.groupBy("key", "bits").agg(F.count(F.lit(1)).alias("n"))
+    tiles = F.collect_list(F.struct("bits", F.ceil(F.col("n") / size).cast("int").alias("parts"))).alias("tiles")
+    crowded = counts.groupBy("key").agg(F.sum("n").alias("n"), tiles).where(F.col("n") > 2 * size)
+    crowded = staged(crowded.select("key", "tiles"), "simhash")
+
+    parts = F.expr("filter(tiles, t -> t.bits = bits)[0].parts")
+    own = F.struct("bits", F.pmod(F.xxhash64("fingerprint"), parts).cast("int").alias("part"))
+    near = F.expr(
+        f"""flatten(transform(filter(tiles, t -> abs(t.bits - bits) <= {distance}),
+            t -> transform(sequence(0, t.parts - 1), i -> named_struct('bits', t.bits, 'part', i))))"""
+    )
+    placed = keyed.join(crowded, "key", "left").select("fingerprint", "key", "tiles", own.alias("own"), near.alias("near"))
+    met = placed.select("fingerprint", "key", "tiles", "own", F.explode_outer("near").alias("other"))
+    pair = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
+    return met.select("fingerprint", F.when(F.col("tiles").isNull(), F.col("key")).otherwise(pair).alias("key"))
+
+
+def link_fingerprints(prints: DataFrame, distance: int = 2, size: int = _SPREAD_TILE) -> DataFrame:
     """``a, b``: links between fingerprints that differ in at most ``distance`` bits.
 
     ``prints`` has each ``fingerprint`` once. Not every pair is returned, but
     all that are near are connected through the links. Fingerprints that share
-    two blocks are compared in one task, at 8 bytes each.
+    two blocks are compared in one task, or in tiles of ``size`` where they are many.
     """
     width, blocks = 64 // (distance + 2), distance + 2
     ends = [*range(0, width * blocks, width), 64]
@@ -131,11 +160,8 @@ def link_fingerprints(prints: DataFrame, distance: int = 2) -> DataFrame:
         F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)))
         for i, m in enumerate(pairs)
     ]
-    together = (
-        prints.select("fingerprint", F.explode(F.array(*shared)).alias("key"))
-        .repartition("key")
-        .sortWithinPartitions("key")
-    )
+    keyed = prints.select("fingerprint", F.explode(F.array(*shared)).alias("key"))
+    together = tile_pairs(keyed, distance, size).repartition("key").sortWithinPartitions("key")
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = pd.DataFrame({"fingerprint": [], "key": []}, dtype="int64")

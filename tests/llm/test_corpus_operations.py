@@ -230,10 +230,15 @@ def test_simhash_groups_equal_all_pairs(spark):
     assert [r["kept"] for r in found] == [i == c for i, c in enumerate(expected)]
 
 
-def test_components_of_long_chains(spark):
-    links = spark.createDataFrame([(i, i + 1) for i in range(100, 160)] + [(7, 3), (3, 3), (None, 1)], "a long, b long")
-    found = {r["node"]: r["component"] for r in components.connected_components(links).collect()}
-    assert found == {7: 3} | {i: 100 for i in range(101, 161)}
+@pytest.mark.parametrize("size", [5, 40])
+def test_crowded_fingerprints_are_linked_across_tiles(spark, size):
+    """All share their upper 32 bits, so they are compared in many pairs of tiles."""
+    chosen = np.random.default_rng(6)
+    values = np.unique(np.uint64(7 << 40) | chosen.integers(0, 1 << 11, 300, dtype=np.uint64) << np.uint64(3))
+    prints = spark.createDataFrame([(int(v),) for v in values], "fingerprint long")
+    found = {r["node"]: r["component"] for r in components.connected_components(simhash.link_fingerprints(prints, 1, size)).collect()}
+    near = np.bitwise_count(values[:, None] ^ values[None, :]) <= 1
+    assert [found.get(int(v), int(v)) for v in values] == [int(values[i]) for i in reachable(near)]
 
 
 def test_embedding_groups_equal_all_pairs(spark, monkeypatch):
