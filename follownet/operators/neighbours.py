@@ -1,13 +1,19 @@
 """What users two follows apart have in common: accounts to suggest, and triangles.
 
 Both need paths of two steps, of which a popular user in the middle has as many
-as followers times followees. Such a user's rows are cut into cells of limited
-size on both sides, so that no task receives all of their paths and nobody is
-left out.
+as followers times followees. Suggestions go through them inside the cells of a
+grid, where nothing but lists of followees is moved. For triangles, such a
+user's rows are cut into cells of limited size on both sides. So no task
+receives all of their paths, and nobody is left out.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +23,15 @@ from follownet.sources.staging import staged
 #: Rows on either side of a cell, about; a cell gives at most the square of it in paths.
 ROWS_PER_CELL = 10_000
 
+#: Pairs of users on either side of a cell in which suggestions are looked for, about.
+PAIRS_PER_CELL = 5_000_000
+
+#: Tasks to which the cells are dealt at most, unless there are very many cores.
+MOST_TASKS = 2_000
+
+#: Paths gone through at once in a task, about, and numbers of shared followees told apart at first.
+_PATHS_AT_ONCE, _LEVELS = 250_000, 64
+
 SUGGESTIONS = 10
 
 
@@ -43,24 +58,112 @@ def two_steps(into: DataFrame, out: DataFrame, size: int = ROWS_PER_CELL) -> Dat
     return dealt(into, "into", "out").join(dealt(out, "out", "into"), ["middle", "into", "out"]).drop("into", "out")
 
 
-def follow_suggestions(edges: DataFrame, k: int = SUGGESTIONS, size: int = ROWS_PER_CELL) -> DataFrame:
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All numbers from each start on, as many as its length."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def _best(keys: np.ndarray, known: np.ndarray, users: int, accounts: int, k: int) -> tuple[np.ndarray, ...]:
+    """User, account and number of paths of the ``k`` best accounts of each user that are not ``known`` to them.
+
+    ``keys`` has ``user * accounts + account`` for every path.
+    """
+    keys = np.sort(keys)
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    keys, shared = keys[firsts], np.diff(firsts, append=len(keys))
+    if not len(keys):
+        return keys, keys, shared
+    place = np.minimum(np.searchsorted(keys, known), len(keys) - 1)
+    shared[place[keys[place] == known]] = 0
+    # Most accounts are reached once, which only matters to users with few others.
+    often = shared > 1
+    few = np.bincount(keys[often] // accounts, minlength=users) < k
+    left = np.flatnonzero(often | (few[keys // accounts] & (shared > 0)) if few.any() else often)
+    (user, account), shared = np.divmod(keys[left], accounts), shared[left]
+    # Of these, only accounts at or above the level that k of the user's reach are put in order.
+    level = np.minimum(shared, _LEVELS - 1)
+    at_least = np.bincount(user * _LEVELS + level, minlength=users * _LEVELS).reshape(users, _LEVELS)[:, ::-1].cumsum(1)
+    high = np.flatnonzero(level >= (at_least >= k).sum(1)[user] - 1)
+    high = high[np.lexsort((account[high], -shared[high], user[high]))]
+    best = high[np.arange(len(high)) - np.searchsorted(user[high], user[high]) < k]
+    return user[best], account[best], shared[best]
+
+
+def _best_in_cell(following: pa.Table, lists: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best suggestions for each user of ``following`` among the accounts in ``lists``.
+
+    Both have ``user_id`` and ``followees``: all of them in ``following``, and
+    those that belong to the cell in ``lists``, for every user who follows one.
+    """
+    users, owners = following["user_id"].to_numpy(), lists["user_id"].to_numpy()
+    middles = following["followees"].combine_chunks().flatten().to_numpy()
+    n_middles, n_listed = (pc.list_value_length(t["followees"]).to_numpy() for t in (following, lists))
+    # Accounts are numbered in the order of their ids, which decides between equal ones.
+    accounts, listed = np.unique(lists["followees"].combine_chunks().flatten().to_numpy(), return_inverse=True)
+    by_owner, list_starts = np.argsort(owners), np.cumsum(n_listed) - n_listed
+
+    def list_of(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the lists of these users start, and their lengths."""
+        place = by_owner[np.minimum(np.searchsorted(owners, ids, sorter=by_owner), len(owners) - 1)]
+        return list_starts[place], np.where(owners[place] == ids, n_listed[place], 0)
+
+    found = [(users[:0], accounts[:0], users[:0])]
+    if len(owners) and len(users):
+        (starts, lengths), (own_starts, own_lengths) = list_of(middles), list_of(users)
+        first = np.concatenate([[0], np.cumsum(n_middles)])
+        paths = np.concatenate([[0], np.cumsum(lengths)])[first]
+        # As many users at a time as have so many paths together, but one at least.
+        turns = (paths[1:] + np.arange(len(users)) * _LEVELS) // _PATHS_AT_ONCE
+        cuts = np.flatnonzero(np.diff(turns, prepend=-1, append=turns[-1] + 1))
+        for a, b in zip(cuts, cuts[1:]):
+            of_pairs, n = slice(first[a], first[b]), b - a
+            kind = np.int32 if n * len(accounts) < 1 << 31 else np.int64  # half the size sorts in half the time
+            base = np.arange(n, dtype=kind) * kind(len(accounts))
+            reached = listed[_ranges(starts[of_pairs], lengths[of_pairs])].astype(kind)
+            reached += np.repeat(base, paths[a + 1 : b + 1] - paths[a:b])
+            known = np.repeat(base, own_lengths[a:b]) + listed[_ranges(own_starts[a:b], own_lengths[a:b])]
+            itself = np.minimum(np.searchsorted(accounts, users[a:b]), len(accounts) - 1)
+            known = np.concatenate([known, (base + itself)[accounts[itself] == users[a:b]]])
+            user, account, shared = _best(reached, known.astype(kind), n, len(accounts), k)
+            found.append((users[a:b][user], accounts[account], shared))
+    return pa.table(dict(zip(("user_id", "suggested_user", "shared"), map(np.concatenate, zip(*found)))))
+
+
+def follow_suggestions(edges: DataFrame, k: int = SUGGESTIONS, size: int = PAIRS_PER_CELL) -> DataFrame:
     """``user_id, suggested_user, shared, position``: the accounts that most of a user's followees follow.
 
     Only accounts that the user doesn't follow yet count, at most ``k`` for each
     user; equal ones go by the smaller id. Repeated follows count once and
-    self-follows not at all.
+    self-follows not at all. Ids are integers.
+
+    Users are dealt to the rows of a grid, and accounts to its columns. A cell gets
+    whom its users follow and who follows its accounts, about ``size`` pairs of
+    each, goes through the paths between them and gives the best ``k`` of each
+    user. So paths are never moved or stored, only lists of followees.
     """
-    pairs = staged(edges.where("follower != followee").select("follower", "followee").distinct(), "pairs")
-    into = pairs.select(F.col("follower").alias("user_id"), F.col("followee").alias("middle"))
-    out = pairs.select(F.col("follower").alias("middle"), F.col("followee").alias("suggested_user"))
-    paths = two_steps(into, out, size).where("user_id != suggested_user")
-    # A followed account adds nothing to the sum and shows in the minimum.
-    followed = pairs.select(F.col("follower").alias("user_id"), F.col("followee").alias("suggested_user"), F.lit(0).alias("via"))
-    found = paths.select("user_id", "suggested_user", F.lit(1).alias("via")).unionByName(followed)
-    new = found.groupBy("user_id", "suggested_user").agg(F.sum("via").alias("shared"), F.min("via").alias("unknown"))
+    ends = [F.col(end).cast("long").alias(end) for end in ("follower", "followee")]
+    pairs = staged(edges.where("follower != followee").select(*ends).distinct(), "pairs")
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    lines = max(math.isqrt(2 * cores), math.ceil(pairs.count() / size))
+    tasks = min(lines * lines, max(8 * cores, MOST_TASKS))
+
+    def line(user: str) -> Column:
+        return F.pmod(F.xxhash64(user), F.lit(lines))
+
+    def in_cells(lists: DataFrame) -> DataFrame:
+        cell = F.col("row") * lines + F.col("column")
+        dealt = lists.select((cell % tasks).cast("int").alias("task"), cell.alias("cell"), "user_id", "followees")
+        return dealt.repartitionById(tasks, "task").groupBy("task", "cell")
+
+    every_line = F.explode(F.sequence(F.lit(0), F.lit(lines - 1)))
+    user, followees = F.col("follower").alias("user_id"), F.collect_list("followee").alias("followees")
+    following = pairs.groupBy(user).agg(followees).select("*", line("user_id").alias("row"), every_line.alias("column"))
+    lists = pairs.groupBy(user, line("followee").alias("column")).agg(followees).select("*", every_line.alias("row"))
+    found = in_cells(following).cogroup(in_cells(lists)).applyInArrow(
+        lambda left, right: _best_in_cell(left, right, k), "user_id long, suggested_user long, shared long"
+    )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("shared"), "suggested_user")
-    ranked = new.where("unknown = 1").withColumn("position", F.row_number().over(best_first))
-    return ranked.where(F.col("position") <= k).select("user_id", "suggested_user", "shared", "position")
+    return found.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= k)
 
 
 def user_triangles(edges: DataFrame, size: int = ROWS_PER_CELL) -> DataFrame:

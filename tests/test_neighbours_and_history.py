@@ -51,6 +51,29 @@ def test_suggestions_and_triangles(spark, size):
         assert found[user] == (len(own), closed, pytest.approx(closed / possible if possible else 0.0))
 
 
+def rows_moved(df) -> int:
+    """Rows that the exchanges of ``df`` moved when it was collected."""
+    def moved(plan) -> int:
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return moved(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return moved(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(moved(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    df.collect()
+    return moved(df._jdf.queryExecution().executedPlan())
+
+
+def test_suggestions_move_no_paths(spark):
+    # All of 300 users follow one who follows 300 others: 90,000 paths.
+    edges = edges_df(spark, [(u, 0) for u in range(1, 301)] + [(0, u) for u in range(1001, 1301)])
+    found = neighbours.follow_suggestions(edges)
+    assert 0 < rows_moved(found) < 30_000
+    assert rows_of(found) == [(u, 1000 + i, 1, i) for u in range(1, 301) for i in range(1, 11)]
+
+
 def test_users_without_contacts_or_edges(spark):
     assert rows_of(neighbours.user_triangles(edges_df(spark, [(5, 5)]))) == [(5, 0, 0, 0.0)]
     assert rows_of(neighbours.follow_suggestions(edges_df(spark, [(5, 5), (5, 6)]))) == []
