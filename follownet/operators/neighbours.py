@@ -172,7 +172,9 @@ def user_triangles(edges: DataFrame, size: int = ROWS_PER_CELL) -> DataFrame:
     Users are connected if either follows the other. Each triangle is looked for
     only from its corner with the fewest contacts. So a user is asked for pairs
     of busier contacts alone, and of these nobody has more than the square root
-    of twice the number of connections.
+    of twice the number of connections. A list of them goes along each
+    connection and is compared with the list at its other end, so that pairs of
+    contacts are never rows of their own.
     """
     ends = [F.least("follower", "followee").alias("a"), F.greatest("follower", "followee").alias("b")]
     links = staged(edges.where("follower != followee").select(*ends).distinct(), "links")
@@ -181,17 +183,21 @@ def user_triangles(edges: DataFrame, size: int = ROWS_PER_CELL) -> DataFrame:
     for end in ("a", "b"):
         of_end = contacts.select(F.col("user_id").alias(end), F.struct("contacts", "user_id").alias(f"{end}_order"))
         links = links.join(of_end, end)
-    upward = staged(
-        links.select(F.least("a_order", "b_order").alias("low"), F.greatest("a_order", "b_order").alias("high")), "upward"
+    low, high = F.least("a_order", "b_order"), F.greatest("a_order", "b_order")
+    upward = staged(links.select(low["user_id"].alias("low"), high["user_id"].alias("middle")), "upward")
+
+    busier = staged(upward.groupBy("low").agg(F.sort_array(F.collect_list("middle")).alias("busier")), "busier")
+    beyond = two_steps(upward, busier.select(F.col("low").alias("middle"), F.col("busier").alias("beyond")), size)
+    closing = beyond.join(busier, "low").select("low", "middle", F.array_intersect("busier", "beyond").alias("third"))
+    # One row for each connection and for each third corner, with the triangles that it stands for.
+    corner = lambda user, n: F.struct(user.alias("user_id"), n.alias("n"))
+    n = F.size("third")
+    corners = F.concat(
+        F.array(corner(F.col("low"), n), corner(F.col("middle"), n)), F.transform("third", lambda user: corner(user, F.lit(1)))
     )
+    triangles = closing.where(n > 0).select(F.inline(corners))
 
-    apex = F.col("low.user_id").alias("middle")
-    corners = two_steps(upward.select(apex, F.col("high").alias("v")), upward.select(apex, F.col("high").alias("w")), size)
-    corners = corners.where("v < w").select("middle", F.col("v.user_id").alias("v"), F.col("w.user_id").alias("w"))
-    closing = upward.select(F.col("low.user_id").alias("v"), F.col("high.user_id").alias("w"))
-    triangles = corners.join(closing, ["v", "w"]).select(F.explode(F.array("middle", "v", "w")).alias("user_id"))
-
-    counted = triangles.groupBy("user_id").agg(F.count(F.lit(1)).alias("triangles"))
+    counted = triangles.groupBy("user_id").agg(F.sum("n").alias("triangles"))
     pairs = F.col("contacts") * (F.col("contacts") - 1) / 2
     return (
         vertices(edges).join(contacts, "user_id", "left").join(counted, "user_id", "left")

@@ -74,6 +74,19 @@ def test_suggestions_move_no_paths(spark):
     assert rows_of(found) == [(u, 1000 + i, 1, i) for u in range(1, 301) for i in range(1, 11)]
 
 
+def test_triangles_move_no_pairs_of_contacts(spark):
+    # 60 users who all know each other have 34,220 triangles, but only 1,770 connections.
+    edges = edges_df(spark, combinations(range(60), 2))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        found = neighbours.user_triangles(edges)
+        assert 0 < rows_moved(found) < 15_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows_of(found) == [(u, 59, 59 * 58 // 2, 1.0) for u in range(60)]
+
+
 def test_users_without_contacts_or_edges(spark):
     assert rows_of(neighbours.user_triangles(edges_df(spark, [(5, 5)]))) == [(5, 0, 0, 0.0)]
     assert rows_of(neighbours.follow_suggestions(edges_df(spark, [(5, 5), (5, 6)]))) == []
