@@ -14,6 +14,9 @@ partitions, a table of a few rows for each partition.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +35,11 @@ def word_count(text: Column) -> Column:
 
 
 def source_targets(
-    sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most_copies: float = 2.0
+    sizes: DataFrame,
+    weights: tuple[float, ...] = WEIGHTS,
+    share: float = 1.5,
+    most_copies: float = 2.0,
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
     """Adds ``target``: each source's part of ``share`` times all words.
 
@@ -43,12 +50,14 @@ def source_targets(
     one yields the level at which it and those after it would share what the
     earlier, full ones leave; the common level is the highest of these that
     does not fill its own source.
+
+    With columns ``within``, the rows of each of their values are shared out for themselves.
     """
-    named = Window.orderBy(F.col("source").asc_nulls_last())
-    filling = Window.orderBy("full_at", F.col("source").asc_nulls_last())
+    everything = Window.partitionBy(*within)
+    named = everything.orderBy(F.col("source").asc_nulls_last())
+    filling = everything.orderBy("full_at", F.col("source").asc_nulls_last())
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
     onward = filling.rowsBetween(0, Window.unboundedFollowing)
-    everything = Window.partitionBy()
     turn = F.row_number().over(named) - 1
     weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), turn % len(weights))
     most = F.lit(float(most_copies)) * F.col("source_size")
@@ -62,7 +71,7 @@ def source_targets(
         .withColumn("common", F.max(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(everything))
     )
     target = F.coalesce(F.least(F.col("most"), F.col("common") * F.col("weight")), F.col("most"))
-    return leveled.select("source", "source_size", target.alias("target"))
+    return leveled.select(*within, "source", "source_size", target.alias("target"))
 
 
 def allocate_copies(
@@ -71,16 +80,18 @@ def allocate_copies(
     share: float = 1.5,
     most_copies: float = 2.0,
     seed: int = 0,
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
     """Adds ``source_size, target, copies`` to rows that have ``doc_id``, ``source`` and ``size``.
 
     ``copies`` is how often the mix takes the row. Equal input and ``seed``
     give equal copies. A null source is a source of its own, a null or
     repeated ``doc_id`` is a row like any other, and a source without words is
-    not taken at all.
+    not taken at all. With columns ``within``, each of their values is mixed for itself.
     """
+    keys = [*within, "source"]
     rows = documents.drop("source_size", "target", "copies")
-    order = [F.col("source"), F.col("size"), F.col("doc_id"), F.xxhash64(*rows.columns)]
+    order = [*map(F.col, keys), F.col("size"), F.col("doc_id"), F.xxhash64(*rows.columns)]
     lined_up = staged(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -88,29 +99,28 @@ def allocate_copies(
         "mix",
     ).withColumn("_part", F.shiftright("_slot", 33))
 
-    stretches = lined_up.groupBy("source", "_part").agg(
+    stretches = lined_up.groupBy(*keys, "_part").agg(
         F.min("_slot").alias("_first"), F.count(F.lit(1)).alias("_rows"), F.sum("size").alias("_words")
     )
-    earlier = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     stretches = stretches.withColumn("_ahead", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    totals = stretches.groupBy("source").agg(F.sum("_words").alias("source_size"))
-    targets = source_targets(totals, weights, share, most_copies)
+    totals = stretches.groupBy(*keys).agg(F.sum("_words").alias("source_size"))
+    targets = source_targets(totals, weights, share, most_copies, within)
     # A multiple of 2**-20, so that adding it to whole numbers is exact.
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    same = reduce(and_, [F.col(f"_{k}").eqNullSafe(F.col(k)) for k in keys])
     stretches = (
-        stretches.withColumnRenamed("source", "_source")
-        .join(targets, F.col("_source").eqNullSafe(F.col("source")))
+        stretches.withColumnsRenamed({k: f"_{k}" for k in keys})
+        .join(targets, same)
         .select(
-            "_source", F.col("_part").alias("_in"), "_first", "_ahead", "source_size", "target",
+            *[f"_{k}" for k in keys], F.col("_part").alias("_in"), "_first", "_ahead", "source_size", "target",
             F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("_rate"),
             offset.alias("_offset"),
         )
     )
     place = F.col("_slot") - F.col("_first") + F.col("_ahead")
     crossed = lambda n: F.floor(F.col("_rate") * n + F.col("_offset"))
-    joined = lined_up.join(
-        stretches, (F.col("_part") == F.col("_in")) & F.col("source").eqNullSafe(F.col("_source"))
-    )
+    joined = lined_up.join(stretches, (F.col("_part") == F.col("_in")) & same)
     return joined.select(
         *[lined_up[c] for c in rows.columns],
         "source_size",
@@ -119,20 +129,21 @@ def allocate_copies(
     )
 
 
-def mix_sources(documents: DataFrame, **settings) -> DataFrame:
+def mix_sources(documents: DataFrame, within: tuple[str, ...] = (), **settings) -> DataFrame:
     """The mixed corpus: rows of ``documents`` repeated as often as the mix takes them.
 
-    Sizes are word counts of ``text``; ``settings`` are those of
+    Sizes are word counts of ``text``; ``within`` and ``settings`` are those of
     :func:`allocate_copies`. The columns stay as they are.
     """
     # Only sizes are lined up; texts are joined to their copies, in partitions of no particular order.
     keyed = documents.select(
         F.struct("*").alias("document"),
-        F.xxhash64("doc_id", "source", "text").alias("k1"),
-        F.xxhash64(F.lit(1), "doc_id", "source", "text").alias("k2"),
+        F.xxhash64("doc_id", "source", "text", *within).alias("k1"),
+        F.xxhash64(F.lit(1), "doc_id", "source", "text", *within).alias("k2"),
     )
-    sizes = keyed.select("k1", "k2", "document.doc_id", "document.source", word_count(F.col("document.text")).alias("size"))
-    taken = allocate_copies(sizes, **settings).groupBy("k1", "k2").agg(
+    columns = [f"document.{c}" for c in ("doc_id", "source", *within)]
+    sizes = keyed.select("k1", "k2", *columns, word_count(F.col("document.text")).alias("size"))
+    taken = allocate_copies(sizes, within=within, **settings).groupBy("k1", "k2").agg(
         F.sum("copies").alias("all"), F.count(F.lit(1)).alias("rows")
     )
     # Equal rows share their copies; what doesn't divide evenly goes to the first of them.
