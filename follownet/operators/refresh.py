@@ -41,6 +41,12 @@ class StoredRounds:
         return rec.pick_recommendations(rec.Propagation(candidates, self.users, self.pairs), tie_break)
 
 
+def ordered_pairs(profiles: DataFrame, threshold: float = INTEREST_THRESHOLD) -> DataFrame:
+    """``user_id, topic, topic_index, freq, place`` for every interest in ``profiles``, stored in the shared folder."""
+    users = clean_profiles(profiles).withColumn("topics", rec.topic_bits(lambda _, topic: F.col(topic) >= threshold))
+    return staged(rec.placed_pairs(users), "pairs")
+
+
 def no_rounds(profiles: DataFrame, threshold: float = INTEREST_THRESHOLD, rounds: int = ROUNDS) -> StoredRounds:
     """An empty graph over ``profiles``, to which edges are then added.
 
@@ -48,8 +54,7 @@ def no_rounds(profiles: DataFrame, threshold: float = INTEREST_THRESHOLD, rounds
     """
     if threshold <= 0:
         raise ValueError("the threshold must be above 0")
-    users = clean_profiles(profiles).withColumn("topics", rec.topic_bits(lambda _, topic: F.col(topic) >= threshold))
-    pairs = staged(rec.placed_pairs(users), "pairs")
+    pairs = ordered_pairs(profiles, threshold)
     no_edges = profiles.sparkSession.createDataFrame([], "follower long, followee long")
     nobody = no_edges.select(F.col("follower").alias("user_id"))
     no_state = nobody.select("user_id", *[F.lit(None).cast("long").alias(b) for b in rec.BEST])

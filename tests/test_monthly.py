@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 from datetime import datetime
 
+import pytest
+
 from follownet.operators import changes, recommendations
 from follownet.plans import monthly
+from follownet.sources import fs
 from follownet.sources.tables import FOLLOW_CHANGES_SCHEMA
 from tests.conftest import profiles_df
 
@@ -39,3 +42,18 @@ def test_refreshes_and_uptake_by_month_equal_those_of_full_runs(spark):
     assert [tuple(r)[1:] for r in monthly.refreshes_by_month(feed, profiles).orderBy("month").collect()] == refreshes
     found = monthly.uptake_by_month(feed, profiles).orderBy("month").collect()
     assert [tuple(r)[1:] for r in found] == uptake and [r["month"].month for r in found] == [1, 3]
+
+
+@pytest.mark.parametrize("report", [monthly.uptake_by_month])
+def test_months_share_their_rounds(spark, monkeypatch, report):
+    # Made up for the test: a chain of follows over four months.
+    rows = [(i, i, i + 1, "follow", datetime(2025, 1 + i % 4, 5)) for i in range(1, 9)]
+    rows.append((20, 3, 4, "unfollow", datetime(2025, 4, 9)))
+    feed = spark.createDataFrame(rows, FOLLOW_CHANGES_SCHEMA)
+    profiles = profiles_df(spark, [(u, 13.0 - u, 0.0, float(u)) for u in range(1, 10)])
+    written, new_dir = [], fs.new_scratch_dir
+    monkeypatch.setattr(fs, "new_scratch_dir", lambda spark, purpose: written.append(purpose) or new_dir(spark, purpose))
+    together = sorted(map(tuple, report(feed, profiles).collect()))
+    assert len(together) == 4 and written.count("round") <= 11
+    monkeypatch.setattr(monthly, "MONTHS_AT_ONCE", 3, raising=False)
+    assert sorted(map(tuple, report(feed, profiles).collect())) == together
