@@ -90,7 +90,7 @@ def monthly_recommendations(changes: DataFrame, profiles: DataFrame) -> Iterator
         for i, day in enumerate(months):
             graph = edges.where(f"in_{i}").select(*_PAIR)
             state = held.select("user_id", *[F.col(f"{b}_{i}").alias(b) for b in rec.BEST])
-            found = rec.Propagation(rec.held_candidates(state, pairs.hint("merge")), vertices(graph), pairs)
+            found = rec.Propagation(rec.held_candidates(state, pairs.hint("merge")), vertices(graph).hint("merge"), pairs)
             yield day, valid.where(F.col("month") == F.lit(day)), graph, staged(rec.pick_recommendations(found), "recommendations")
 
 

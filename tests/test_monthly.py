@@ -44,7 +44,7 @@ def test_refreshes_and_uptake_by_month_equal_those_of_full_runs(spark):
     assert [tuple(r)[1:] for r in found] == uptake and [r["month"].month for r in found] == [1, 3]
 
 
-@pytest.mark.parametrize("report", [monthly.uptake_by_month])
+@pytest.mark.parametrize("report", [monthly.refreshes_by_month, monthly.uptake_by_month])
 def test_months_share_their_rounds(spark, monkeypatch, report):
     # Made up for the test: a chain of follows over four months.
     rows = [(i, i, i + 1, "follow", datetime(2025, 1 + i % 4, 5)) for i in range(1, 9)]
